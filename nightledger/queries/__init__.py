@@ -3,3 +3,31 @@
 Every report is a function of a session and that folder. Its parameters have defaults, and
 whatever it writes goes to a fresh place in the session's shared folder, never to the archive.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "summaries",
+    "vintages",
+    "acquisition",
+    "loading",
+    "market",
+    "models",
+    "streams",
+    "conversions",
+)
+
+
+def reports() -> dict[str, Callable[..., DataFrame]]:
+    """Every report by its name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

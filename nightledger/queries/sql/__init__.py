@@ -4,7 +4,8 @@ The statements follow the definitions row by row, without any of the devices tha
 plans scale, which makes them an independent check. The tests compare the two.
 
 Each ``.sql`` file defines the relation of its name. A line ``-- uses: a, b`` names the other files
-that it reads from; those that are only building blocks lie in ``parts``.
+that it reads from; those that are only building blocks lie in ``parts``. A line
+``-- swaps: a for b`` puts ``b`` in the place of ``a``, to run a statement over other input.
 """
 
 import re
@@ -24,6 +25,8 @@ def statement(name: str) -> str:
 
     def add(relation: str) -> None:
         text = definitions[relation].read_text(encoding="utf-8")
+        for usual, stand_in in re.findall(r"^-- swaps: (\w+) for (\w+)$", text, re.MULTILINE):
+            definitions[usual] = definitions[stand_in]
         for uses in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in uses.split(", "):
                 add(used)
