@@ -17,18 +17,15 @@ def parse_price(price: ColumnOrName) -> Column:
     Text that is no number after its leading dollar signs (``-$5``, ``€5``), or that needs more
     than 16 digits before the point, gives null.
     """
-    text = numeral(F.regexp_replace(price, rf"^{SPACE}*+\$*+", ""))
-    # The double screens out extreme exponents, which a decimal cast would expand digit by digit.
-    size = F.abs(text.cast("double"))
-    return F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < 1e17, text.try_cast(MONEY))
+    is_usual, digits = _usual_form(price)
+    return F.when(is_usual, digits.cast(MONEY)).otherwise(_any_amount(price))
 
 
 def price_cents(price: ColumnOrName) -> Column:
-    """The amount of :func:`parse_price` in cents, with a short cut for the usual way to write it."""
-    price = as_column(price)
-    digits = F.replace(F.replace(F.substr(price, F.lit(2)), F.lit(",")), F.lit("."))
-    return F.when(price.rlike(r"^\$[\d,]{1,16}\.\d\d\z"), digits.cast("bigint")).otherwise(
-        (parse_price(price) * 100).cast("bigint")
+    """The amount of :func:`parse_price` in cents."""
+    is_usual, digits = _usual_form(price)
+    return F.when(is_usual, F.rint(digits.cast("double") * 100).cast("bigint")).otherwise(
+        (_any_amount(price) * 100).cast("bigint")
     )
 
 
@@ -42,15 +39,36 @@ def cents_to_decimal(cents: ColumnOrName) -> Column:
     return (as_column(cents).cast("decimal(18,0)") * F.expr("0.01BD")).cast(MONEY)
 
 
+def exact_sum(cents: Column, weight: Column) -> Column:
+    """An aggregate for the weighted sum of prices, as a decimal."""
+    high, low = (F.sum(half * weight).cast("decimal(20,0)") for half in _halves(cents))
+    return high * 2**_LOW_BITS + low
+
+
 def reaches_mean(cents: Column, weight: Column, window: WindowSpec) -> Column:
     """Whether a price is at least the weighted mean price of its window, decided exactly.
 
-    The test is ``cents * nights >= sum of cents``. Each price is split into a high and a low
-    half, so that absurd prices cannot overflow the 64-bit sums and no slow decimal is needed.
+    The test is ``cents * nights >= sum of cents``, which needs no division.
     """
     nights = F.sum(F.when(cents.isNotNull(), weight)).over(window)
+    high, low = (half * nights - F.sum(half * weight).over(window) for half in _halves(cents))
+    return high + F.shiftright(low, _LOW_BITS) >= 0
+
+
+def _halves(cents: Column) -> tuple[Column, Column]:
+    """A price's high and low bits. Summed apart, even absurd prices fit into fast 64-bit sums."""
     low = cents % 2**_LOW_BITS
-    high = F.shiftright(cents - low, _LOW_BITS)
-    high_excess = high * nights - F.sum(high * weight).over(window)
-    low_excess = low * nights - F.sum(low * weight).over(window)
-    return high_excess + F.shiftright(low_excess, _LOW_BITS) >= 0
+    return F.shiftright(cents - low, _LOW_BITS), low
+
+
+def _usual_form(price: ColumnOrName) -> tuple[Column, Column]:
+    """Whether a price is written as nearly all are and is exact in a double, and its numeral."""
+    is_usual = as_column(price).rlike(r"^\$[\d,]{1,12}\.\d\d\z")
+    return is_usual, F.replace(F.substr(price, F.lit(2)), F.lit(","))
+
+
+def _any_amount(price: ColumnOrName) -> Column:
+    text = numeral(F.regexp_replace(price, rf"^{SPACE}*+\$*+", ""))
+    # The double screens out extreme exponents, which a decimal cast would expand digit by digit.
+    size = F.abs(text.cast("double"))
+    return F.when(size < 0.001, F.lit(0).cast(MONEY)).when(size < 1e17, text.try_cast(MONEY))

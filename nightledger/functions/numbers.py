@@ -41,8 +41,9 @@ def parse_percent(cell: ColumnOrName, is_text: ColumnOrName) -> Column:
 
     In a text column ``85%`` and ``85`` both give 0.85. In a numeric one ``85`` stays 85.
     """
-    percentage = parse_number(F.btrim(cell, F.lit("%"))) / 100
-    return F.when(as_column(is_text), percentage).otherwise(parse_number(cell))
+    cell, is_text = as_column(cell), as_column(is_text)
+    number = parse_number(F.when(is_text, F.btrim(cell, F.lit("%"))).otherwise(cell))
+    return number / F.when(is_text, 100).otherwise(1)
 
 
 def available_ratio(available: ColumnOrName, total: ColumnOrName) -> Column:

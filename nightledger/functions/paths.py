@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import YEAR, padded_month
 from nightledger.functions.text import ColumnOrName, as_column, first_match, strip
 
+MONTH_GLOB = "[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}"
+
 _SNAPSHOT_NAME = rf"({YEAR}-(?:0[1-9]|1[0-2]))-([a-z]+)\.csv\.gz\z"
 
 # What a city's name cannot contain once it names a file or folder, and the stand-in for each:
@@ -64,10 +66,10 @@ def decode_uri(uri: ColumnOrName) -> Column:
 
 def city_to_name(city: ColumnOrName) -> Column:
     """The name of a city's own file or folder among the results."""
-    name = as_column(city)
+    name = city = as_column(city)
     for pattern, _, stand_in in _NAME_ESCAPES:
         name = F.regexp_replace(name, pattern, stand_in)
-    return name
+    return F.when(city.rlike(r"^(?![._])[^%/:\x00]++\z"), city).otherwise(name)
 
 
 def stored_name(city: str) -> str:

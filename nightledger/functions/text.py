@@ -1,5 +1,7 @@
 """Text helpers shared by the other expressions."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def is_among(name: str, values: Iterable[object], data_type: str) -> Column:
+    """Whether a column is one of ``values``, of which there may be thousands. Null is in nothing.
+
+    ``Column.isin`` would call the JVM once per value. Written in hex, a value needs no quoting.
+    """
+    texts = (str(value).encode().hex() for value in values if value is not None)
+    literals = ", ".join(f"CAST(string(X'{text}') AS {data_type})" for text in texts)
+    return F.expr(f"{quoted(name)} IN ({literals})") if literals else F.lit(False)
+
+
 def all_matches(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """One group of every match of ``pattern``, as an array."""
     return F.regexp_extract_all(text, F.lit(pattern), group)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.scaling import checkpointed, lookup
+from nightledger.operators.scaling import balanced_join, checkpointed
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -33,7 +33,7 @@ def _least_neighbours(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Point every edge past its root, at the root's own least neighbour."""
     onward = _least_neighbours(edges, scope).withColumnRenamed("node", "root")
-    moved = lookup(edges, onward, [*scope, "root"]).select(
+    moved = balanced_join(edges, onward, [*scope, "root"]).select(
         *scope, "node", F.coalesce("least", "root").alias("root")
     )
     return checkpointed(moved)
@@ -41,7 +41,7 @@ def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Connect each node and all of its smaller neighbours to the least of them."""
-    moved = lookup(edges, _least_neighbours(edges, scope), [*scope, "node"]).selectExpr(
+    moved = balanced_join(edges, _least_neighbours(edges, scope), [*scope, "node"]).selectExpr(
         *scope, "if(root = least, node, root) AS node", "least AS root"
     )
     return checkpointed(moved.distinct())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import month_start, next_month
 from nightledger.functions.money import cents_to_double
 from nightledger.operators.calendar import asking_cents, identified, is_open
-from nightledger.operators.snapshots import preceding_snapshot
+from nightledger.operators.snapshots import preceding_snapshot, union_snapshots
 from nightledger.schemas import LISTING, SNAPSHOT
 
 NIGHT = ["city", "listing_id", "date"]
@@ -49,7 +49,7 @@ def listing_months(
     )
     aggregates = [
         F.expr("bit_or(if(is_open, bit, 0))").alias("open_days"),
-        F.expr("bit_or(if(is_open, 0, bit))").alias("booked_days"),
+        F.expr("bit_or(bit) & ~bit_or(if(is_open, bit, 0))").alias("booked_days"),
         *extras,
     ]
     if with_prices:
@@ -232,27 +232,35 @@ def estimated_revenue(calendar: DataFrame) -> DataFrame:
 
 def night_states(calendar: DataFrame) -> DataFrame:
     """What is known about each night over all snapshots, in a form that can be merged again."""
-    last_offer = F.struct("snapshot", (-F.col("cents")).alias("negated_cents"))
+    snapshot = F.col("snapshot")
     return merge_night_states(
         _with_positive_cents(identified(calendar)).select(
             *NIGHT,
-            F.col("snapshot").alias("first_snapshot"),
-            F.col("snapshot").alias("last_snapshot"),
-            F.when(is_open(), F.col("snapshot")).alias("last_open_snapshot"),
-            F.when(F.col("cents").isNotNull(), last_offer).alias("last_offer"),
+            snapshot.alias("first_snapshot"),
+            snapshot.alias("last_snapshot"),
+            F.when(is_open(), snapshot).alias("last_open_snapshot"),
+            F.when(F.col("cents").isNotNull(), snapshot).alias("last_priced_snapshot"),
+            F.col("cents").alias("last_cents"),
         )
     )
 
 
-def merge_night_states(states: DataFrame) -> DataFrame:
+def merge_night_states(*states: DataFrame) -> DataFrame:
     """Combine states of the same night. Neither their order nor repeats affect the outcome."""
-    merged = states.groupBy(*NIGHT).agg(
-        F.min("first_snapshot").alias("first_snapshot"),
-        F.max("last_snapshot").alias("last_snapshot"),
-        F.max("last_open_snapshot").alias("last_open_snapshot"),
-        F.max("last_offer").alias("last_offer"),
+    # The latest offer wins, then the cheapest. Ranking by a struct would force a sort of all rows.
+    preference = F.expr("unix_date(last_priced_snapshot) * 1e18BD - last_cents")
+    return (
+        union_snapshots(*states)
+        .groupBy(*NIGHT)
+        .agg(
+            F.min("first_snapshot").alias("first_snapshot"),
+            F.max("last_snapshot").alias("last_snapshot"),
+            F.max("last_open_snapshot").alias("last_open_snapshot"),
+            F.max("last_priced_snapshot").alias("last_priced_snapshot"),
+            F.max_by("last_cents", preference).alias("last_cents"),
+        )
+        .withColumn("stay_month", month_start("date"))
     )
-    return merged.withColumn("stay_month", month_start("date"))
 
 
 def latest_night_state(states: DataFrame) -> DataFrame:
@@ -262,7 +270,7 @@ def latest_night_state(states: DataFrame) -> DataFrame:
         "first_snapshot",
         "last_snapshot",
         F.col("last_open_snapshot").eqNullSafe(F.col("last_snapshot")).alias("is_open"),
-        cents_to_double(-F.col("last_offer.negated_cents")).alias("last_price"),
+        cents_to_double("last_cents").alias("last_price"),
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.functions.money import cents_to_double
-from nightledger.operators.calendar import identified, offers
+from nightledger.operators.calendar import available_nights, identified, offers
 from nightledger.operators.nights import across_snapshots, listing_months, unpack_days
 from nightledger.operators.quantiles import medians, quantile_bounds, with_places
 from nightledger.operators.scaling import lookup
@@ -59,18 +59,29 @@ def matched_price_index(calendar: DataFrame) -> DataFrame:
 
 
 def price_outliers(calendar: DataFrame, factor: float = 5) -> DataFrame:
-    """Open rows priced at nothing, or more than ``factor`` times off their listing's median."""
+    """Open rows priced at nothing, or more than ``factor`` times off their listing's median.
+
+    A first pass finds the few listings that have such prices, and a second one picks their rows.
+    """
     if factor < 1:
         raise ValueError(f"the factor must be at least 1, not {factor}")
-    rows = offers(identified(calendar))
-    histogram = with_places(rows.groupBy(*LISTING, "cents").count(), LISTING, "cents", "count")
+    rows = available_nights(identified(calendar))
+    histogram = offers(rows).groupBy(*LISTING, "cents").count()
     lower, upper = quantile_bounds("cents", 0.5)
     median = (lower + upper).cast("decimal(19,0)") * Decimal("0.5")
     exact_factor = F.lit(Decimal(str(factor)))
-    limits = histogram.groupBy(*LISTING).agg(
-        cents_to_double(median).alias("median_price"),
-        F.floor(median * exact_factor).alias("highest"),
-        F.ceil(median / exact_factor).alias("lowest"),
+    suspects = (
+        with_places(histogram, LISTING, "cents", "count")
+        .groupBy(*LISTING)
+        .agg(
+            cents_to_double(median).alias("median_price"),
+            F.floor(median * exact_factor).alias("highest"),
+            F.ceil(median / exact_factor).alias("lowest"),
+            F.min("cents").alias("least"),
+            F.max("cents").alias("greatest"),
+        )
+        .where("least <= 0 OR least < lowest OR greatest > highest")
+        .drop("least", "greatest")
     )
     cents = F.col("cents")
     reason = (
@@ -79,7 +90,7 @@ def price_outliers(calendar: DataFrame, factor: float = 5) -> DataFrame:
         .when(cents < F.col("lowest"), "low")
     )
     return (
-        lookup(rows, limits, LISTING, "inner")
+        offers(lookup(rows, suspects, LISTING, "inner"))
         .withColumns({"price": cents_to_double(cents), "reason": reason})
         .where(F.col("reason").isNotNull())
         .select(*LISTING, "date", "price", "median_price", "reason")

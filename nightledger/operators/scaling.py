@@ -7,16 +7,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from nightledger.functions.text import quoted
+from nightledger.functions.text import is_among, quoted
 from nightledger.session import parallelism
 from nightledger.storage import shared_folder
 
 BROADCAST_SETTING = "spark.nightledger.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # The most keys that are worth turning into a scan filter.
 MAX_FILTER_KEYS = 10_000
 
+# Up to this estimated size, Spark broadcasts a table by default and needs no advice.
+_PLAINLY_SMALL_BYTES = 10 * 2**20
+
+# Input of at least this size per core is read in enough splits to keep all cores busy.
+_AMPLE_BYTES_PER_CORE = 128 * 2**20
+
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder, where it outlives any executor."""
@@ -24,6 +30,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which runs no job."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def measured_bytes(df: DataFrame) -> int:
     """An upper bound on the size of the rows in memory. Nested columns are not supported."""
     row_bytes = F.lit(16 * (len(df.columns) + 1)).cast("bigint")
@@ -36,15 +47,33 @@ def measured_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute a join's smaller side, measure it, and choose the join strategy by its real size.
+    """Mark a join's smaller side for broadcast, but only after measuring that it is small.
 
-    Up to ``spark.nightledger.broadcastBytes`` it is broadcast and the other side is not shuffled
-    at all. Beyond that it goes into a sort-merge join. Being checkpointed, it then enters the join
-    through a plain shuffle, which adaptive execution needs in order to split hot keys.
+    Spark takes a filtered or aggregated table to be about as large as its input, and would shuffle
+    the other side before learning better. Such a table is computed and measured first. Beyond
+    ``spark.nightledger.broadcastBytes`` it is left to a shuffled join.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if estimated_bytes(table) <= min(limit, _PLAINLY_SMALL_BYTES):
+        return table
     table = checkpointed(table)
-    return F.broadcast(table) if measured_bytes(table) <= limit else table.hint("merge")
+    return F.broadcast(table) if measured_bytes(table) <= limit else table
+
+
+def balanced_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    nulls_match: Sequence[str] = (),
+) -> DataFrame:
+    """An equi-join whose hot keys adaptive execution can split. In ``nulls_match``, null = null."""
+    twins = {key: f"_table_{key}" for key in keys}
+    on = " AND ".join(f"{key} {'<=>' if key in nulls_match else '='} {twins[key]}" for key in keys)
+    # A key is split only if both sides come straight from a shuffle. This coalesce merges nothing,
+    # but it keeps an aggregated table from carrying its aggregation's shuffle into the join.
+    table = table.withColumnsRenamed(twins).coalesce(2**31 - 1)
+    return facts.join(table, F.expr(on), how).drop(*twins.values())
 
 
 def lookup(
@@ -54,40 +83,41 @@ def lookup(
     how: str = "left",
     nulls_match: Sequence[str] = (),
 ) -> DataFrame:
-    """Join many ``facts`` to a smaller ``table``; on the keys in ``nulls_match`` null equals null."""
-    twins = {key: f"_lookup_{key}" for key in keys}
-    conditions = [
-        F.col(key).eqNullSafe(F.col(twin)) if key in nulls_match else F.col(key) == F.col(twin)
-        for key, twin in twins.items()
-    ]
-    table = broadcast_if_small(table.withColumnsRenamed(twins))
-    return facts.join(table, conditions, how).drop(*twins.values())
+    """A :func:`balanced_join` that spares very many ``facts`` the shuffle if ``table`` is small."""
+    return balanced_join(facts, broadcast_if_small(table), keys, how, nulls_match)
 
 
 def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows whose keys occur in ``wanted``.
+    """A function that keeps the rows whose keys occur in ``wanted`` as it is now.
 
-    A semi-join decides. If the keys are few, their values also become filters, which let the scan
-    skip whole partitions and row groups.
+    If the keys are few, their values become filters with which the scan skips whole partitions.
+    A semi-join settles whatever those leave open.
     """
-    wanted = checkpointed(wanted.select(*keys).distinct())
-    few = wanted.take(MAX_FILTER_KEYS + 1)
-    if len(few) <= MAX_FILTER_KEYS:
-        filters = [F.col(key).isin(list({row[key] for row in few})) for key in keys]
-        wanted = F.broadcast(wanted)
-    else:
-        filters, wanted = [], broadcast_if_small(wanted)
+    wanted = wanted.select(*keys).distinct()
+    few = wanted.limit(MAX_FILTER_KEYS + 1).toArrow()
+    if few.num_rows > MAX_FILTER_KEYS:
+        many = checkpointed(wanted)
+        return lambda df: lookup(df, many, keys, "left_semi")
+    filters = [is_among(key, few[key].unique().to_pylist(), kind) for key, kind in wanted.dtypes]
 
     def keep(df: DataFrame) -> DataFrame:
         pruned = reduce(lambda rows, condition: rows.where(condition), filters, df)
-        return pruned.join(wanted, list(keys), "left_semi").select(*map(quoted, df.columns))
+        if len(keys) == 1:
+            return pruned
+        return balanced_join(pruned, df.sparkSession.createDataFrame(few), keys, "left_semi")
 
     return keep
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores, for steps whose cost lies in the work per row, not in bytes."""
-    return df.repartition(parallelism(df.sparkSession), *keys)
+    """Deal a small input out to all cores, for steps whose cost lies in the work per row.
+
+    A large input already comes in enough splits and is not shuffled.
+    """
+    cores = parallelism(df.sparkSession)
+    if estimated_bytes(df) >= cores * _AMPLE_BYTES_PER_CORE:
+        return df
+    return df.repartition(cores, *keys)
 
 
 def with_row_number(
@@ -127,6 +157,8 @@ def tiled_join(
     rows are cut, by ``row_id``, into tiles of about ``tile_rows``, and its right rows are repeated
     once per tile. Every matching pair is still produced exactly once.
     """
+    spark = left.sparkSession
+    tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     crowded = broadcast_if_small(
         left.groupBy(*keys)
         .agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
@@ -137,7 +169,7 @@ def tiled_join(
 
     def tiled(side: DataFrame, tile: Column) -> DataFrame:
         side = side.join(crowded, list(keys), "left").withColumn("_tile", tile).drop("_tiles")
-        return spread(side, *on)
+        return side.repartition(tasks, *on)
 
     own_tile = tiled(left, F.pmod(F.xxhash64(row_id), tiles))
     every_tile = tiled(right, F.explode(F.sequence(F.lit(0), tiles - 1)))

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.money import cents_to_double, reaches_mean
+from nightledger.functions.money import cents_to_double, exact_sum, reaches_mean
 from nightledger.functions.numbers import available_ratio, booked_nights
 from nightledger.operators.calendar import (
     asking_cents,
@@ -134,7 +134,7 @@ def attach_daily_mean(
         with_weights(priced, _repeated_listings(listings, threshold))
         .groupBy(*DAY)
         .agg(
-            F.sum(F.col("cents").cast("decimal(18,0)") * F.col("copies")).alias("sum_cents"),
+            exact_sum(F.col("cents"), F.col("copies")).alias("sum_cents"),
             F.sum("copies").alias("nights"),
         )
     )
@@ -143,7 +143,7 @@ def attach_daily_mean(
         (cents_to_double("sum_cents") / F.col("nights")).alias("day_mean"),
         F.expr("sum_cents div nights + if(sum_cents % nights > 0, 1, 0)").alias("least_above"),
     )
-    return lookup(with_qualifying_rows(priced, listings, threshold), means, DAY, "inner").select(
+    return with_qualifying_rows(lookup(priced, means, DAY, "inner"), listings, threshold).select(
         *DAY,
         "listing_id",
         cents_to_double("cents").alias("price"),
@@ -204,7 +204,8 @@ def price_aggregate(name: str) -> Column:
 
 def only_listed(aggregated: DataFrame, listings: DataFrame) -> DataFrame:
     """Drop the snapshots that have no listings at all."""
-    return aggregated.join(listings.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_semi")
+    # Spark would move a semi-join below the aggregation and probe it once for every calendar row.
+    return lookup(aggregated, listings.select(*SNAPSHOT).distinct(), SNAPSHOT, "inner")
 
 
 def _histogram(rows: DataFrame, weights: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from nightledger.operators.listings import (
 )
 from nightledger.operators.occupancy import booking_counts
 from nightledger.operators.scaling import lookup
-from nightledger.operators.snapshots import preceding_snapshot, snapshot_sequence
+from nightledger.operators.snapshots import preceding_snapshot, snapshot_sequence, union_snapshots
 from nightledger.schemas import LISTING, SNAPSHOT, STAY_MONTH
 
 SWEEP_PERCENTAGES = (50, 70, 80, 85, 90, 95, 100)
@@ -167,10 +167,11 @@ def listing_versions(listings: DataFrame) -> DataFrame:
     )
 
 
-def merge_listing_versions(versions: DataFrame) -> DataFrame:
+def merge_listing_versions(*versions: DataFrame) -> DataFrame:
     """Combine versions of the same listing. Neither their order nor repeats affect the outcome."""
     return (
-        versions.groupBy("city", "listing_id")
+        union_snapshots(*versions)
+        .groupBy("city", "listing_id")
         .agg(
             F.min("first_snapshot").alias("first_snapshot"),
             F.max(F.struct(*_VERSION)).alias("newest"),

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.operators.scaling import spread
 from nightledger.storage import qualified_uri
 from nightledger.taskio import Folder
 
@@ -50,8 +49,8 @@ def write_files(
                 file.write(footer.encode())
         yield from ()
 
-    ordered = spread(parts, "path").sortWithinPartitions("path", *order_by).select("path", "text")
-    ordered.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    ordered = parts.repartition("path").sortWithinPartitions("path", *order_by)
+    ordered.select("path", "text").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
 def write_csv_files(

@@ -11,6 +11,8 @@ from nightledger.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 _STAGING = "_staging"
 
 
@@ -22,17 +24,13 @@ def write_run(df: DataFrame, root: str, partition_by: Sequence[str] = ()) -> Dat
     return read_table(df.sparkSession, folder, df.schema)
 
 
-def set_aside(rejects: DataFrame, root: str, name: str) -> int:
-    """Keep input that a job could not use under ``root/_reports/name``, and warn about it.
-
-    Returns the number of rows.
-    """
-    count = rejects.count()
-    if count:
+def set_aside(rejects: DataFrame, root: str, name: str) -> None:
+    """Keep input that a job could not use under ``root/_reports/name``, and warn about it."""
+    example = rejects.first()
+    if example is not None:
         folder = storage.run_folder(storage.join(root, "_reports", name))
         rejects.write.json(folder)
-        logger.warning("%s: %d, listed in %s", name.replace("_", " "), count, folder)
-    return count
+        logger.warning("%s, such as %s, are listed in %s", name, example.asDict(), folder)
 
 
 def by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -46,16 +44,20 @@ def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -
     writer.parquet(table, mode="overwrite")
 
 
-def upsert(
-    changes: DataFrame,
-    table: str,
-    partition_by: Sequence[str],
-    merge: Callable[[DataFrame], DataFrame],
-) -> None:
+def replacing(keys: Sequence[str]) -> Merge:
+    """The merge in which changed rows take the place of all stored rows with the same ``keys``."""
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
+
+    return merge
+
+
+def upsert(changes: DataFrame, table: str, partition_by: Sequence[str], merge: Merge) -> None:
     """Fold ``changes`` into ``table``, rewriting only the partitions that they touch.
 
-    ``changes`` has one row per key. ``merge`` reduces stored and changed rows to one row per key
-    and must not be affected by repeats, which makes the upsert safe to repeat.
+    ``merge`` makes the new rows of those partitions from the stored rows and the changes. Merging
+    the same changes again must alter nothing, which makes the upsert safe to repeat.
 
     Plain Parquet cannot swap partitions atomically, so the merged rows are staged first. If a run
     stops in mid-swap, the next one finishes it from the staged copy.
@@ -76,7 +78,7 @@ def upsert(
     changes = checkpointed(changes)
     stored = read_table(spark, table, changes.schema).transform(key_filter(changes, partition_by))
     staged = storage.run_folder(storage.join(table, _STAGING))
-    merge(stored.unionByName(changes)).write.parquet(staged)
+    merge(stored, changes).write.parquet(staged)
     publish(read_table(spark, staged, changes.schema))
     # The marker goes first, so that a half-removed copy is never taken for a whole one.
     for own_file in (storage.join(staged, "_SUCCESS"), staged):

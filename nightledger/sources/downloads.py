@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from nightledger import storage
 from nightledger.functions.dates import parse_iso_date
 from nightledger.functions.numbers import parse_whole_number
-from nightledger.functions.text import missing_to_null
+from nightledger.functions.paths import MONTH_GLOB
+from nightledger.functions.text import is_among, missing_to_null
 from nightledger.operators.inventory import pair_halves
-from nightledger.operators.scaling import MAX_FILTER_KEYS, checkpointed, lookup, spread
-from nightledger.schemas import REQUIRED_FIELDS, SNAPSHOT, TABLES, Layout, file_kind
-from nightledger.sources.folders import landed_files, read_folder
+from nightledger.operators.scaling import MAX_FILTER_KEYS, checkpointed, lookup
+from nightledger.schemas import REQUIRED_FIELDS, SNAPSHOT, TABLES, file_kind
+from nightledger.session import parallelism
+from nightledger.sources.folders import landed_files, read_files, read_folder
 from nightledger.taskio import Folder
 
 # Naming LF as the line end keeps a quoted CRLF as it is and allows both endings in one file. A
@@ -103,30 +105,24 @@ class DownloadFolder:
         ``of_files`` is a condition on :attr:`files`.
         """
         kind = file_kind(kind)
-        of_kind = self.files.where(F.col("kind") == kind)
-        chosen = of_kind.where("has_records")
+        chosen = self.files.where((F.col("kind") == kind) & F.col("has_records"))
         if of_files is not None:
             chosen = chosen.where(of_files)
         if fields is None:
             fields = _all_fields(chosen)
-        layout: Layout = {field: _FIELD_TYPES[kind].get(field, "string") for field in fields}
-
-        places = {
-            f"place_{number}": F.array_position("columns", field).cast("int")
-            for number, field in enumerate(layout)
-        }
-        width = (chosen.agg(F.max(F.size("columns"))).first()[0] or 0) + 1
-        cells = [f"cell_{number}" for number in range(width)]
-        rows = lookup(
-            self._scan(kind, cells, chosen, unreadable=of_kind.where("size(columns) = 0")),
-            chosen.withColumns(places).select("uri", *SNAPSHOT, "landed_at", *places),
-            ["uri"],
-            "inner",
+        places = {field: f"place_{number}" for number, field in enumerate(fields)}
+        positions = (F.array_position("columns", f).cast("int").alias(places[f]) for f in places)
+        # Files are unique anyway; saying so tells the optimizer that the join adds no rows.
+        layouts = chosen.select("uri", *SNAPSHOT, "landed_at", *positions).dropDuplicates(["uri"])
+
+        rows = self._scan(kind, chosen)
+        cells = rows.drop("uri", "path").columns
+        picked = lookup(rows, layouts, ["uri"], "inner").withColumns(
+            {place: _cell_at(place, cells) for place in places.values()}
         )
-        picked = rows.withColumns({place: _cell_at(place, cells) for place in places})
         typed = (
-            _typed(F.col(place), data_type).alias(field)
-            for place, (field, data_type) in zip(places, layout.items())
+            _typed(F.col(place), _FIELD_TYPES[kind].get(field, "string")).alias(field)
+            for field, place in places.items()
         )
         return picked.select(*SNAPSHOT, "landed_at", *typed)
 
@@ -153,24 +149,26 @@ class DownloadFolder:
                 yield batch
 
         schema = f"{names.schema.toNullable().toDDL()}, columns array<string>, has_records boolean"
-        return spread(names).mapInArrow(read_headers, schema)
+        return names.repartition(parallelism(self.spark)).mapInArrow(read_headers, schema)
 
-    def _scan(
-        self, kind: str, cells: Sequence[str], chosen: DataFrame, unreadable: DataFrame
-    ) -> DataFrame:
-        """The records of at least the ``chosen`` files, as cells by position.
+    def _scan(self, kind: str, chosen: DataFrame) -> DataFrame:
+        """The records of at least the ``chosen`` files, as their ``uri`` and cells by position.
 
-        Conditions on ``uri`` are applied to the list of files, so excluded ones are never opened.
+        A few files are opened by name. For more, the folder is scanned as a whole.
         """
+        widths = chosen.select("path", F.size("columns").alias("width"))
+        few = widths.orderBy(F.desc("width")).take(MAX_FILTER_KEYS + 1)
+        width = few[0].width if few else 0
+        schema = ", ".join(f"cell_{number} string" for number in range(width + 1))
         reader = self.spark.read.format("csv").options(header=True, **_DIALECT)
-        schema = ", ".join(f"{cell} string" for cell in cells)
-        names = f"[0-9][0-9][0-9][0-9]-[01][0-9]-{kind}.csv.gz"
+        if len(few) <= MAX_FILTER_KEYS:
+            return read_files(self.spark, reader, schema, self.root, [file.path for file in few])
+
+        names = f"{MONTH_GLOB}-{kind}.csv.gz"
         rows = read_folder(self.spark, reader, schema, self.root, self.city, names)
-        for files, keep in ((chosen, True), (unreadable, False)):
-            uris = [row.uri for row in files.select("uri").take(MAX_FILTER_KEYS + 1)]
-            if len(uris) <= MAX_FILTER_KEYS:
-                return rows.where(F.col("uri").isin(uris) == keep)
-        return rows
+        # A file that is not gzipped at all would fail the scan, so it is struck from the list.
+        headless = self.files.where("size(columns) = 0").select("uri").take(MAX_FILTER_KEYS)
+        return rows.where(~is_among("uri", (file.uri for file in headless), "string"))
 
 
 def is_usable() -> Column:

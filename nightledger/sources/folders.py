@@ -1,5 +1,6 @@
 """Reading the files of a folder together with their paths inside it."""
 
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -20,6 +21,17 @@ def with_relative_path(files: DataFrame, root: str) -> DataFrame:
     return files.withColumns({"uri": uri, "path": F.substr(absolute, F.lit(len(folder) + 2))})
 
 
+def read_files(
+    spark: SparkSession, reader: DataFrameReader, schema: str, root: str, paths: Sequence[str]
+) -> DataFrame:
+    """Read the files at or below ``paths`` inside ``root``, adding their ``uri`` and ``path``."""
+    if not paths:
+        return empty_frame(spark, schema).withColumns({"uri": F.lit(""), "path": F.lit("")})
+    places = [storage.literal_path(storage.join(root, path)) for path in paths]
+    rows = reader.schema(schema).option("recursiveFileLookup", True).load(places)
+    return with_relative_path(rows, root)
+
+
 def read_folder(
     spark: SparkSession,
     reader: DataFrameReader,
@@ -28,15 +40,13 @@ def read_folder(
     inside: str | None = None,
     names: str = "*",
 ) -> DataFrame:
-    """Read the files whose name matches the glob ``names``, at any depth, with their ``path``.
+    """Read the files whose name matches the glob ``names``, at any depth, like :func:`read_files`.
 
     With ``inside``, only that file or subfolder of ``root`` is listed.
     """
-    place = root if inside is None else storage.join(root, inside)
-    if not storage.exists(spark, place):
-        return empty_frame(spark, schema).withColumns({"uri": F.lit(""), "path": F.lit("")})
-    reader = reader.schema(schema).options(recursiveFileLookup=True, pathGlobFilter=names)
-    return with_relative_path(reader.load(storage.literal_path(place)), root)
+    path = inside or ""
+    found = [path] if storage.exists(spark, storage.join(root, path)) else []
+    return read_files(spark, reader.option("pathGlobFilter", names), schema, root, found)
 
 
 def landed_files(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:

@@ -1,10 +1,9 @@
 """Reading the results folder back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.dates import YEAR
-from nightledger.functions.paths import city_folder, file_name, name_to_city, stored_name
+from nightledger.functions.paths import MONTH_GLOB, decode_uri, name_to_city, stored_name
 from nightledger.schemas import SUMMARY_FILE, ddl
 from nightledger.sources.folders import read_folder
 
@@ -17,10 +16,10 @@ def scan_summaries(spark: SparkSession, root: str, city: str | None = None) -> D
     # Other tools write a count as "4.0" if its column has gaps, so that one is read as a decimal.
     schema = ddl(SUMMARY_FILE | {"total_accommodates": "decimal(20,1)"})
     reader = spark.read.format("csv").options(header=True, enforceSchema=False, mode="FAILFAST")
-    rows = read_folder(spark, reader, schema, root, _inside(city), "*-processed.csv")
-    return rows.where(F.col("path").rlike(rf"^[^/]+/monthly/{YEAR}-\d\d-processed\.csv")).select(
-        name_to_city(city_folder("path")).alias("city"),
-        F.substring(file_name("path"), 1, 7).cast("date").alias("snapshot"),
+    rows = read_folder(spark, reader, schema, root, _inside(city), f"{MONTH_GLOB}-processed.csv")
+    return rows.select(
+        _city_of_file(),
+        F.expr("date(left(substring_index(uri, '/', -1), 7))").alias("snapshot"),
         *(F.col(name).cast(data_type) for name, data_type in SUMMARY_FILE.items()),
     )
 
@@ -29,11 +28,15 @@ def scan_vintage_reports(spark: SparkSession, root: str, city: str | None = None
     """The lines of the stored vintage reports. ``line_no`` 0 is a report's header."""
     reader = spark.read.format("text").option("wholetext", True)
     reports = read_folder(spark, reader, "value string", root, _inside(city), "*-vintage-all.csv")
-    return reports.select(
-        name_to_city(city_folder("path")).alias("city"),
-        F.posexplode(F.regexp_extract_all("value", F.lit(r"[^\r\n]+"), 0)).alias("line_no", "line"),
-    )
+    lines = F.regexp_extract_all("value", F.lit(r"[^\r\n]+"), 0)
+    return reports.select(_city_of_file(), F.posexplode(lines).alias("line_no", "line"))
 
 
 def _inside(city: str | None) -> str | None:
     return None if city is None else stored_name(city)
+
+
+def _city_of_file() -> Column:
+    """Every result lies two levels below its city's folder."""
+    folder = F.substring_index(F.substring_index("uri", "/", -3), "/", 1)
+    return name_to_city(decode_uri(folder)).alias("city")

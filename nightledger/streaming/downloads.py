@@ -11,7 +11,7 @@ from nightledger.operators.inventory import pair_halves
 from nightledger.operators.scaling import spread
 from nightledger.plans.summaries import store_summaries
 from nightledger.schemas import SNAPSHOT
-from nightledger.sinks.tables import upsert
+from nightledger.sinks.tables import replacing, upsert
 from nightledger.sources.downloads import DownloadFolder
 from nightledger.sources.folders import FILE_LISTING, with_relative_path
 from nightledger.sources.results import scan_summaries
@@ -76,7 +76,6 @@ def track_weekly_landings(
     spark: SparkSession, landing: str, table: str, checkpoint: str
 ) -> DataFrame:
     """Keep the files, bytes and empty files that landed per city and week, from Monday UTC."""
-    keys, figures = ["city", "week_start"], ["files", "bytes", "empty_files"]
     # Windows count from the epoch, a Thursday, so Monday is four days in.
     week = F.window("landed_at", "7 days", startTime="4 days")
     weekly = (
@@ -89,15 +88,15 @@ def track_weekly_landings(
             F.sum("length").alias("bytes"),
             F.count_if(F.col("length") == 0).alias("empty_files"),
         )
-        .select("city", utc_date("window.start").alias("week_start"), *figures)
+        .withColumn("week_start", utc_date("window.start"))
+        .select("city", "week_start", "files", "bytes", "empty_files")
         .withColumn("year", F.year("week_start"))
     )
 
-    def newest(versions: DataFrame) -> DataFrame:
-        latest = F.max(F.struct(*figures)).alias("latest")
-        return versions.groupBy(*keys, "year").agg(latest).select(*keys, "latest.*", "year")
+    def apply(changed: DataFrame, _batch_id: int) -> None:
+        upsert(changed, table, ["year"], replacing(["city", "week_start"]))
 
-    run_batches(weekly, lambda changed, _: upsert(changed, table, ["year"], newest), checkpoint)
+    run_batches(weekly, apply, checkpoint)
     return read_table(spark, table, weekly.schema).drop("year")
 
 
