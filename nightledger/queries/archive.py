@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.operators.catalog import catalog_entries
 from nightledger.operators.scaling import spread
+from nightledger.session import apply_defaults
 from nightledger.sinks.files import restore_files
 from nightledger.sources.downloads import DownloadFolder
 from nightledger.sources.snapshots import LoadedSnapshots
 from nightledger.sources.tables import input_table
-from nightledger.storage import scratch_folder
+from nightledger.storage import join, scratch_folder
 
 # Reports that need an earlier and a later part of the archive split it here by default.
 CUTOFF = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
@@ -19,13 +20,19 @@ CUTOFF = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
 
 @dataclass(frozen=True)
 class Archive:
-    """The tables in ``folder``."""
+    """The input tables in ``folder``, each a Parquet file or folder called ``{name}.parquet``."""
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
+
+    def path(self, name: str) -> str:
+        return join(self.folder, f"{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
-        return input_table(self.spark, self.folder, name)
+        return input_table(self.spark, self.path(name), name)
 
     @property
     def listings(self) -> DataFrame:

@@ -8,9 +8,9 @@ from nightledger.operators import calendar, listings, snapshots, validation
 from nightledger.operators.listings import QUALITY_THRESHOLD
 from nightledger.plans import loading as jobs
 from nightledger.queries.archive import Archive
-from nightledger.schemas import CALENDAR, REQUIRED_FIELDS
+from nightledger.schemas import CALENDAR, LISTINGS, REQUIRED_FIELDS
 from nightledger.sources import downloads
-from nightledger.sources.tables import input_table_as_stored
+from nightledger.sources.tables import stored_table
 from nightledger.storage import scratch_folder
 
 DESCRIPTIVE_FIELDS = ("id", "room_type", "neighbourhood", "description")
@@ -32,14 +32,14 @@ def union_listing_fields(
 def ingest_calendar_files(spark: SparkSession, folder: str) -> DataFrame:
     """All usable raw calendar files, loaded into one typed table."""
     raw = Archive(spark, folder).restore_downloads()
-    return jobs.ingest_files(raw, "calendar", scratch_folder(spark, "calendar"))
+    return jobs.ingest_files(raw, "calendar", scratch_folder(spark, "calendar")).select(*CALENDAR)
 
 
 def ingest_listing_files(spark: SparkSession, folder: str) -> DataFrame:
     """All usable raw listings files, loaded into one typed table."""
     raw = Archive(spark, folder).restore_downloads()
     table = jobs.ingest_files(raw, "listings", scratch_folder(spark, "listings"))
-    return table.withColumnRenamed("id", "listing_id")
+    return table.select(*LISTINGS).withColumnRenamed("id", "listing_id")
 
 
 def upsert_calendar_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,14 +63,14 @@ def audit_file_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_calendar(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The faulty calendar rows with their reasons, quarantined apart from those that pass."""
-    rows = input_table_as_stored(spark, folder, "calendar_nights")
+    rows = stored_table(spark, Archive(spark, folder).path("calendar_nights"))
     faulty = jobs.quarantine_calendar(rows, scratch_folder(spark, "checked_calendar"), strict)
     return snapshots.select_fields(faulty, [*REQUIRED_FIELDS["calendar"], "reasons"])
 
 
 def validate_listings(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The faulty listing rows with their reasons, quarantined apart from those that pass."""
-    rows = input_table_as_stored(spark, folder, "listing_snapshots")
+    rows = stored_table(spark, Archive(spark, folder).path("listing_snapshots"))
     faulty = jobs.quarantine_listings(rows, scratch_folder(spark, "checked_listings"), strict)
     return snapshots.select_fields(faulty, [*REQUIRED_FIELDS["listings"], "reasons"])
 

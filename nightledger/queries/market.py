@@ -76,7 +76,7 @@ def matched_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.matched_price_index(Archive(spark, folder).calendar)
 
 
-def price_outliers(spark: SparkSession, folder: str, factor: float = 5) -> DataFrame:
+def price_outliers(spark: SparkSession, folder: str, factor: float = 5.0) -> DataFrame:
     """Asking prices that are absurd by their listing's own standard."""
     return pricing.price_outliers(Archive(spark, folder).calendar, factor)
 

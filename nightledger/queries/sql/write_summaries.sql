@@ -1,3 +1,3 @@
 -- uses: availability_counts
-SELECT DISTINCT city || '/monthly/' || strftime(snapshot, '%Y-%m') || '-processed.csv' AS path
+SELECT DISTINCT city, strftime(snapshot, '%Y-%m') || '-processed.csv' AS file_name
 FROM availability_counts

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger.functions.paths import city_folder, file_name, name_to_city
 from nightledger.operators import history, snapshots, summary
 from nightledger.plans import summaries as jobs
 from nightledger.queries.archive import CUTOFF, Archive
@@ -159,8 +160,10 @@ def chronological(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_summaries(spark: SparkSession, folder: str) -> DataFrame:
-    """Export all summaries, and list the files that this gives."""
-    return landed_files(spark, _export(spark, folder)).select("path")
+    """Export all summaries, and list each city's files."""
+    return landed_files(spark, _export(spark, folder)).select(
+        name_to_city(city_folder("path")).alias("city"), file_name("path").alias("file_name")
+    )
 
 
 def scan_summaries(spark: SparkSession, folder: str) -> DataFrame:

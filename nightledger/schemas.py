@@ -81,6 +81,9 @@ TABLES: dict[str, Layout] = {
     "landed_files": {"path": "string", "length": "bigint", "landed_at": "timestamp"},
 }
 
+# The table into which each kind of raw file is loaded.
+KIND_TABLES = {"listings": "listing_snapshots", "calendar": "calendar_nights"}
+
 
 def ddl(layout: Layout) -> str:
     """A layout as the schema string that Spark's readers take."""

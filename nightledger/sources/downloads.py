@@ -22,17 +22,19 @@ from nightledger.functions.paths import MONTH_GLOB
 from nightledger.functions.text import is_among, missing_to_null
 from nightledger.operators.inventory import pair_halves
 from nightledger.operators.scaling import MAX_FILTER_KEYS, checkpointed, lookup
-from nightledger.schemas import REQUIRED_FIELDS, SNAPSHOT, TABLES, file_kind
+from nightledger.schemas import KIND_TABLES, REQUIRED_FIELDS, SNAPSHOT, TABLES, file_kind
 from nightledger.session import parallelism
 from nightledger.sources.folders import landed_files, read_files, read_folder
 from nightledger.taskio import Folder
 
+# The columns that a record takes from its file and not from its cells.
+FILE_COLUMNS = [*SNAPSHOT, "landed_at"]
+
 # Naming LF as the line end keeps a quoted CRLF as it is and allows both endings in one file. A
 # CRLF ending then leaves its CR behind: on an empty line the comment option drops it, and in a
 # record's last cell it is cut off afterwards.
 _DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n", "comment": "\r"}
 
-_FIELD_TYPES = {"listings": TABLES["listing_snapshots"], "calendar": TABLES["calendar_nights"]}
 _HEADERS = pa.schema([("columns", pa.list_(pa.string())), ("has_records", pa.bool_())])
 
 
@@ -102,7 +104,8 @@ class DownloadFolder:
         """The typed ``fields`` of one kind's records, after the snapshot's key and ``landed_at``.
 
         Without ``fields``, every column of any file is kept. A field that a file lacks is null.
-        ``of_files`` is a condition on :attr:`files`.
+        One whose name is taken, such as ``city``, gets a trailing underscore. ``of_files`` is a
+        condition on :attr:`files`.
         """
         kind = file_kind(kind)
         chosen = self.files.where((F.col("kind") == kind) & F.col("has_records"))
@@ -113,7 +116,7 @@ class DownloadFolder:
         places = {field: f"place_{number}" for number, field in enumerate(fields)}
         positions = (F.array_position("columns", f).cast("int").alias(places[f]) for f in places)
         # Files are unique anyway; saying so tells the optimizer that the join adds no rows.
-        layouts = chosen.select("uri", *SNAPSHOT, "landed_at", *positions).dropDuplicates(["uri"])
+        layouts = chosen.select("uri", *FILE_COLUMNS, *positions).dropDuplicates(["uri"])
 
         rows = self._scan(kind, chosen)
         cells = rows.drop("uri", "path").columns
@@ -121,10 +124,10 @@ class DownloadFolder:
             {place: _cell_at(place, cells) for place in places.values()}
         )
         typed = (
-            _typed(F.col(place), _FIELD_TYPES[kind].get(field, "string")).alias(field)
+            _typed(F.col(place), TABLES[KIND_TABLES[kind]].get(field, "string"))
             for field, place in places.items()
         )
-        return picked.select(*SNAPSHOT, "landed_at", *typed)
+        return picked.select(*FILE_COLUMNS, *typed).toDF(*_unique([*FILE_COLUMNS, *places]))
 
     @cached_property
     def _names(self) -> DataFrame:
@@ -191,7 +194,17 @@ def _all_fields(files: DataFrame) -> list[str]:
     """The names in any header, leftmost first. Their number is the width of the result."""
     names = files.select(F.posexplode("columns").alias("place", "name"))
     ordered = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
-    return [row.name for row in ordered.collect() if row.name not in (*SNAPSHOT, "landed_at")]
+    return [row.name for row in ordered.collect()]
+
+
+def _unique(names: Sequence[str]) -> list[str]:
+    """Lengthen names until they differ in more than case, which Spark ignores."""
+    taken: dict[str, str] = {}
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())
 
 
 def _cell_at(place: str, cells: Sequence[str]) -> Column:

@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from nightledger import storage
 from nightledger.functions.text import quoted
 from nightledger.schemas import TABLES, ddl
-from nightledger.session import apply_defaults
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -27,19 +26,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
     return table.select(*map(quoted, _struct(schema).names))
 
 
-def input_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The input table ``{name}.parquet`` of a folder, which must exist."""
-    reader = apply_defaults(spark).read.schema(ddl(TABLES[name]))
-    return reader.parquet(_input_path(folder, name))
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table that must exist, with the columns and types that its files really have."""
+    return spark.read.parquet(storage.literal_path(path))
 
 
-def input_table_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table with the columns and types that its files really have."""
-    return apply_defaults(spark).read.parquet(_input_path(folder, name))
-
-
-def _input_path(folder: str, name: str) -> str:
-    return storage.literal_path(storage.join(folder, f"{name}.parquet"))
+def input_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table that must exist, read with the columns and types of the named input table."""
+    layout = TABLES[name]
+    return spark.read.schema(ddl(layout)).parquet(storage.literal_path(path)).selectExpr(*layout)
 
 
 def _struct(schema: StructType | str) -> StructType:

@@ -2,9 +2,13 @@
 
 import datetime
 import gzip
+import json
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from pathlib import Path
+from types import ModuleType
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from nightledger.operators.catalog import CITY_TABLE_CLASS
 from nightledger.queries import sql
 from nightledger.schemas import CALENDAR, LISTINGS, TABLES, Layout, ddl
 
@@ -64,9 +69,26 @@ def strip_rows(
     ]
 
 
+def pages_of(spark: SparkSession, pages: Iterable[str | None]) -> DataFrame:
+    """Pages crawled on consecutive days from the start of 2024."""
+    rows = (
+        (number, "http://data.example.com/", moment("2024-01-01") + datetime.timedelta(number), page)
+        for number, page in enumerate(pages)
+    )
+    return frame(spark, rows, TABLES["index_pages"])
+
+
+def city_table(city: str, *rows: str) -> str:
+    return f'<table class="{CITY_TABLE_CLASS}{city}"><tbody>{"".join(rows)}</tbody></table>'
+
+
+def index_row(date: str, url: str, file: str) -> str:
+    return f'<tr><td>{date}</td><td>City</td><td><a href="{url}">{file}</a></td></tr>'
+
+
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
-    rows = map(tuple, (df.select(*columns) if columns else df).collect())
+    rows = map(tuple, (df.selectExpr(*columns) if columns else df).collect())
     return sorted(rows, key=lambda row: [(cell is not None, cell) for cell in row])
 
 
@@ -87,6 +109,33 @@ def file_versions(root: Path, pattern: str) -> dict[str, tuple[int, int]]:
     return {str(f.relative_to(root)): (f.stat().st_ino, f.stat().st_mtime_ns) for f in files}
 
 
+def rewritten(root: Path, pattern: str, before: Mapping[str, tuple[int, int]]) -> set[str]:
+    """The matching files that are new or changed since :func:`file_versions` gave ``before``."""
+    return {name for name, _ in file_versions(root, pattern).items() - before.items()}
+
+
+class Stopped(Exception):
+    """Stands in for the loss of a run."""
+
+
+def stop_after(module: ModuleType, name: str) -> AbstractContextManager:
+    """Within this context, a run is lost as soon as that function has done its work."""
+    step = getattr(module, name)
+
+    def stop(*arguments):
+        step(*arguments)
+        raise Stopped
+
+    return patch.object(module, name, stop)
+
+
+def reported(root: Path, name: str) -> list[dict]:
+    """What the latest run set aside under that name."""
+    latest = max((root / "_reports" / name).iterdir())
+    lines = (line for part in latest.glob("*.json") for line in part.read_text().splitlines())
+    return [json.loads(line) for line in sorted(lines)]
+
+
 def run_sql(folder: str, query: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an archive folder."""
     with duckdb.connect() as connection:
