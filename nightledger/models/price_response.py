@@ -5,6 +5,9 @@ shows whether it was then booked. Listings are compared only with their peers: t
 snapshot, stay month and room type. That removes season, lead time and market-wide demand, and
 using the change of price removes whatever makes a listing dear or cheap for good.
 
+A small city's own estimate is mostly noise, so each city is drawn towards the whole market, the
+more so the less evidence it has. This is the random-effects model of DerSimonian and Laird (1986).
+
 Hosts choose their price changes, so this is an association. A host who cuts prices because demand
 is weak makes the response look smaller than it is.
 """
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from nightledger.models.booking_probability import with_next_outcome
 from nightledger.models.listing_price import listing_traits
 from nightledger.operators.nights import across_snapshots, has_day, listing_months, unpack_days
-from nightledger.operators.scaling import checkpointed, lookup
+from nightledger.operators.scaling import balanced_join, checkpointed
 from nightledger.schemas import LISTING, STAY_MONTH
 
 # A price that moves by more than this factor is a placeholder or a typo, not a decision.
@@ -27,18 +30,61 @@ _PEERS = [*STAY_MONTH, "room_type"]
 def price_response(listings: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per city, the response of the booking rate to the log price change.
 
-    ``slope`` is in booking probability per unit of log price, with a ``standard_error`` that is
-    clustered by listing. ``elasticity`` relates it to the ``booking_rate``: at -1, a price rise of
-    1% costs 1% of the bookings. They are null where peers never repriced differently.
+    ``own_slope`` rests on the city alone and ``slope`` also on the market. Both are in booking
+    probability per unit of log price. ``elasticity`` relates ``slope`` to the ``booking_rate``: at
+    -1, a price rise of 1% costs 1% of the bookings. An estimate without any evidence is null.
+    """
+    cities = checkpointed(_regression_sums(listings, calendar))
+    market_slope, market_variance, noise, spread = (
+        F.lit(figure).cast("double") for figure in _market(cities).first()
+    )
+    own_slope, signal = F.try_divide("xy", "xx"), spread * F.col("xx")
+    trust = F.coalesce(F.try_divide(signal, signal + noise), F.lit(0.0))
+    slope = market_slope + trust * F.coalesce(own_slope - market_slope, F.lit(0.0))
+    return cities.select(
+        "city",
+        "listings",
+        "nights",
+        "booking_rate",
+        own_slope.alias("own_slope"),
+        slope.alias("slope"),
+        F.sqrt((1 - trust) * spread + (1 - trust) ** 2 * market_variance).alias("standard_error"),
+        F.try_divide(slope, "booking_rate").alias("elasticity"),
+    )
+
+
+def _market(cities: DataFrame) -> DataFrame:
+    """One row: the pooled slope, its variance, the noise per unit of ``xx``, and the cities' spread.
+
+    The noise comes from whole listings' residuals, since one stay books many nights at once.
     """
+    totals = cities.selectExpr(
+        "try_divide(sum(xy), sum(xx)) AS slope",
+        "count_if(xx > 0) AS cities",
+        "sum(try_divide(xy * xy, xx)) AS explained",
+        "sum(xx * xx) AS concentration",
+        *(f"sum({name}) AS {name}" for name in ("xx", "xy_xy", "xy_xx", "xx_xx")),
+    )
+    # The listings' summed squares of xy - slope * xx, multiplied out.
+    noise = "try_divide(greatest(xy_xy - 2 * slope * xy_xx + slope * slope * xx_xx, 0), xx)"
+    beyond_noise = "explained - slope * slope * xx - (cities - 1) * noise"
+    spread = f"try_divide({beyond_noise}, xx - try_divide(concentration, xx))"
+    return totals.withColumn("noise", F.expr(noise)).selectExpr(
+        "slope", "try_divide(noise, xx)", "noise", f"if(cities > 1, greatest({spread}, 0), 0)"
+    )
+
+
+def _regression_sums(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each city's sums of products of price change ``x`` and booking ``y``, relative to peers."""
     cells = checkpointed(_repricings(calendar).join(listing_traits(listings), LISTING, "left"))
     peers = cells.groupBy(*_PEERS).agg(
         F.expr("sum(change * nights) / sum(nights)").alias("peer_change"),
         F.expr("sum(booked) / sum(nights)").alias("peer_rate"),
     )
     per_listing = (
-        lookup(cells, peers, _PEERS, nulls_match=["room_type"])
-        .withColumn("surprise", F.expr("change - peer_change"))
+        balanced_join(cells, peers, _PEERS, nulls_match=["room_type"])
+        # Rounded, so that a listing without peers differs from them by exactly nothing.
+        .withColumn("surprise", F.expr("round(change - peer_change, 9)"))
         .groupBy("city", "listing_id")
         .agg(
             F.sum("nights").alias("nights"),
@@ -47,28 +93,14 @@ def price_response(listings: DataFrame, calendar: DataFrame) -> DataFrame:
             F.expr("sum(surprise * (booked - nights * peer_rate))").alias("xy"),
         )
     )
-    cities = per_listing.groupBy("city").agg(
+    return per_listing.groupBy("city").agg(
         F.count("*").alias("listings"),
-        F.sum("nights").alias("nights"),
         F.expr("sum(booked) / sum(nights)").alias("booking_rate"),
-        F.expr("if(sum(xx) > 1e-12 * sum(nights), sum(xy) / sum(xx), NULL)").alias("slope"),
-        F.sum("xx").alias("xx"),
+        *(F.sum(name).alias(name) for name in ("nights", "xx", "xy")),
         F.expr("sum(xy * xy)").alias("xy_xy"),
         F.expr("sum(xy * xx)").alias("xy_xx"),
         F.expr("sum(xx * xx)").alias("xx_xx"),
     )
-    # The summed squares of the listings' scores, xy - slope * xx, multiplied out.
-    scores = "greatest(xy_xy - 2 * slope * xy_xx + slope * slope * xx_xx, 0)"
-    error = f"sqrt({scores} * try_divide(listings, listings - 1)) / xx"
-    return cities.selectExpr(
-        "city",
-        "listings",
-        "nights",
-        "booking_rate",
-        "slope",
-        f"if(slope IS NULL, NULL, {error}) AS standard_error",
-        "try_divide(slope, booking_rate) AS elasticity",
-    )
 
 
 def _repricings(calendar: DataFrame) -> DataFrame:

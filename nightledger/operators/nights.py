@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightledger.functions.dates import month_start, next_month
+from nightledger.functions.dates import month_start, months_apart, next_month
 from nightledger.functions.money import cents_to_double
 from nightledger.operators.calendar import asking_cents, identified, is_open
 from nightledger.operators.snapshots import preceding_snapshot, union_snapshots
@@ -166,6 +166,25 @@ def night_transitions(calendar: DataFrame) -> DataFrame:
     )
 
 
+def booking_rates_by_lead(transitions: DataFrame) -> DataFrame:
+    """How likely a night is to be booked, or released, within a month, by months until the stay.
+
+    Of the :func:`night_transitions`, only those between neighbouring months count.
+    """
+    open_nights = F.sum(F.col("newly_booked") + F.col("still_open"))
+    booked_nights = F.sum(F.col("released") + F.col("still_booked"))
+    return (
+        transitions.where(F.col("snapshot") == next_month("previous_snapshot"))
+        .groupBy("city", months_apart("previous_snapshot", "stay_month").alias("lead_months"))
+        .agg(
+            open_nights.alias("open_nights"),
+            F.try_divide(F.sum("newly_booked"), open_nights).alias("booking_rate"),
+            booked_nights.alias("booked_nights"),
+            F.try_divide(F.sum("released"), booked_nights).alias("release_rate"),
+        )
+    )
+
+
 def booking_events(months: DataFrame) -> DataFrame:
     """A ``booked`` or ``released`` event for each night that changed since it was last seen.
 

@@ -11,6 +11,9 @@ from nightledger.operators.quantiles import quantile, with_places
 from nightledger.operators.scaling import lookup
 from nightledger.schemas import DAY, LISTING, SNAPSHOT, STAY_MONTH
 
+# The minimum stays, in nights, at which a new band begins.
+STAY_BANDS = (1, 2, 4, 7, 28)
+
 
 def daily_bookings(calendar: DataFrame) -> DataFrame:
     """``total`` and ``booked`` calendar rows per snapshot and stay date."""
@@ -136,6 +139,25 @@ def occupancy_without_dormant(calendar: DataFrame) -> DataFrame:
     )
 
 
+def minimum_stay_profile(calendar: DataFrame, bands: Sequence[int] = STAY_BANDS) -> DataFrame:
+    """Each snapshot's rows by the shortest stay that they allow, and how well they are booked.
+
+    A band runs ``from_nights`` up to the next band; it is null if no usable minimum is given. A
+    shift to month-long minimums is the usual answer of hosts to limits on short lets.
+    """
+    band = F.array_max(F.filter(F.lit(list(bands)), lambda low: low <= F.col("minimum_nights")))
+    share = F.col("total") / F.sum("total").over(Window.partitionBy(*SNAPSHOT))
+    return (
+        dated(calendar)
+        .groupBy(*SNAPSHOT, "minimum_nights")
+        .agg(*booking_counts())
+        .withColumn("from_nights", band)
+        .groupBy(*SNAPSHOT, "from_nights")
+        .agg(*_pooled_counts())
+        .withColumn("supply_share", share)
+    )
+
+
 def _pooled_counts() -> list[Column]:
     total, booked = F.sum("total"), F.sum("booked")
     return [total.alias("total"), booked.alias("booked"), (booked / total).alias("booked_share")]

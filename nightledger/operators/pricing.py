@@ -5,8 +5,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.money import cents_to_double
-from nightledger.operators.calendar import available_nights, identified, offers
+from nightledger.functions.dates import months_apart
+from nightledger.functions.money import cents_to_double, price_cents
+from nightledger.operators.calendar import available_nights, dated, identified, offers
 from nightledger.operators.nights import across_snapshots, listing_months, unpack_days
 from nightledger.operators.quantiles import medians, quantile_bounds, with_places
 from nightledger.operators.scaling import lookup
@@ -58,6 +59,27 @@ def matched_price_index(calendar: DataFrame) -> DataFrame:
     )
 
 
+def discount_depth(calendar: DataFrame) -> DataFrame:
+    """How often and how deeply each city's hosts discount, by months ahead of the snapshot.
+
+    An open row is ``discounted`` if its adjusted price is below its list price. Rows that lack
+    either as a positive amount do not count.
+    """
+    listed, adjusted = F.col("listed"), F.col("adjusted")
+    discount = F.when(adjusted.between(1, listed - 1), 1 - adjusted / listed)
+    return (
+        available_nights(dated(calendar))
+        .withColumns({"listed": price_cents("price"), "adjusted": price_cents("adjusted_price")})
+        .groupBy("city", months_apart("snapshot", "date").alias("lead_months"))
+        .agg(
+            F.count_if((listed > 0) & (adjusted > 0)).alias("nights"),
+            F.count(discount).alias("discounted"),
+            F.avg(discount).alias("mean_discount"),
+        )
+        .where(F.col("nights") > 0)
+    )
+
+
 def price_outliers(calendar: DataFrame, factor: float = 5) -> DataFrame:
     """Open rows priced at nothing, or more than ``factor`` times off their listing's median.
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.dates import month_start
+from nightledger.functions.dates import month_start, months_apart
 from nightledger.functions.text import quoted
 from nightledger.operators.calendar import (
     asking_cents,
@@ -135,6 +135,58 @@ def listing_churn(listings: DataFrame) -> DataFrame:
     )
 
 
+def listing_survival(listings: DataFrame) -> DataFrame:
+    """How long each city's new listings stay on the market, as a Kaplan-Meier curve.
+
+    A listing has ``departed`` at the age at which it was last seen, unless it is in the city's
+    latest snapshot. ``survival`` is the share that outlasts an age. The listings of a city's
+    first snapshot are of unknown age and do not count.
+    """
+    city = Window.partitionBy("city")
+    lives = (
+        listings.where(F.col("id").isNotNull())
+        .groupBy("city", "id")
+        .agg(F.min("snapshot").alias("first_seen"), F.max("snapshot").alias("last_seen"))
+        .groupBy("city", "first_seen", "last_seen")
+        .agg(F.count("*").alias("ids"))
+        .withColumn("is_new", F.col("first_seen") > F.min("first_seen").over(city))
+        .withColumn("is_gone", F.col("last_seen") < F.max("last_seen").over(city))
+    )
+    older = city.orderBy(F.desc("age_months")).rowsBetween(Window.unboundedPreceding, -1)
+    staying = 1 - F.col("departed") / F.col("at_risk")
+    return (
+        lives.where("is_new")
+        .groupBy("city", months_apart("first_seen", "last_seen").alias("age_months"))
+        .agg(F.sum("ids").alias("ids"), F.expr("sum(if(is_gone, ids, 0))").alias("departed"))
+        .withColumn("at_risk", F.col("departed") + F.coalesce(F.sum("ids").over(older), F.lit(0)))
+        .where(F.col("at_risk") > 0)
+        .withColumn("survival", F.product(staying).over(city.orderBy("age_months")))
+        .select("city", "age_months", "at_risk", "departed", "survival")
+    )
+
+
+def host_concentration(listings: DataFrame) -> DataFrame:
+    """How much of each snapshot's supply is run by hosts with several listings.
+
+    ``herfindahl`` is the chance that two listings drawn at random have the same host. Listings
+    without an id or a host do not count.
+    """
+    return (
+        listing_fields(listings, ["host_id"])
+        .where(F.col("host_id").isNotNull())
+        .groupBy(*SNAPSHOT, "host_id")
+        .agg(F.count("*").alias("portfolio"))
+        .groupBy(*SNAPSHOT)
+        .agg(
+            F.sum("portfolio").alias("listings"),
+            F.count("*").alias("hosts"),
+            F.max("portfolio").alias("largest_portfolio"),
+            F.expr("1 - count_if(portfolio = 1) / sum(portfolio)").alias("multi_listing_share"),
+            F.expr("sum(portfolio * portfolio) / pow(sum(portfolio), 2)").alias("herfindahl"),
+        )
+    )
+
+
 def listing_history(listings: DataFrame, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
     """One row per period in which a listing was present with the same capacity and quality.
 

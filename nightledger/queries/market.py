@@ -42,11 +42,21 @@ def occupancy_without_dormant(spark: SparkSession, folder: str) -> DataFrame:
     return occupancy.occupancy_without_dormant(Archive(spark, folder).calendar)
 
 
+def minimum_stay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Supply and bookings by the shortest stay that hosts allow."""
+    return occupancy.minimum_stay_profile(Archive(spark, folder).calendar)
+
+
 def night_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """New bookings and cancellations between consecutive snapshots."""
     return nights.night_transitions(Archive(spark, folder).calendar)
 
 
+def booking_rates_by_lead(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly chance of a booking and of a cancellation, by months until the stay."""
+    return nights.booking_rates_by_lead(night_transitions(spark, folder))
+
+
 def booked_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's unbroken runs of booked nights."""
     return nights.booked_runs(Archive(spark, folder).calendar)
@@ -76,6 +86,11 @@ def matched_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.matched_price_index(Archive(spark, folder).calendar)
 
 
+def discount_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how deeply hosts discount their list prices, by months ahead."""
+    return pricing.discount_depth(Archive(spark, folder).calendar)
+
+
 def price_outliers(spark: SparkSession, folder: str, factor: float = 5.0) -> DataFrame:
     """Asking prices that are absurd by their listing's own standard."""
     return pricing.price_outliers(Archive(spark, folder).calendar, factor)
@@ -116,6 +131,16 @@ def listing_churn(spark: SparkSession, folder: str) -> DataFrame:
     return supply.listing_churn(Archive(spark, folder).listings)
 
 
+def listing_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long new listings stay on each city's market."""
+    return supply.listing_survival(Archive(spark, folder).listings)
+
+
+def host_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the supply is run by hosts with several listings."""
+    return supply.host_concentration(Archive(spark, folder).listings)
+
+
 def listing_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's periods of unchanged capacity and quality."""
     output = scratch_folder(spark, "listing_history")

@@ -6,4 +6,4 @@ SELECT price,
 FROM (SELECT price,
              regexp_replace(replace(regexp_replace(price, '^[\s\v\x85\pZ]*\$*', ''), ',', ''),
                             '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS numeral
-      FROM (SELECT DISTINCT price FROM calendar_rows))
+      FROM (SELECT price FROM calendar_rows UNION SELECT adjusted_price FROM calendar_nights))

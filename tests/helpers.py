@@ -12,6 +12,7 @@ from unittest.mock import patch
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -92,6 +93,10 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def as_pandas(df: DataFrame) -> pd.DataFrame:
+    return df.toArrow().to_pandas()
+
+
 def bag(df: DataFrame) -> Counter:
     return Counter(map(tuple, df.collect()))
 
@@ -136,11 +141,13 @@ def reported(root: Path, name: str) -> list[dict]:
     return [json.loads(line) for line in sorted(lines)]
 
 
-def run_sql(folder: str, query: str) -> pa.Table:
-    """Run DuckDB SQL over the tables of an archive folder."""
+def run_sql(folder: str, query: str, *relations: str) -> pa.Table:
+    """Run DuckDB SQL over the tables of an archive folder and the named stated ``relations``."""
     with duckdb.connect() as connection:
         for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        for name in relations:
+            connection.register(name, stated(folder, name))
         return connection.sql(query).to_arrow_table()
 
 

@@ -2,7 +2,6 @@
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from nightledger.plans.market import update_current_calendar
 from nightledger.sinks import tables
