@@ -16,12 +16,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from nightledger.operators.catalog import CITY_TABLE_CLASS
 from nightledger.queries import sql
-from nightledger.schemas import CALENDAR, LISTINGS, TABLES, Layout, ddl
+from nightledger.schemas import CALENDAR, LISTINGS, TABLES, Layout
+
+ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def day(text: str) -> datetime.date:
@@ -36,7 +42,7 @@ def moment(text: str) -> datetime.datetime:
 
 def arrow_table(rows: Iterable[tuple], layout: Layout) -> pa.Table:
     """A table of the given rows; cells that a short row lacks are null."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl(layout)))
+    schema = pa.schema({name: ARROW_TYPES[data_type] for name, data_type in layout.items()})
     return pa.Table.from_pylist([dict(zip(layout, row)) for row in rows], schema)
 
 
