@@ -10,7 +10,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nightledger.functions.text import ColumnOrName, all_matches, as_column, first_match
+from nightledger.functions.text import ColumnOrName, all_matches, as_column, first_match, reusable
 
 _NAME_END = r"(?=[\s/>])"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
@@ -107,6 +107,7 @@ def _first_child_link(content: Column) -> Column:
     return F.when(content.rlike(opens_link), content).otherwise(walked["link"])
 
 
+@reusable
 def table_cells(table: ColumnOrName) -> Column:
     """The body rows of a download table as ``array<struct<date_text, url, file>>``.
 

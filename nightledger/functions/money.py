@@ -4,7 +4,7 @@ from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.functions.numbers import numeral
-from nightledger.functions.text import SPACE, ColumnOrName, as_column
+from nightledger.functions.text import SPACE, ColumnOrName, as_column, reusable
 
 MONEY = "decimal(18,2)"
 
@@ -21,6 +21,7 @@ def parse_price(price: ColumnOrName) -> Column:
     return F.when(is_usual, digits.cast(MONEY)).otherwise(_any_amount(price))
 
 
+@reusable
 def price_cents(price: ColumnOrName) -> Column:
     """The amount of :func:`parse_price` in cents."""
     is_usual, digits = _usual_form(price)

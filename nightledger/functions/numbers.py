@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nightledger.functions.text import SPACE, ColumnOrName, as_column, first_match
+from nightledger.functions.text import SPACE, ColumnOrName, as_column, first_match, reusable
 
 _NUMERAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 
@@ -21,6 +21,7 @@ def parse_number(cell: ColumnOrName) -> Column:
     return numeral(cell).cast("double")
 
 
+@reusable
 def parse_whole_number(cell: ColumnOrName, data_type: str = "bigint") -> Column:
     """A cell such as ``2,076`` or ``4.0`` as an integer; null if fractional or out of range."""
     cell = as_column(cell)
@@ -36,6 +37,7 @@ def parse_whole_number(cell: ColumnOrName, data_type: str = "bigint") -> Column:
     )
 
 
+@reusable
 def parse_percent(cell: ColumnOrName, is_text: ColumnOrName) -> Column:
     """A rate from a column that holds either percentages or plain numbers.
 

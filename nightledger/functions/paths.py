@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from nightledger.functions.dates import YEAR, padded_month
-from nightledger.functions.text import ColumnOrName, as_column, first_match, strip
+from nightledger.functions.text import ColumnOrName, as_column, first_match, reusable, strip
 
 MONTH_GLOB = "[0-9][0-9][0-9][0-9]-{0[1-9],1[0-2]}"
 
@@ -64,6 +64,7 @@ def decode_uri(uri: ColumnOrName) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+@reusable
 def city_to_name(city: ColumnOrName) -> Column:
     """The name of a city's own file or folder among the results."""
     name = city = as_column(city)

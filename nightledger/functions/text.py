@@ -1,6 +1,7 @@
 """Text helpers shared by the other expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,21 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def reusable(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Build a large expression only once for the same column names.
+
+    Each step of an expression takes several calls to the JVM, which adds up in small batches.
+    """
+    remembered = cache(build)
+
+    @wraps(build)
+    def expression(*args, **kwargs) -> Column:
+        has_columns = any(isinstance(value, Column) for value in (*args, *kwargs.values()))
+        return (build if has_columns else remembered)(*args, **kwargs)
+
+    return expression
+
+
 def quoted(name: str) -> str:
     """Quote a column name that may hold dots, spaces or backticks."""
     return "`" + name.replace("`", "``") + "`"
@@ -52,6 +68,7 @@ def strip(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, rf"^{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
 
 
+@reusable
 def has_value(cell: ColumnOrName) -> Column:
     """Whether a cell is neither null nor a missing token. Never null."""
     cell = as_column(cell)

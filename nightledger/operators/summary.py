@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.money import cents_to_double, exact_sum, reaches_mean
 from nightledger.functions.numbers import available_ratio, booked_nights
+from nightledger.functions.text import reusable
 from nightledger.operators.calendar import (
     asking_cents,
     available_nights,
@@ -170,6 +171,7 @@ def price_histogram(
     return _histogram(rows, listing_weights(listings, threshold))
 
 
+@reusable
 def price_aggregate(name: str) -> Column:
     """The aggregate over a price histogram that ``name`` stands for."""
     cents = F.col("cents")

@@ -1,5 +1,7 @@
 """Spark session set-up."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
@@ -14,6 +16,13 @@ SQL_DEFAULTS = {
     "spark.sql.maxConcurrentOutputFileWriters": "2",
 }
 
+CLUSTER_DEFAULTS = {
+    # The state of a stream grows with the archive, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(
     name: str = "nightledger", master: str | None = None, settings: dict[str, str] | None = None
@@ -24,6 +33,7 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.ui.enabled", "false")
         .config(map=settings or {})
     )
@@ -34,17 +44,26 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the tuning settings that the session leaves unset. None of them changes a result."""
-    listing_tasks = str(2 * parallelism(spark))
-    defaults = {
-        **SQL_DEFAULTS,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
-    }
+    defaults = SQL_DEFAULTS | (_local_defaults(spark) if is_local(spark) else CLUSTER_DEFAULTS)
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def _local_defaults(spark: SparkSession) -> dict[str, str]:
+    """One machine gains nothing from Spark's hundreds of tasks per shuffle and per listing."""
+    return {
+        "spark.sql.shuffle.partitions": str(parallelism(spark)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
+    }

@@ -124,7 +124,7 @@ class DownloadFolder:
             {place: _cell_at(place, cells) for place in places.values()}
         )
         typed = (
-            _typed(F.col(place), TABLES[KIND_TABLES[kind]].get(field, "string"))
+            _typed(place, TABLES[KIND_TABLES[kind]].get(field, "string"))
             for field, place in places.items()
         )
         return picked.select(*FILE_COLUMNS, *typed).toDF(*_unique([*FILE_COLUMNS, *places]))
@@ -215,7 +215,7 @@ def _cell_at(place: str, cells: Sequence[str]) -> Column:
     return F.expr(f"if({ends_line}, left({cell}, length({cell}) - 1), {cell})")
 
 
-def _typed(cell: Column, data_type: str) -> Column:
+def _typed(cell: str, data_type: str) -> Column:
     if data_type in ("int", "bigint"):
         return parse_whole_number(cell, data_type)
     return parse_iso_date(cell) if data_type == "date" else missing_to_null(cell)

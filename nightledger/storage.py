@@ -7,6 +7,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from nightledger.session import is_local
+
 
 def join(root: str, *parts: str) -> str:
     """Append ``parts`` to a path or URI."""
@@ -53,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="nightledger-")
     if context.getCheckpointDir() is None:
