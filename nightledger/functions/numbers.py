@@ -24,17 +24,18 @@ def parse_number(cell: ColumnOrName) -> Column:
 @reusable
 def parse_whole_number(cell: ColumnOrName, data_type: str = "bigint") -> Column:
     """A cell such as ``2,076`` or ``4.0`` as an integer; null if fractional or out of range."""
+
+    def whole(text: Column) -> Column:
+        digits = F.length(F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0")))
+        # Within these bounds the decimal holds every significant digit, so its fraction is exact.
+        fits = (digits <= 19) & F.abs(text.cast("double")).between(1, 1e19)
+        exact = text.try_cast("decimal(38,18)")
+        return F.when(digits == 0, 0).when(fits & (exact % 1 == 0), exact).try_cast(data_type)
+
     cell = as_column(cell)
-    text = numeral(cell)
-    significant_digits = F.length(F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0")))
-    # Within these bounds the decimal holds every digit, so its fraction can be trusted.
-    fits = (significant_digits <= 19) & F.abs(text.cast("double")).between(1, 1e19)
-    exact = text.try_cast("decimal(38,18)")
-    return (
-        F.when(cell.rlike(r"^\d{1,18}\z"), cell.try_cast(data_type))
-        .when(significant_digits == 0, F.lit(0).cast(data_type))
-        .when(fits & (exact % 1 == 0), exact.try_cast(data_type))
-    )
+    # Passed through an array, the numeral is extracted once and not at each of its uses.
+    any_form = F.transform(F.array(numeral(cell)), whole)[0]
+    return F.when(cell.rlike(r"^\d{1,18}\z"), cell.try_cast(data_type)).otherwise(any_form)
 
 
 @reusable

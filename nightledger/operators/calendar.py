@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.money import cents_to_decimal, cents_to_double, price_cents
+from nightledger.functions.money import cents_to_double, parse_price, price_cents
 from nightledger.operators.listings import QUALITY_THRESHOLD, quality_listings
-from nightledger.operators.scaling import lookup
+from nightledger.operators.scaling import evaluated_once, lookup
 from nightledger.schemas import LISTING
 
 
@@ -36,8 +36,7 @@ def identified(calendar: DataFrame) -> DataFrame:
 
 def offers(calendar: DataFrame) -> DataFrame:
     """The rows that are on offer at a readable price, with that price as ``cents``."""
-    # Spark would copy a plain column's parsing into the filter; a generator is evaluated once.
-    cents = F.explode(F.array(price_cents("price")))
+    cents = evaluated_once(price_cents("price"))
     return available_nights(calendar).withColumn("cents", cents).where(F.col("cents").isNotNull())
 
 
@@ -47,7 +46,7 @@ def clean_calendar(calendar: DataFrame) -> DataFrame:
         *LISTING,
         "date",
         is_open().alias("is_available"),
-        cents_to_decimal(price_cents("price")).alias("price"),
+        parse_price("price").alias("price"),
     )
 
 

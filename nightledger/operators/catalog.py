@@ -7,7 +7,7 @@ from nightledger.functions.dates import parse_iso_date, parse_long_date
 from nightledger.functions.markup import attribute, decode_entities, html_tables, table_cells
 from nightledger.functions.paths import catalog_destination
 from nightledger.functions.text import first_match
-from nightledger.operators.scaling import checkpointed, lookup
+from nightledger.operators.scaling import checkpointed, evaluated_once, lookup
 
 # The class of a city's download table starts with this text, and the rest of it is the city.
 CITY_TABLE_CLASS = "table table-hover table-striped "
@@ -80,8 +80,8 @@ def parse_catalog_bodies(catalogs: DataFrame) -> DataFrame:
     # envelope the first is a type mismatch and the second leaves the closing field unread.
     envelope = F.concat(F.lit('{"entries":'), "body", F.lit(',"closed":true}'))
     parsed = F.from_json(envelope, f"entries array<{_JSON_ENTRY}>, closed boolean", _STRICT_JSON)
-    return catalogs.select("city", F.inline(F.array(parsed))).select(
-        "city", F.when(F.col("closed"), F.col("entries")).alias("entries")
+    return catalogs.select("city", evaluated_once(parsed).alias("parsed")).select(
+        "city", F.when(F.col("parsed.closed"), F.col("parsed.entries")).alias("entries")
     )
 
 

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 from nightledger.functions.text import is_among, quoted
 from nightledger.session import parallelism
@@ -17,7 +17,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # The most keys that are worth turning into a scan filter.
 MAX_FILTER_KEYS = 10_000
 
-# Up to this estimated size, Spark broadcasts a table by default and needs no advice.
+# Up to this estimated size, Spark itself broadcasts a table by default.
 _PLAINLY_SMALL_BYTES = 10 * 2**20
 
 # Input of at least this size per core is read in enough splits to keep all cores busy.
@@ -30,32 +30,40 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly column that Spark will not copy into the filters that it pushes down."""
+    return F.explode(F.array(value))
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's estimate of a frame's size, which runs no job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def measured_bytes(df: DataFrame) -> int:
-    """An upper bound on the size of the rows in memory. Nested columns are not supported."""
+    """An upper bound on the size in memory of rows of plain values and arrays of numbers."""
     row_bytes = F.lit(16 * (len(df.columns) + 1)).cast("bigint")
     for field in df.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(quoted(field.name)), F.lit(0))
+        match field.dataType:
+            case StringType() | BinaryType():
+                row_bytes += F.coalesce(F.octet_length(quoted(field.name)), F.lit(0))
+            case ArrayType(elementType=NumericType()):
+                row_bytes += 9 * F.coalesce(F.array_size(quoted(field.name)), F.lit(0))
+            case ArrayType() | MapType() | StructType():
+                raise TypeError(f"cannot measure the nested column {field.name}")
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a join's smaller side for broadcast, but only after measuring that it is small.
+    """Mark a join's smaller side for broadcast, but only after checking its size.
 
     Spark takes a filtered or aggregated table to be about as large as its input, and would shuffle
-    the other side before learning better. Such a table is computed and measured first. Beyond
-    ``spark.nightledger.broadcastBytes`` it is left to a shuffled join.
+    the other side before learning better. So a table that fails Spark's own check is computed and
+    measured. Beyond ``spark.nightledger.broadcastBytes`` it is left to a shuffled join.
     """
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if estimated_bytes(table) <= min(limit, _PLAINLY_SMALL_BYTES):
-        return table
+        return F.broadcast(table)
     table = checkpointed(table)
     return F.broadcast(table) if measured_bytes(table) <= limit else table
 

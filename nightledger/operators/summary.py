@@ -1,8 +1,8 @@
 """Availability and price statistics per stay date.
 
-Price figures start from a histogram with one row per stay date and distinct price. It is built in
-a single scan with map-side combining, so a date's share of the later steps depends on how many
-different prices it has, not on how many rows.
+Figures that rank or trim prices start from a histogram with one row per stay date and distinct
+price. It is built in a single scan with map-side combining, so a date's share of the later steps
+depends on how many different prices it has, not on how many rows.
 """
 
 import re
@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.money import cents_to_double, exact_sum, reaches_mean
+from nightledger.functions.money import cents_to_double, exact_sum, price_cents, reaches_mean
 from nightledger.functions.numbers import available_ratio, booked_nights
 from nightledger.functions.text import reusable
 from nightledger.operators.calendar import (
@@ -83,9 +83,27 @@ def price_stats(
     listings: DataFrame, calendar: DataFrame, threshold: float = QUALITY_THRESHOLD
 ) -> DataFrame:
     """Price statistics and guest capacity per stay date over all open rows, priced or not."""
-    histogram = _with_peak(price_histogram(listings, available_nights(calendar), threshold))
-    days = histogram.groupBy(*DAY).agg(
-        *_price_statistics(), F.sum("capacity").alias("total_accommodates")
+    rows = available_nights(dated(calendar)).withColumn("cents", price_cents("price"))
+    # Spark's variance takes no weights, so rows of equal weight are described first, then pooled.
+    parts = (
+        with_weights(rows, listing_weights(listings, threshold))
+        .groupBy(*DAY, "copies")
+        .agg(
+            (F.count("cents") * F.col("copies")).alias("available"),
+            F.min("cents").alias("least"),
+            F.max("cents").alias("greatest"),
+            F.avg("cents").alias("cents"),
+            F.var_pop("cents").alias("variance"),
+            F.sum("capacity").alias("capacity"),
+        )
+    )
+    within = F.try_divide(F.expr("sum(variance * available)"), F.sum("available") - 1)
+    days = _with_peak(parts).groupBy(*DAY).agg(
+        cents_to_double(F.min("least")).alias("min_price"),
+        cents_to_double(F.max("greatest")).alias("max_price"),
+        price_aggregate("mean").alias("mean_price"),
+        F.hypot(price_aggregate("std"), F.sqrt(within) / 100).alias("std_price"),
+        F.sum("capacity").alias("total_accommodates"),
     )
     return only_listed(days, listings)
 

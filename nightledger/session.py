@@ -6,14 +6,14 @@ from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
     # Calendars compress to a few bytes a row, so small splits already hold a task's worth of rows.
-    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.files.openCostInBytes": "16k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join a shuffled calendar without sorting it if every partition of the other side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Write passed and quarantined rows side by side instead of sorting them apart first.
-    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 CLUSTER_DEFAULTS = {

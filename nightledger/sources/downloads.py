@@ -21,8 +21,8 @@ from nightledger.functions.numbers import parse_whole_number
 from nightledger.functions.paths import MONTH_GLOB
 from nightledger.functions.text import is_among, missing_to_null
 from nightledger.operators.inventory import pair_halves
-from nightledger.operators.scaling import MAX_FILTER_KEYS, checkpointed, lookup
-from nightledger.schemas import KIND_TABLES, REQUIRED_FIELDS, SNAPSHOT, TABLES, file_kind
+from nightledger.operators.scaling import MAX_FILTER_KEYS, checkpointed, evaluated_once, lookup
+from nightledger.schemas import KIND_TABLES, REQUIRED_FIELDS, SNAPSHOT, TABLES, ddl, file_kind
 from nightledger.session import parallelism
 from nightledger.sources.folders import landed_files, read_files, read_folder
 from nightledger.taskio import Folder
@@ -33,7 +33,10 @@ FILE_COLUMNS = [*SNAPSHOT, "landed_at"]
 # Naming LF as the line end keeps a quoted CRLF as it is and allows both endings in one file. A
 # CRLF ending then leaves its CR behind: on an empty line the comment option drops it, and in a
 # record's last cell it is cut off afterwards.
-_DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n", "comment": "\r"}
+_DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "comment": "\r"}
+
+# The parser allocates its buffer anew for every file, by default with a million characters.
+_BUFFER_CHARS = 2**15
 
 _HEADERS = pa.schema([("columns", pa.list_(pa.string())), ("has_records", pa.bool_())])
 
@@ -113,21 +116,16 @@ class DownloadFolder:
             chosen = chosen.where(of_files)
         if fields is None:
             fields = _all_fields(chosen)
-        places = {field: f"place_{number}" for number, field in enumerate(fields)}
-        positions = (F.array_position("columns", f).cast("int").alias(places[f]) for f in places)
+        places = F.array(*(F.array_position("columns", field) for field in fields))
+        layouts = chosen.select("uri", *FILE_COLUMNS, places.cast("array<int>").alias("places"))
         # Files are unique anyway; saying so tells the optimizer that the join adds no rows.
-        layouts = chosen.select("uri", *FILE_COLUMNS, *positions).dropDuplicates(["uri"])
+        rows = lookup(self._scan(kind, chosen), layouts.dropDuplicates(["uri"]), ["uri"], "inner")
 
-        rows = self._scan(kind, chosen)
-        cells = rows.drop("uri", "path").columns
-        picked = lookup(rows, layouts, ["uri"], "inner").withColumns(
-            {place: _cell_at(place, cells) for place in places.values()}
-        )
-        typed = (
-            _typed(place, TABLES[KIND_TABLES[kind]].get(field, "string"))
-            for field, place in places.items()
-        )
-        return picked.select(*FILE_COLUMNS, *typed).toDF(*_unique([*FILE_COLUMNS, *places]))
+        picks = (_cell_at(f"places[{n}]").alias(f"text_{n}") for n in range(len(fields)))
+        texts = rows.select(*FILE_COLUMNS, *picks)
+        types = TABLES[KIND_TABLES[kind]]
+        typed = (_typed(f"text_{number}", types.get(field)) for number, field in enumerate(fields))
+        return texts.select(*FILE_COLUMNS, *typed).toDF(*_unique([*FILE_COLUMNS, *fields]))
 
     @cached_property
     def _names(self) -> DataFrame:
@@ -155,23 +153,24 @@ class DownloadFolder:
         return names.repartition(parallelism(self.spark)).mapInArrow(read_headers, schema)
 
     def _scan(self, kind: str, chosen: DataFrame) -> DataFrame:
-        """The records of at least the ``chosen`` files, as their ``uri`` and cells by position.
+        """The records of at least the ``chosen`` files, as their ``uri`` and array of ``cells``.
 
         A few files are opened by name. For more, the folder is scanned as a whole.
         """
         widths = chosen.select("path", F.size("columns").alias("width"))
         few = widths.orderBy(F.desc("width")).take(MAX_FILTER_KEYS + 1)
-        width = few[0].width if few else 0
-        schema = ", ".join(f"cell_{number} string" for number in range(width + 1))
-        reader = self.spark.read.format("csv").options(header=True, **_DIALECT)
+        cells = [f"cell_{number}" for number in range(few[0].width if few else 1)]
+        schema = ddl(dict.fromkeys(cells, "string"))
+        reader = self.spark.read.format("csv").options(inputBufferSize=_BUFFER_CHARS, **_DIALECT)
         if len(few) <= MAX_FILTER_KEYS:
-            return read_files(self.spark, reader, schema, self.root, [file.path for file in few])
-
-        names = f"{MONTH_GLOB}-{kind}.csv.gz"
-        rows = read_folder(self.spark, reader, schema, self.root, self.city, names)
-        # A file that is not gzipped at all would fail the scan, so it is struck from the list.
-        headless = self.files.where("size(columns) = 0").select("uri").take(MAX_FILTER_KEYS)
-        return rows.where(~is_among("uri", (file.uri for file in headless), "string"))
+            rows = read_files(self.spark, reader, schema, self.root, [file.path for file in few])
+        else:
+            names = f"{MONTH_GLOB}-{kind}.csv.gz"
+            rows = read_folder(self.spark, reader, schema, self.root, self.city, names)
+            # A file that is not gzipped at all would fail the scan, so it is struck from the list.
+            headless = self.files.where("size(columns) = 0").select("uri").take(MAX_FILTER_KEYS)
+            rows = rows.where(~is_among("uri", (file.uri for file in headless), "string"))
+        return rows.select("uri", evaluated_once(F.array(*cells)).alias("cells"))
 
 
 def is_usable() -> Column:
@@ -207,15 +206,14 @@ def _unique(names: Sequence[str]) -> list[str]:
     return list(taken.values())
 
 
-def _cell_at(place: str, cells: Sequence[str]) -> Column:
+def _cell_at(place: str) -> Column:
     """The cell at a position counted from 1, without the CR of a line end; null at position 0."""
-    choices = ", ".join(["string(NULL)", *cells])
-    cell, following = (f"elt({place} + {step}, {choices})" for step in (1, 2))
-    ends_line = rf"endswith({cell}, '\r') AND {following} IS NULL"
+    cell = f"get(cells, {place} - 1)"
+    ends_line = rf"endswith({cell}, '\r') AND get(cells, {place}) IS NULL"
     return F.expr(f"if({ends_line}, left({cell}, length({cell}) - 1), {cell})")
 
 
-def _typed(cell: str, data_type: str) -> Column:
+def _typed(cell: str, data_type: str | None) -> Column:
     if data_type in ("int", "bigint"):
         return parse_whole_number(cell, data_type)
     return parse_iso_date(cell) if data_type == "date" else missing_to_null(cell)

@@ -64,6 +64,7 @@ def plain_records(body: str, fields: list[str]) -> list[tuple]:
 @pytest.mark.parametrize("files_by_name", [10_000, 3])
 def test_records_equal_those_of_a_csv_parser(spark, tmp_path, monkeypatch, files_by_name):
     monkeypatch.setattr(downloads, "MAX_FILTER_KEYS", files_by_name)
+    monkeypatch.setattr(downloads, "_BUFFER_CHARS", 64)
     chance = Random(files_by_name)
     bodies = {f"city [{number}] +%20": scrambled_file(chance) for number in range(80)}
     files = {f"{city}/2024-01-listings.csv.gz": body for city, body in bodies.items()}
