@@ -81,7 +81,8 @@ def _numbered_character(entity: Column) -> Column:
     # HTML reads the control codes 128 to 159 as the Windows-1252 characters of the same number.
     controls = "".join(map(chr, range(128, 160)))
     printable = "".join(c.encode("latin-1").decode("cp1252", "ignore") or c for c in controls)
-    return F.when(valid, F.translate(character, controls, printable)).otherwise("\N{REPLACEMENT CHARACTER}")
+    character = F.translate(character, controls, printable)
+    return F.when(valid, character).otherwise("\N{REPLACEMENT CHARACTER}")
 
 
 def _first_text(content: Column) -> Column:

@@ -100,12 +100,12 @@ def catalog_destination(city: ColumnOrName, date: ColumnOrName, file: ColumnOrNa
 
 
 def manifest_destination(region: ColumnOrName, link: ColumnOrName, data: ColumnOrName) -> Column:
-    """Where a manifest link is saved; null if the region, the link's month or the kind is absent."""
+    """Where a manifest link is saved; null without a region, a month in the link or a kind."""
     return F.concat(region, F.lit("/"), link_month(link), F.lit("-"), data, F.lit(".csv.gz"))
 
 
 def fetch_status(landed_before: ColumnOrName, landed_after: ColumnOrName) -> Column:
-    """The outcome of a fetch: the file ``exists`` already, was ``downloaded``, or is an ``error``."""
+    """The outcome of a fetch: the file ``exists``, was ``downloaded``, or is an ``error``."""
     return (
         F.when(as_column(landed_before), "exists")
         .when(as_column(landed_after), "downloaded")

@@ -14,7 +14,7 @@ this order, mark a night as blocked:
     The closure lies between open nights and is shorter than the listing's minimum stay.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.models.listing_price import listing_traits
@@ -86,7 +86,7 @@ def _months_in_context(calendar: DataFrame) -> DataFrame:
     listing = Window.partitionBy(*LISTING)
     months = listing_months(calendar, extras=[F.min("minimum_nights").alias("minimum_stay")])
 
-    def by_weekday(mask: str):
+    def by_weekday(mask: str) -> Column:
         counts = (count_days(f"({mask}) & {weekday_mask(day)}").over(listing) for day in range(7))
         return F.array(*counts)
 
@@ -97,7 +97,9 @@ def _months_in_context(calendar: DataFrame) -> DataFrame:
     )
     return (
         with_adjacent_days(with_earlier_sightings(months))
-        .withColumns({"opened": by_weekday("open_days"), "seen": by_weekday("open_days | booked_days")})
+        .withColumns(
+            {"opened": by_weekday("open_days"), "seen": by_weekday("open_days | booked_days")}
+        )
         .withColumns({"dormant": F.array_max("opened") == 0, "shut_days": F.expr(shut)})
         .drop("opened", "seen")
     )

@@ -29,7 +29,7 @@ _TRAITS = ["lead_days", "gap_months", "weekend", "booked_neighbours", "booked_te
 
 
 def with_next_outcome(months: DataFrame) -> DataFrame:
-    """Add the city's neighbouring snapshots, and the month's masks in the next one, if it has it."""
+    """Add the city's neighbouring snapshots, and the month's masks in the next of them."""
     months = checkpointed(months)
     history = across_snapshots()
     seen_next = F.lead("snapshot").over(history) == F.col("next_snapshot")

@@ -73,4 +73,5 @@ def fit_logistic(
 def _fit(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> LinearModel:
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     fitted = estimator.fit(assembled)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))

@@ -45,8 +45,9 @@ def predict_latest_prices(listings: DataFrame, calendar: DataFrame) -> DataFrame
     placed = lookup(held_out, areas.groupBy("city").agg(level), ["city"])
     placed = lookup(placed, areas, ["city", "neighbourhood"])
     premium = F.expr(f"coalesce((rest - examples * level) / (examples + {_PRIOR_EXAMPLES}), 0)")
-    predicted = F.exp(worth + F.coalesce("level", F.lit(overall)) + premium)
-    return placed.select("city", "listing_id", "snapshot", "price", predicted.alias("predicted_price"))
+    log_price = worth + F.coalesce("level", F.lit(overall)) + premium
+    predicted = F.exp(log_price).alias("predicted_price")
+    return placed.select("city", "listing_id", "snapshot", "price", predicted)
 
 
 def listing_traits(listings: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def price_response(listings: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def _market(cities: DataFrame) -> DataFrame:
-    """One row: the pooled slope, its variance, the noise per unit of ``xx``, and the cities' spread.
+    """The pooled slope, its variance, the noise per unit of ``xx``, and the cities' spread.
 
     The noise comes from whole listings' residuals, since one stay books many nights at once.
     """

@@ -67,7 +67,9 @@ def frequent_price_points(calendar: DataFrame, min_percent: float = 1) -> DataFr
 
     Prices repeat so much that exact counts combine map-side as well as a sketch would.
     """
-    counts = checkpointed(offers(calendar).groupBy("city", "cents").agg(F.count("*").alias("nights")))
+    counts = checkpointed(
+        offers(calendar).groupBy("city", "cents").agg(F.count("*").alias("nights"))
+    )
     cities = counts.groupBy("city").agg(F.sum("nights").alias("city_nights"))
     return (
         lookup(counts, cities, ["city"])

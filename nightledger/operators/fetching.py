@@ -40,8 +40,8 @@ def rank_fetch_attempts(entries: DataFrame) -> DataFrame:
 
 def fetch_plan(entries: DataFrame, landed: DataFrame) -> DataFrame:
     """The catalog entries whose file is missing, in the order in which they should be tried."""
-    fetchable = entries.where(is_fetchable()).select("city", "ordinal", "url", "date", "destination")
-    return rank_fetch_attempts(missing_files(fetchable, landed))
+    links = entries.where(is_fetchable()).select("city", "ordinal", "url", "date", "destination")
+    return rank_fetch_attempts(missing_files(links, landed))
 
 
 def work_orders(entries: DataFrame, landed: DataFrame) -> DataFrame:
@@ -96,7 +96,9 @@ def merged_fetch_queue(entries: DataFrame, manifest: DataFrame, landed: DataFram
     uncatalogued = F.col("ordinal").isNull()
     block = F.struct(uncatalogued, F.expr(f"floor(position / {_QUEUE_BLOCK})"))
     source = (
-        F.when(uncatalogued, "manifest").when(F.col("line_id").isNull(), "catalog").otherwise("both")
+        F.when(uncatalogued, "manifest")
+        .when(F.col("line_id").isNull(), "catalog")
+        .otherwise("both")
     )
     return with_row_number(links, "attempt", ["destination"], block, ["position", "url"]).select(
         "destination", "url", source.alias("source"), F.col("attempt").cast("int")

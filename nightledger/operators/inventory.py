@@ -17,7 +17,7 @@ from nightledger.schemas import REQUIRED_FIELDS, SNAPSHOT
 
 
 def snapshot_paths(files: DataFrame) -> DataFrame:
-    """The files that belong to a snapshot, with the ``city``, ``snapshot`` and ``kind`` of their path."""
+    """The files whose path names a ``city``, a ``snapshot`` and a ``kind``, with those three."""
     name = parse_snapshot_name(file_name("path"))
     return files.where(is_snapshot_path("path")).withColumns(
         {"city": city_folder("path"), "snapshot": name["snapshot"], "kind": name["kind"]}

@@ -30,7 +30,7 @@ def with_rate_values(listings: DataFrame) -> DataFrame:
 
 
 def normalize_listings(listings: DataFrame) -> DataFrame:
-    """Every listing row under the calendar's key name ``listing_id``, with both rates as numbers."""
+    """Every listing row, with its id called ``listing_id`` and both rates as numbers."""
     return with_rate_values(listings).select(
         *SNAPSHOT,
         F.col("id").alias("listing_id"),

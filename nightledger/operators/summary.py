@@ -181,7 +181,7 @@ def above_mean_nights(
 def price_histogram(
     listings: DataFrame, calendar: DataFrame, threshold: float = QUALITY_THRESHOLD
 ) -> DataFrame:
-    """``available`` and ``total`` nights and guest ``capacity`` per stay date and price in ``cents``.
+    """``available`` and ``total`` nights and guest ``capacity`` per date and price in ``cents``.
 
     Booked and unpriced rows are gathered under null cents.
     """

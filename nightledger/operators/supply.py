@@ -96,7 +96,7 @@ def segment_summary(listings: DataFrame, calendar: DataFrame, fields: Sequence[s
 
 
 def listing_fields(listings: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The ``fields`` of one row per listing: the last to land, then the least values, nulls last."""
+    """The ``fields`` of one row per listing: the last to land, then the least, nulls last."""
     preference = [(-F.unix_micros("landed_at")).alias("age")]
     for place, field in enumerate(fields):
         value = F.col(quoted(field))

@@ -33,7 +33,7 @@ def build_listing_history(
 
 
 def count_active_listings(calendar: DataFrame, digests: str) -> DataFrame:
-    """Store a digest of the listings on offer per city and month, and count from the stored ones."""
+    """Store a digest of the listings on offer per city and month, and count from those."""
     return estimates.active_listings(write_run(estimates.listing_digests(calendar), digests))
 
 

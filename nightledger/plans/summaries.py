@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nightledger import storage
 from nightledger.operators.history import day_history
 from nightledger.operators.listings import QUALITY_THRESHOLD
-from nightledger.operators.scaling import checkpointed
+from nightledger.operators.scaling import checkpointed, lookup
 from nightledger.operators.snapshots import landed_before, select_snapshot, snapshot_date
 from nightledger.operators.summary import daily_summary
 from nightledger.operators.vintages import (
@@ -30,6 +30,11 @@ from nightledger.sources.tables import empty_frame, read_table
 
 logger = logging.getLogger(__name__)
 
+# How far before the newest processed row a refresh still looks for rows that it has not seen.
+LOOKBACK = datetime.timedelta(days=35)
+
+_PROGRESS = "city string, snapshot date, kind string, landed_at timestamp"
+
 
 class IncompleteSnapshot(LookupError):
     """A snapshot that was asked for by name cannot be summarized."""
@@ -113,40 +118,42 @@ def load_or_build_summaries(
         status = store_summaries(source.select(city), results)
     else:
         status = build_missing_summaries(source, results, city)
-    built = status.where(F.col("problem").isNull()).select(*SNAPSHOT, F.lit("built").alias("origin"))
+    built = status.where("problem IS NULL").select(*SNAPSHOT, F.lit("built").alias("origin"))
     stored = scan_summaries(source.spark, results, city)
-    return stored.join(built, SNAPSHOT, "left").fillna({"origin": "reused"})
+    return lookup(stored, built, SNAPSHOT).fillna({"origin": "reused"})
 
 
 def refresh_changed_summaries(
-    tables: LoadedSnapshots, results: str, until: datetime.datetime | None = None
+    tables: LoadedSnapshots,
+    results: str,
+    until: datetime.datetime | None = None,
+    lookback: datetime.timedelta = LOOKBACK,
 ) -> DataFrame:
     """Recompute the snapshots that have received rows since the last refresh.
 
-    The latest ``landed_at`` seen is recorded in the results folder after the summaries are stored,
-    so a stopped refresh is simply done again. Rows from ``until`` on wait for the next run.
+    How far each table has been processed is recorded per snapshot, and only after the summaries
+    are stored, so a stopped refresh is simply done again. Rows from ``until`` on wait for the next
+    run. Rows may be loaded out of order, if they landed within ``lookback`` of the newest so far.
+
     Returns the stored summaries with the ``action`` taken: ``kept``, ``replaced`` or ``added``.
     """
-    spark = tables.spark
+    spark, progress = tables.spark, storage.join(results, "_refresh")
     if until is not None:
-        visible = landed_before(until)
-        tables = LoadedSnapshots(tables.listings.where(visible), tables.calendar.where(visible))
-    arrivals = tables.listings.select(*SNAPSHOT, "landed_at").union(
-        tables.calendar.select(*SNAPSHOT, "landed_at")
-    )
-    progress = storage.join(results, "_refresh", "progress")
-    marks = read_table(spark, progress, "landed_at timestamp")
-    processed = marks.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-    if processed is not None:
-        arrivals = arrivals.where(F.col("landed_at") > F.timestamp_micros(F.lit(processed)))
-    touched = checkpointed(arrivals.groupBy(*SNAPSHOT).agg(F.max("landed_at").alias("landed_at")))
+        tables = tables.where(landed_before(until))
+    processed = read_table(spark, progress, _PROGRESS)
+    newest = processed.agg(F.max(F.unix_micros("landed_at"))).first()[0]
+    recent = tables
+    if newest is not None:
+        recent = tables.where(F.col("landed_at") > F.timestamp_micros(F.lit(newest)) - lookback)
+    news = checkpointed(recent.arrivals().join(processed, processed.columns, "left_anti"))
+    touched = news.select(*SNAPSHOT).distinct()
 
     stored = _stored_snapshots(spark, results).withColumn("action", F.lit("replaced"))
-    store_summaries(tables if processed is None else tables.only(touched), results)
-    touched.agg(F.max("landed_at").alias("landed_at")).write.parquet(progress, mode="append")
+    store_summaries(tables if newest is None else tables.only(touched), results)
+    news.write.parquet(progress, mode="append")
 
-    actions = touched.select(*SNAPSHOT).join(stored, SNAPSHOT, "left").fillna({"action": "added"})
-    return scan_summaries(spark, results).join(actions, SNAPSHOT, "left").fillna({"action": "kept"})
+    actions = touched.join(stored, SNAPSHOT, "left").fillna({"action": "added"})
+    return lookup(scan_summaries(spark, results), actions, SNAPSHOT).fillna({"action": "kept"})
 
 
 def trace_day(

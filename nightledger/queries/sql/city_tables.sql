@@ -5,6 +5,7 @@ SELECT page_id, fetched_at, generate_subscripts(tables, 1)::INT AS table_no,
 FROM (SELECT page_id, fetched_at,
              regexp_extract_all(
                  regexp_replace(html, '(?s)<!--.*?-->', '', 'g'),
-                 '(?is)(<table\b[^>]*\bclass=["''](?-i:table table-hover table-striped ).*?)</table',
+                 '(?is)(<table\b[^>]*\bclass=["'']'
+                     || '(?-i:table table-hover table-striped ).*?)</table',
                  1) AS tables
       FROM index_pages)

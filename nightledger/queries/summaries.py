@@ -14,7 +14,6 @@ from nightledger.schemas import DAY
 from nightledger.sinks import results as result_sinks
 from nightledger.sources import results as result_sources
 from nightledger.sources.folders import landed_files
-from nightledger.sources.snapshots import LoadedSnapshots
 from nightledger.storage import scratch_folder
 
 PRICE_DISTRIBUTION = {
@@ -68,9 +67,7 @@ def load_or_build_summaries(
 ) -> DataFrame:
     """The store after two runs: the second reuses what the first built from the early rows."""
     tables, results = Archive(spark, folder).snapshots, scratch_folder(spark, "results")
-    early = snapshots.landed_before(first_run)
-    early_tables = LoadedSnapshots(tables.listings.where(early), tables.calendar.where(early))
-    jobs.build_missing_summaries(early_tables, results)
+    jobs.build_missing_summaries(tables.where(snapshots.landed_before(first_run)), results)
     return jobs.load_or_build_summaries(tables, results)
 
 
@@ -128,7 +125,8 @@ def custom_price_stats(
 
 def attach_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The daily counts beside the price statistics of all open nights."""
-    return summary.attach_price_stats(availability_counts(spark, folder), price_stats(spark, folder))
+    counts = availability_counts(spark, folder)
+    return summary.attach_price_stats(counts, price_stats(spark, folder))
 
 
 def attach_daily_mean(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,8 @@ def write_files(
         yield from ()
 
     ordered = parts.repartition("path").sortWithinPartitions("path", *order_by)
-    ordered.select("path", "text").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    writing = ordered.select("path", "text").mapInArrow(write, "path string")
+    writing.write.format("noop").mode("append").save()
 
 
 def write_csv_files(

@@ -4,7 +4,7 @@ import datetime
 from dataclasses import dataclass
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.scaling import key_filter
@@ -65,8 +65,21 @@ class LoadedSnapshots:
             wanted &= F.col("city") == city
         if snapshot is not None:
             wanted &= F.col("snapshot") == snapshot
-        return type(self)(self.listings.where(wanted), self.calendar.where(wanted))
+        return self.where(wanted)
 
     def only(self, snapshots: DataFrame) -> Self:
         keep = key_filter(snapshots, SNAPSHOT)
         return type(self)(keep(self.listings), keep(self.calendar))
+
+    def where(self, condition: Column) -> Self:
+        """The rows of both tables that meet a condition."""
+        return type(self)(self.listings.where(condition), self.calendar.where(condition))
+
+    def arrivals(self) -> DataFrame:
+        """When each snapshot's newest row of each ``kind`` landed."""
+        listings, calendar = (
+            rows.select(*SNAPSHOT, F.lit(kind).alias("kind"), "landed_at")
+            for kind, rows in (("listings", self.listings), ("calendar", self.calendar))
+        )
+        newest = F.max("landed_at").alias("landed_at")
+        return listings.union(calendar).groupBy(*SNAPSHOT, "kind").agg(newest)

@@ -62,7 +62,7 @@ def announce_snapshot_pairs(
     """
     halves = pair_halves(table_stream(spark, landing, "landed_files").where(F.col("length") > 0))
     listings, calendar = (
-        halves.where(F.col("kind") == kind).select(*SNAPSHOT, F.col("landed_at").alias(f"{kind}_at"))
+        halves.where(F.col("kind") == kind).selectExpr(*SNAPSHOT, f"landed_at AS {kind}_at")
         for kind in ("listings", "calendar")
     )
     pairs = listings.join(calendar, SNAPSHOT).withColumn(

@@ -78,10 +78,8 @@ def strip_rows(
 
 def pages_of(spark: SparkSession, pages: Iterable[str | None]) -> DataFrame:
     """Pages crawled on consecutive days from the start of 2024."""
-    rows = (
-        (number, "http://data.example.com/", moment("2024-01-01") + datetime.timedelta(number), page)
-        for number, page in enumerate(pages)
-    )
+    url, start = "http://data.example.com/", moment("2024-01-01")
+    rows = ((n, url, start + datetime.timedelta(n), page) for n, page in enumerate(pages))
     return frame(spark, rows, TABLES["index_pages"])
 
 

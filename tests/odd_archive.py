@@ -71,6 +71,7 @@ def _calendar(chance: Random) -> Iterator[tuple]:
         for listing in chance.sample(IDS, 5):
             stray = chance.choice([0, 0, 0.03, 0.4])
             for offset in offsets:
+                date = month + datetime.timedelta(offset)
                 copies = chance.choice([0, 2, 3]) if chance.random() < stray else 1
                 for _ in range(copies):
                     odd = chance.random() < stray
@@ -79,7 +80,7 @@ def _calendar(chance: Random) -> Iterator[tuple]:
                         city,
                         month,
                         listing,
-                        None if chance.random() < stray / 10 else month + datetime.timedelta(offset),
+                        None if chance.random() < stray / 10 else date,
                         "f" if offset < sold_out_before else flag,
                         chance.choice(["$0.10"] * 15 + ["$100.00"] * 15 + PRICES),
                         chance.choice(["$90.00"] * 15 + PRICES),
@@ -118,7 +119,8 @@ def _raw_files(chance: Random, calendar: list[tuple], listings: list[tuple]) ->
             writer = csv.DictWriter(text, fields, extrasaction="ignore", lineterminator=line_end)
             writer.writeheader()
             writer.writerows(dict(zip(TABLES[table], r)) for r in rows if r[:2] == (city, month))
-            body = chance.choice(["", "", "\N{BOM}"]) + text.getvalue() + chance.choice(["", line_end])
+            opening = chance.choice(["", "", "\N{BOM}"])
+            body = opening + text.getvalue() + chance.choice(["", line_end])
             path = f"{city}/{month:%Y-%m}-{kind}.csv.gz"
             yield path, _arrival(chance, month), "" if chance.random() < 0.05 else body
     for stray in ["2024-01-calendar.csv.gz", "alpha/old/2024-01-calendar.csv.gz", "alpha/notes"]:
@@ -163,7 +165,7 @@ def _catalogs(chance: Random) -> Iterator[tuple]:
 
 
 def _manifest(chance: Random) -> Iterator[tuple]:
-    notes = ['say "hi", \\', "two\nlines", "two\r\nlines", "end\r", " padded ", "N/A", "#1", "", None]
+    notes = ['say "hi", \\', "a\nb", "a\r\nb", "end\r", " padded ", "N/A", "#1", "", None]
     for line_id in range(-150, 0):
         links = [f"http://h{line_id % 3}.example.com/2019-01/{m}/x" for m in MONTHS]
         yield (

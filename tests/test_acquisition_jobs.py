@@ -53,7 +53,7 @@ def test_a_plan_shrinks_to_what_is_still_missing(spark, tmp_path):
 
     january, march = "são/2020-01-listings.csv.gz", "são/2020-03-calendar.csv.gz"
     jobs.plan_fetches(entries, landed(spark, january), str(plans))
-    planned = [(row["url"], row["destination"], row["attempt"]) for row in read_csv(plans / "são.csv")]
+    planned = [(r["url"], r["destination"], r["attempt"]) for r in read_csv(plans / "são.csv")]
     assert planned == [("late", march, "1"), ("early,1", march, "2")]
     assert reported(plans, "unusable_entries") == [{"city": "odd", "ordinal": 1, "url": "u"}]
 
@@ -69,7 +69,7 @@ def test_repeating_the_weekly_run_changes_nothing(spark, tmp_path):
 
     assert run() == run()
     orders = read_csv(tmp_path / "orders/são.csv")
-    assert [(order["url"], order["candidates"]) for order in orders] == [("old", "1"), ("late", "2")]
+    assert [(row["url"], row["candidates"]) for row in orders] == [("old", "1"), ("late", "2")]
 
 
 def test_a_labelled_manifest_can_be_labelled_again(spark, tmp_path):

@@ -52,7 +52,8 @@ def rows_from_tree(page_id: int, page: str):
 
 def scrambled_page(chance: Random) -> str:
     def element(name, content, attribute=""):
-        extra = chance.choice(["", "", " id=x", ' title="a > b"', " data-class='<td>'", " hidden\n"])
+        extras = ["", "", " id=x", ' title="a > b"', " data-class='<td>'", " hidden\n"]
+        extra = chance.choice(extras)
         opening, closing = (chance.choice([name, name.upper()]) for _ in range(2))
         return f"<{opening}{extra}{attribute}>{content}</{closing}{chance.choice(['', ' '])}>"
 

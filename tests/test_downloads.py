@@ -70,8 +70,8 @@ def test_records_equal_those_of_a_csv_parser(spark, tmp_path, monkeypatch, files
     files = {f"{city}/2024-01-listings.csv.gz": body for city, body in bodies.items()}
     root = write_gzip_files(tmp_path / "a {root} + 5%", files)
     (tmp_path / root / "city [0] +%20/2024-02-listings.csv.gz").write_text("<h1>Not found</h1>")
-    expected = [(city, *row) for city, body in bodies.items() for row in plain_records(body, FIELDS)]
-    assert bag(scan_snapshots(spark, root, "Listings", FIELDS).drop("snapshot")) == Counter(expected)
+    expected = Counter((city, *r) for city in bodies for r in plain_records(bodies[city], FIELDS))
+    assert bag(scan_snapshots(spark, root, "Listings", FIELDS).drop("snapshot")) == expected
 
 
 def test_without_fields_every_column_is_kept(spark, tmp_path):

@@ -49,7 +49,8 @@ def test_links_from_different_snapshots_chain_into_one_group(spark):
 def test_components_equal_those_found_by_merging_sets(spark):
     chance = Random(6)
     chain = chance.sample(range(1000, 1200), 200)
-    edges = [*zip(chain, chain[1:]), *((chance.randrange(400), chance.randrange(400)) for _ in chain)]
+    scattered = [(chance.randrange(400), chance.randrange(400)) for _ in range(200)]
+    edges = [*zip(chain, chain[1:]), *scattered]
     component = {node: {node} for edge in edges for node in edge}
     for a, b in edges:
         merged = component[a] | component[b]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightledger.functions import dates, money, numbers, paths, text
 from tests.helpers import day, frame
 
-WHITE_SPACE = " \t\n\xa0 "
+WHITE_SPACE = " \t\n\xa0\u2003"
 
 
 @pytest.fixture
@@ -73,8 +73,8 @@ def test_whole_numbers_equal_decimal_arithmetic(check, data_type, bits):
         fits = number is not None and -(2**bits) <= number < 2**bits
         return int(number) if fits and number == number.to_integral_value() else None
 
-    edges = {f"{sign * 2**bits - step}{tail}" for sign in (1, -1) for step in (0, 1)
-             for tail in ("", ".0", "." + "0" * 30 + "1")}
+    bounds = [sign * 2**bits - step for sign in (1, -1) for step in (0, 1)]
+    edges = {f"{bound}{tail}" for bound in bounds for tail in ("", ".0", "." + "0" * 30 + "1")}
     cases = {cell: whole(cell) for cell in scrambled_numerals() | edges}
     check(lambda cell: numbers.parse_whole_number(cell, data_type), cases)
 
@@ -82,7 +82,8 @@ def test_whole_numbers_equal_decimal_arithmetic(check, data_type, bits):
 def test_rates_depend_on_the_kind_of_column(check):
     in_text = {"85%": 0.85, "%50%": 0.5, "95": 0.95, "95% ": None, "N/A": None, None: None}
     check(lambda cell: numbers.parse_percent(cell, F.lit(True)), in_text)
-    check(lambda cell: numbers.parse_percent(cell, F.lit(False)), {"95": 95, "4.8": 4.8, "nan": None})
+    in_numbers = {"95": 95, "4.8": 4.8, "nan": None}
+    check(lambda cell: numbers.parse_percent(cell, F.lit(False)), in_numbers)
 
 
 def test_iso_dates(check):
@@ -122,7 +123,7 @@ def test_snapshot_paths(check):
 
 
 def test_destinations_strip_the_file_name(check):
-    names = {"\xa0 a b.gz\n": "c/2020-03-a b.gz", "  ": None, None: None}
+    names = {"\xa0 a b.gz\n": "c/2020-03-a b.gz", " \u2003": None, None: None}
     check(lambda name: paths.catalog_destination(F.lit("c"), F.lit(day("2020-03-20")), name), names)
 
 

@@ -63,7 +63,7 @@ def test_the_occupancy_forecast_beats_assuming_no_change(spark, market):
     steps["following"] = steps.groupby("city").snapshot.shift(-1)
     shares = rows.set_index(STAY_MONTH).booked_share.to_dict()
     known = rows.merge(steps)
-    later = [shares.get(key, math.nan) for key in zip(known.city, known.following, known.stay_month)]
+    later = [shares.get(k, math.nan) for k in zip(known.city, known.following, known.stay_month)]
     np.testing.assert_array_equal(known.next_share, later)
 
     errors = known[["forecast", "booked_share"]].sub(known.next_share, axis=0).pow(2).mean()
@@ -167,7 +167,7 @@ def test_each_kind_of_block_is_told_from_bookings(spark):
         4: "..#..",
         5: "." + "#" * 40 + ".",
     }
-    rows = [row for n, nights in march.items() for row in strip_rows("2024-03", n, "2024-03", nights)]
+    rows = [row for n in march for row in strip_rows("2024-03", n, "2024-03", march[n])]
     # Half of this season was still open a month earlier, so it filled stay by stay.
     rows += strip_rows("2024-02", 5, "2024-03", "." + "#" * 20 + "." * 21)
     calendar = frame(spark, [(*row, None, 2) for row in rows], TABLES["calendar_nights"])
@@ -199,11 +199,13 @@ def test_a_planted_price_response_is_recovered(spark):
     for city, listings, slope in [("keen", 1500, -0.9), ("calm", 1500, -0.1), ("tiny", 3, 0.9)]:
         for listing in range(listings):
             before, change = chance.uniform(50, 300), chance.uniform(-0.4, 0.4)
-            outcome = "".join("#" if chance.random() < 0.4 + slope * change else "." for _ in "1234")
+            after, booking_chance = before * math.exp(change), 0.4 + slope * change
+            outcome = "".join("#" if chance.random() < booking_chance else "." for _ in range(4))
             rows += strip_rows("2024-01", listing, "2024-05", "....", before, city)
-            rows += strip_rows("2024-02", listing, "2024-05", "....", before * math.exp(change), city)
+            rows += strip_rows("2024-02", listing, "2024-05", "....", after, city)
             rows += strip_rows("2024-03", listing, "2024-05", outcome, before, city)
-    estimates = price_response(frame(spark, [], TABLES["listing_snapshots"]), calendar_of(spark, rows))
+    no_listings = frame(spark, [], TABLES["listing_snapshots"])
+    estimates = price_response(no_listings, calendar_of(spark, rows))
     calm, keen, tiny = estimates.orderBy("city").collect()
     assert abs(keen.slope + 0.9) < 3 * keen.standard_error < 0.15
     assert abs(calm.slope + 0.1) < 3 * calm.standard_error < 0.15

@@ -64,7 +64,8 @@ def test_the_caller_chooses_the_aggregates(spark):
 def test_a_vintage_is_cut_to_the_horizon_and_never_below(spark, span, horizon, kept):
     last = f"{2024 + (span - 1) // 12}-{(span - 1) % 12 + 1:02}-01"
     rows = strip_rows("2024-01", 1, "2024-01-01", ".") + strip_rows("2024-01", 1, last, ".")
-    counts = summary.availability_counts(listings_of(spark, [qualifying()]), calendar_of(spark, rows))
+    listings = listings_of(spark, [qualifying()])
+    counts = summary.availability_counts(listings, calendar_of(spark, rows))
     assert vintages.booking_vintages(counts, horizon).count() == kept
 
 
@@ -75,7 +76,8 @@ def test_the_later_of_two_snapshots_with_one_vintage_fills_the_matrix(spark):
         *strip_rows("2024-02", 1, "2024-02-01", "."),
         *strip_rows("2024-02", 2, "2024-02-01", "#"),
     ]
-    long = vintages.booking_vintages(summary.availability_counts(listings, calendar_of(spark, rows)))
+    counts = summary.availability_counts(listings, calendar_of(spark, rows))
+    long = vintages.booking_vintages(counts)
     assert rows_of(long, "vintage", "booked") == [(day("2024-02"), 0), (day("2024-02"), 1)]
     assert rows_of(vintages.vintage_matrix(long)) == [("a", "2024-2", "2024-2", 1, 1, 1)]
 

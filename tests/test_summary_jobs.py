@@ -102,20 +102,33 @@ def test_summaries_written_by_other_tools_can_be_read(spark, results):
     assert rows_of(stored, "city", "std_price", "total_accommodates") == [("50% off", None, 4)]
 
 
-def test_a_stopped_refresh_is_done_again_and_a_finished_one_is_not(spark, results):
-    early, late, landed = moment("2024-01-02"), moment("2024-05-01"), {"landed_at": "timestamp"}
-    arrivals = [("a", early), ("b", early), ("b", late), ("c", late)]
-    listings = [(city, day("2024-01"), 9, 2, "", "", at) for city, at in arrivals]
-    calendar = [(city, day("2024-01"), 1, day("2024-01"), "t", "$5", at) for city, at in arrivals]
-    tables = LoadedSnapshots(
+def loaded(spark, listings, calendar) -> LoadedSnapshots:
+    """Tables with one row for each given city and time of arrival."""
+    january, landed = day("2024-01"), {"landed_at": "timestamp"}
+    listings = [(city, january, 9, 2, "", "", moment(at)) for city, at in listings]
+    calendar = [(city, january, 1, january, "t", "$5", moment(at)) for city, at in calendar]
+    return LoadedSnapshots(
         frame(spark, listings, LISTINGS | landed), frame(spark, calendar, CALENDAR | landed)
     )
 
+
+def test_a_refresh_notices_rows_that_were_loaded_out_of_order(spark, results):
+    listings, calendar = [("a", "2024-01-08 10:05")], [("a", "2024-01-08 10:00")]
+    assert jobs.refresh_changed_summaries(loaded(spark, listings, []), str(results)).isEmpty()
+    stored = jobs.refresh_changed_summaries(loaded(spark, listings, calendar), str(results))
+    assert rows_of(stored, "city", "action") == [("a", "added")]
+
+
+def test_a_stopped_refresh_is_done_again_and_a_finished_one_is_not(spark, results):
+    early, late = "2024-01-02", "2024-05-01"
+    arrivals = [("a", early), ("b", early), ("b", late), ("c", late)]
+    tables = loaded(spark, arrivals, arrivals)
+
     def refresh(until=None):
         stored = jobs.refresh_changed_summaries(tables, str(results), until)
         return rows_of(stored, "city", "total", "action")
 
-    assert refresh(until=late) == [("a", 1, "added"), ("b", 1, "added")]
+    assert refresh(until=moment(late)) == [("a", 1, "added"), ("b", 1, "added")]
     with stop_after(jobs, "write_summaries"), pytest.raises(Stopped):
         refresh()
     assert refresh() == [("a", 1, "kept"), ("b", 2, "replaced"), ("c", 1, "replaced")]
