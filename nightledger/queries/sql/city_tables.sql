@@ -1,6 +1,6 @@
 SELECT page_id, fetched_at, generate_subscripts(tables, 1)::INT AS table_no,
        regexp_extract(unnest(tables), '(?i)\bclass=("[^"]*"|''[^'']*'')', 1)[34:-2]
-           .replace('&#x27;', '''').replace('&amp;', '&') AS city,
+           .replace('&#x27;', '''').replace('&quot;', '"').replace('&amp;', '&') AS city,
        unnest(tables) AS markup
 FROM (SELECT page_id, fetched_at,
              regexp_extract_all(

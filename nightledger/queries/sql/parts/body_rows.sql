@@ -8,7 +8,8 @@ FROM (SELECT *, regexp_extract_all(row_html, '(?is)<td\b[^>]*>(.*?)</td>', 1) AS
                   regexp_extract(cells[3], '(?i)<a\b[^>]*\bhref=("[^"]*"|''[^'']*'')', 1)[2:-2],
                   regexp_extract(cells[3], '^(?:<[^>]*>)*([^<]+)', 1)],
                  lambda text: nullif(text, '')
-                     .replace('&nbsp;', chr(160)).replace('&#x27;', '''').replace('&amp;', '&')
+                     .replace('&nbsp;', chr(160)).replace('&#x27;', '''')
+                     .replace('&quot;', '"').replace('&amp;', '&')
              ) AS texts
       FROM (SELECT page_id, fetched_at, table_no, city,
                    unnest(body) AS row_html, generate_subscripts(body, 1) AS row_no

@@ -1,7 +1,5 @@
 """Spark session set-up."""
 
-import re
-
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
@@ -52,8 +50,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all tasks run in this machine's own JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def parallelism(spark: SparkSession) -> int:

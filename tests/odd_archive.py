@@ -16,7 +16,7 @@ from nightledger.schemas import TABLES
 from tests.helpers import arrow_table, day, moment
 
 # Names that break careless handling of paths, globs, partition values and CSV.
-CITIES = ["são a+b", "100%25 sun%", "007", "Alpha", "alpha", "k=v", "it's [a]* & {b,c}", "NULL"]
+CITIES = ["são a+b", "1%25 sun%", "007", "Alpha", "alpha", 'k=v?#\\"', "it's [a]* & {b,c}", "NULL"]
 # Names that no download folder can have, but that a table may hold.
 UNSTORABLE_CITIES = ["_under", "a/b:c"]
 

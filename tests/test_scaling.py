@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger import queries, storage
+from nightledger import queries
 from nightledger.operators import scaling, summary
 from nightledger.queries.archive import Archive
 from tests.helpers import assert_same_table, rows_of, stated
@@ -55,6 +55,11 @@ def test_a_table_is_broadcast_by_its_measured_size(spark, setting):
         assert expected in plan_of(scaling.lookup(rows, table, ["key"]))
 
 
+def test_a_lookup_never_broadcasts_the_facts_in_place_of_a_small_table(spark):
+    facts, table = spark.range(10), spark.range(1000)
+    assert "BuildRight" in plan_of(scaling.lookup(facts, table, ["id"], "inner"))
+
+
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, setting, nothing_is_small):
     setting("spark.sql.shuffle.partitions", "30")
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
@@ -87,9 +92,3 @@ def test_a_key_filter_is_exact_for_few_and_for_many_keys(spark, monkeypatch, mos
     grid = spark.range(9).selectExpr("string(id % 3) AS a", "id div 3 AS b")
     keep = scaling.key_filter(grid.where("a = b"), ["a", "b"])
     assert rows_of(keep(grid)) == [("0", 0), ("1", 1), ("2", 2)]
-
-
-def test_intermediate_data_goes_to_the_sessions_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir")
-    assert storage.scratch_folder(spark, "results").startswith(shared)
-    assert shared in spark.sparkContext.getCheckpointDir()

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from nightledger.plans.market import update_current_calendar
+from nightledger.session import CLUSTER_DEFAULTS
 from nightledger.sinks import tables
 from nightledger.sources.tables import read_table
 from nightledger.streaming import downloads, market
@@ -56,7 +57,9 @@ def forget_last_commit(checkpoint):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_replayed_batch_changes_nothing(spark, archive, tmp_path, name):
+def test_a_replayed_batch_changes_nothing(spark, setting, archive, tmp_path, name):
+    for key, value in CLUSTER_DEFAULTS.items():
+        setting(key, value)
     job, inputs, order = JOBS[name]
     parts = {t: thirds(pq.read_table(f"{archive}/{t}.parquet"), order) for t in inputs}
     for run in range(3):
