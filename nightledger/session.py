@@ -59,6 +59,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def mute_warnings(spark: SparkSession, logger: str) -> None:
+    """Let one of Spark's loggers report only errors. Remote executors keep their own settings."""
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(logger, "ERROR")
+
+
 def _local_defaults(spark: SparkSession) -> dict[str, str]:
     """One machine gains nothing from Spark's hundreds of tasks per shuffle and per listing."""
     return {

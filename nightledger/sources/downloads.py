@@ -23,7 +23,7 @@ from nightledger.functions.text import is_among, missing_to_null
 from nightledger.operators.inventory import pair_halves
 from nightledger.operators.scaling import MAX_FILTER_KEYS, checkpointed, evaluated_once, lookup
 from nightledger.schemas import KIND_TABLES, REQUIRED_FIELDS, SNAPSHOT, TABLES, ddl, file_kind
-from nightledger.session import parallelism
+from nightledger.session import mute_warnings, parallelism
 from nightledger.sources.folders import landed_files, read_files, read_folder
 from nightledger.taskio import Folder
 
@@ -35,6 +35,9 @@ FILE_COLUMNS = [*SNAPSHOT, "landed_at"]
 # record's last cell it is cut off afterwards.
 _DIALECT = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "comment": "\r"}
 
+# This would warn, once for every file, that its header is not the positional schema.
+_HEADER_CHECK = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+
 # The parser allocates its buffer anew for every file, by default with a million characters.
 _BUFFER_CHARS = 2**15
 
@@ -161,6 +164,7 @@ class DownloadFolder:
         few = widths.orderBy(F.desc("width")).take(MAX_FILTER_KEYS + 1)
         cells = [f"cell_{number}" for number in range(few[0].width if few else 1)]
         schema = ddl(dict.fromkeys(cells, "string"))
+        mute_warnings(self.spark, _HEADER_CHECK)
         reader = self.spark.read.format("csv").options(inputBufferSize=_BUFFER_CHARS, **_DIALECT)
         if len(few) <= MAX_FILTER_KEYS:
             rows = read_files(self.spark, reader, schema, self.root, [file.path for file in few])
