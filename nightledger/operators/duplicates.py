@@ -21,6 +21,9 @@ _PATTERN = [*SNAPSHOT, "pattern"]
 # Sets are indexed in size classes, each this many times as large as the one before.
 _CLASS_GROWTH = 1.25
 
+# More slices per part give more signatures, each of which is rarer.
+_SLICES = 4
+
 
 def change_dates(calendar: DataFrame) -> DataFrame:
     """Per snapshot and listing, the sorted day numbers of its ``changes`` and their digest."""
@@ -126,22 +129,26 @@ def _signatures(patterns: DataFrame, up_to_size: Column, threshold: Fraction) ->
     """Each pattern's signatures, for the size classes from its own through that of ``up_to_size``.
 
     Two sets of at most ``n`` dates with similarity ``t`` differ in at most ``2n(1-t)/(1+t)`` of
-    them. If all dates are dealt into one more part than that, some part is the same in both sets.
-    A signature is the hash of one part, so similar sets are certain to share one, while unrelated
-    sets would have to agree on several dates at once.
+    them. If all dates are dealt into more than half as many parts, the sets differ by at most one
+    date in some part, and so agree on all of that part but one slice. A signature is the hash of a
+    part without one slice. Similar sets are certain to share one, while unrelated sets would have
+    to agree on many dates at once. See Arasu et al., "Efficient Exact Set-Similarity Joins" (2006).
     """
-    differing = 2 * (1 - threshold) / (1 + threshold)
+    half_differing = (1 - threshold) / (1 + threshold)
     size = F.size("changes")
     classes = F.sequence(*(F.ceil(F.log(_CLASS_GROWTH, bound)) for bound in (size, up_to_size)))
-    class_limit = F.ceil(F.pow(F.lit(_CLASS_GROWTH), "size_class"))
-    parts = F.floor(class_limit * differing.numerator / differing.denominator) + 1
+    class_limit = F.floor(F.pow(F.lit(_CLASS_GROWTH), "size_class"))
+    parts = F.floor(class_limit * half_differing.numerator / half_differing.denominator) + 1
     in_part = F.expr("filter(changes, date -> pmod(hash(date), parts) = part)")
-    signature = F.xxhash64("size_class", "part", in_part)
+    without_slice = F.expr(f"filter(in_part, date -> pmod(date, {_SLICES}) != slice)")
+    signature = F.xxhash64("size_class", "part", "slice", without_slice)
     return (
         patterns.withColumn("size_class", F.explode(classes))
         .withColumn("parts", parts)
         .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-        .select(*SNAPSHOT, signature, "pattern", size)
+        .withColumns({"in_part": in_part, "size": size})
+        .withColumn("slice", F.explode(F.lit(list(range(_SLICES)))))
+        .select(*SNAPSHOT, signature, "pattern", "size")
     )
 
 
