@@ -66,13 +66,13 @@ class RangeHasher:
     """Hashes any range of a sequence of hashes in constant time, wherever the range lies."""
 
     def __init__(self, hashes: np.ndarray, base: np.uint64 = GOLDEN):
-        powers = np.cumprod(np.full(len(hashes) + 1, base))
         self._sums = np.zeros(len(hashes) + 1, np.uint64)
-        np.cumsum(hashes * powers[:-1], out=self._sums[1:])
-        self._to_end = powers[::-1]
+        np.cumsum(hashes * np.cumprod(np.full(len(hashes), base)), out=self._sums[1:])
+        inverse = np.uint64(pow(int(base), -1, 2**64))
+        self._to_front = np.cumprod(np.full(len(hashes) + 1, inverse))
 
     def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-        return scrambled((self._sums[ends] - self._sums[starts]) * self._to_end[starts])
+        return scrambled((self._sums[ends] - self._sums[starts]) * self._to_front[starts])
 
     def of_length(self, length: int) -> np.ndarray:
         """The hash of every range of that length."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nightledger.operators.scaling import balanced_join, checkpointed, evaluated_once
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_READ_COLUMNS = ("doc_id", "text", "source")
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -58,6 +59,12 @@ def with_fields(df: DataFrame, fields: Column) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in names}).drop(name)
 
 
+def keeping_columns(docs: DataFrame, choose_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that an operator chooses, with exactly the columns and values that they came with."""
+    names = [name if name in _READ_COLUMNS else private_name("other") for name in docs.columns]
+    return choose_rows(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
 def sharing_a_key(df: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` also occurs in another row. No task sees all rows of a key."""
     shared = df.groupBy(key).count().where("count > 1").select(key)

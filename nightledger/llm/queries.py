@@ -9,12 +9,32 @@ from pyspark.sql import functions as F
 from nightledger.llm.decontamination import find_benchmark_passages
 from nightledger.llm.exact_dedup import mark_exact_copies
 from nightledger.llm.frames import whole_text
+from nightledger.llm.jaccard_join import mark_similar_documents
+from nightledger.llm.language_model import score_language
+from nightledger.llm.line_dedup import remove_repeated_lines
 from nightledger.llm.mixing import cyclic_weights, plan_mix
 from nightledger.llm.quality import score_quality, train_quality_model
 from nightledger.llm.sharding import assign_shards
+from nightledger.llm.substring_dedup import remove_repeated_passages
+from nightledger.llm.suffix_dedup import remove_later_passages
 from nightledger.llm.tables import read_corpus_table
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under a model of all documents but a held-out fifth."""
+    held_out = _in_fold(1, of=5)
+    return score_language(read_corpus_table(spark, folder, "documents"), ~held_out).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words taken of each document when sources weigh 1, 2, 3 in turn, for 3 epochs at most."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -23,6 +43,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def later_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the passages of 50 words or more that occurred earlier in the corpus."""
+    cut = remove_later_passages(read_corpus_table(spark, folder, "documents"), min_words=50)
+    return cut.select("doc_id", "n_words", "n_repeated", "n_removed", "removed_spans", "kept_text")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and of which items."""
     docs, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -43,6 +69,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the lines that repeat an earlier one, exactly or but for one character."""
+    cut = remove_repeated_lines(read_corpus_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_lines", "n_removed", "removed_lines", "kept_text")
+
+
 def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shards of near equal bytes, with a checksum of its text.
 
@@ -60,6 +92,20 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each text lie in 35 that occur twice, and a digest of the other words."""
+    cut = remove_repeated_passages(read_corpus_table(spark, folder, "documents"), min_words=35)
+    kept_words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 85% Jaccard similarity of four-word shingles."""
+    docs = read_corpus_table(spark, folder, "documents")
+    marked = mark_similar_documents(docs, shingle_words=4, threshold=0.85)
+    return marked.select("doc_id", "n_shingles", "component_id")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, from a model that saw no label of the held-out quarter."""
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
