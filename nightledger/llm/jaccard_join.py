@@ -13,8 +13,8 @@ Similarity Joins" (2015), on the partitions of :mod:`nightledger.llm.shingles`:
 
 In a large family of near copies even the shortest lists are long, and pairing them would be
 quadratic. Such nodes are first compared with a few central members, which joins the family's core.
-Of the pairs that would still connect something, all are verified that a bound on their overlap
-(Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) does not rule out.
+Of the pairs that would still connect something, all are verified that exact bounds on their overlap
+(Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) do not rule out.
 """
 
 import math
@@ -36,6 +36,7 @@ from nightledger.operators.scaling import balanced_join, tiled_join
 
 _LIST = ["signature", "deleted"]
 _PIVOTS_PER_NODE = 2
+_SKETCH_BLOCKS = 16
 _LINKS_PER_TASK = 2**20
 
 
@@ -203,46 +204,61 @@ def _pivot_pairs(crowded: DataFrame, families: DataFrame) -> DataFrame:
 
 
 def _bridge_pairs(rest: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs with different roots that their rarest common shingle does not rule out.
+    """All pairs with different roots that neither their reach nor their sketches rule out.
 
-    Two sets share nothing that is rarer than that shingle. This bounds their overlap, and with it
-    the size that either's partner can have, its ``reach``. Pairs are formed between classes of equal
-    size first, and never within the largest component that has the shingle.
+    Nodes meet classes of equal size first, and never those of a shingle's largest component if
+    they belong to it themselves.
+    """
+    rare = materialized(_rare_shingles(rest, similarity))
+    leads = rare.groupBy("shingle").agg(F.max(F.struct("weight", "root"))["root"].alias("lead"))
+    rare = balanced_join(rare, leads, ["shingle"]).selectExpr(
+        "shingle", "node", "size", "root", "reach", "sketch", "root = lead AS inside"
+    )
+    others = rare.toDF("shingle", "other", *(f"other_{name}" for name in rare.columns[2:]))
+    kind = ["shingle", "other_size", "other_inside"]
+    classes = others.groupBy(*kind).agg(F.max("other_reach").alias("widest"))
+    wanted = balanced_join(rare, classes, ["shingle"], "inner").where(
+        "other_size <= least(size, reach) AND size <= widest AND NOT (inside AND other_inside)"
+    )
+    flipped = " + ".join(f"bit_count(sketch[{n}] ^ other_sketch[{n}])" for n in range(_SKETCH_BLOCKS))
+    part, whole = similarity.part, similarity.whole
+    return (
+        tiled_join(materialized(wanted), others, kind, "node")
+        .where(f"root != other_root AND size <= other_reach AND {_sizes_fit(similarity)}")
+        .where(f"({flipped}) * {whole + part}L <= (size + other_size) * {whole - part}")
+        .select("node", "other")
+    )
+
+
+def _rare_shingles(rest: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's shingles that can be the rarest one that it shares with a partner.
+
+    The two then share only that shingle and commoner ones. This bounds their overlap, and with it
+    the size that the partner can have, the ``reach``. ``weight`` is the size of the component.
     """
 
     def list_shingles(batch: pa.RecordBatch) -> Columns:
         sets = similarity.hashed_sets(batch["text"])
-        shingles = as_lists(sets.values.view(np.int64), owners_of(sets.sizes), len(batch))
-        return {**{name: batch[name] for name in ("node", "size", "root")}, "shingles": shingles}
+        return {
+            **{name: batch[name] for name in ("node", "size", "root")},
+            "shingles": as_lists(sets.values.view(np.int64), owners_of(sets.sizes), len(batch)),
+            "sketch": list(sets.sketches(_SKETCH_BLOCKS)),
+        }
 
-    sets = flat_map_texts(rest, list_shingles, "node long, size long, root long, shingles array<long>")
-    sets = materialized(sets)
-    weights = sets.groupBy("root").agg(F.count("*").alias("weight"))
-    shingle = F.explode("shingles").alias("shingle")
-    frequency = sets.select(shingle).groupBy("shingle").count().where("count > 1")
-    held = balanced_join(sets, weights, ["root"]).select("node", "size", "root", "weight", shingle)
+    returns = "node long, size long, root long, shingles array<long>, sketch array<long>"
+    sets = materialized(flat_map_texts(rest, list_shingles, returns))
+    held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
+    frequency = held.groupBy("shingle").count().where("count > 1")
     commoner = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    weights = sets.groupBy("root").agg(F.count("*").alias("weight"))
     part, whole = similarity.part, similarity.whole
-    rare = materialized(
+    return (
         balanced_join(held, frequency, ["shingle"], "inner")
         .withColumn("overlap", F.row_number().over(commoner))
         .withColumn("reach", F.expr(f"overlap * {part + whole}L DIV {part} - size"))
         .where(f"reach * {whole} >= size * {part}")
+        .join(balanced_join(sets.select("node", "root", "sketch"), weights, ["root"]), "node")
     )
-    leads = rare.groupBy("shingle").agg(F.max(F.struct("weight", "root"))["root"].alias("lead"))
-    rare = materialized(
-        balanced_join(rare, leads, ["shingle"]).selectExpr(
-            "shingle", "node", "size", "root", "reach", "root = lead AS inside"
-        )
-    )
-    others = rare.toDF("shingle", "other", "other_size", "other_root", "other_reach", "other_inside")
-    kind = ["shingle", "other_size", "other_inside"]
-    classes = others.groupBy(*kind).agg(F.max("other_reach").alias("widest"))
-    wanted = balanced_join(rare, classes, ["shingle"], "inner").where(
-        "other_size <= least(size, reach) AND size <= widest AND NOT (inside AND other_inside)"
-    )
-    pairs = tiled_join(materialized(wanted), others, kind, "node").where(_sizes_fit(similarity))
-    return pairs.where("root != other_root AND size <= other_reach").select("node", "other")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
