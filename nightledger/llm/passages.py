@@ -167,7 +167,7 @@ def _pieces(texts: DataFrame, anchoring: Anchoring, with_words: bool) -> DataFra
         digests = RangeHasher(hashes, MULTIPLIERS[0])(starts, ends).view(np.int64)
         spelled = np.full(len(piece), None)
         if with_words:
-            firsts = np.unique(anchors ^ digests, return_index=True)[1]
+            firsts = np.unique(digests, return_index=True)[1]
             spelled[firsts] = np.array(words.passages(starts[firsts], ends[firsts]), object)
         return {
             "row": batch["row"].take(owners[piece]),

@@ -72,7 +72,7 @@ class QualityModel:
         return windows.transpose(1, 0, 2)
 
     def _pooled(self, chunks: np.ndarray) -> np.ndarray:
-        pooled = np.full((len(chunks), FILTERS), -np.inf, np.float32)
+        pooled = np.full((len(chunks), FILTERS), -np.inf, self.weights["filters"].dtype)
         for window in self._windows(chunks):
             np.maximum(pooled, window @ self.weights["filters"], out=pooled)
         return pooled
