@@ -17,7 +17,7 @@ from nightledger.llm.tables import read_corpus_table
 from nightledger.sources.tables import stored_table
 from nightledger.storage import join, scratch_folder
 
-MIN_QUALITY = 0.7
+MIN_QUALITY = 0.5
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 16
 
@@ -25,7 +25,7 @@ SHARDS = 16
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier, trained on the labelled documents, takes for good.
 
-    Empty texts are scored like any other. Without labels every score is 0.5, and nothing stays.
+    Empty texts are scored like any other. Without labels nothing is rejected.
     """
     model = train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     good = F.col("score") >= MIN_QUALITY
