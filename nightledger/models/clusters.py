@@ -14,10 +14,6 @@ SHARES = ["share_all", "share_weekend", "share_near"]
 _FRIDAY, _SATURDAY = 4, 5
 _NEAR_DAYS = 90
 
-# K-means runs on the centroids of a grid with this many steps per share, weighted by their
-# listings. Its iterations then cost the same whatever the size of the market.
-_GRID_STEPS = 50
-
 
 def booked_shares(calendar: DataFrame) -> DataFrame:
     """Each listing's booked share over all nights, weekend nights and its first 90 days."""
@@ -55,15 +51,11 @@ def availability_clusters(calendar: DataFrame, clusters: int = 5, seed: int = 0)
 
 
 def _centres(shares: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    cell = [F.floor(F.col(name) * _GRID_STEPS).alias(f"{name}_step") for name in SHARES]
-    grid = shares.groupBy(*cell).agg(
-        F.count("*").alias("listings"), *(F.avg(name).alias(name) for name in SHARES)
-    )
-    # The grid is bounded, and in one sorted partition the seeded fit always gives the same centres.
-    grid = checkpointed(grid.repartition(1).sortWithinPartitions(*grid.columns[: len(SHARES)]))
-    few = grid.select(*SHARES).take(clusters + 1)
+    """K-means over the distinct combinations of shares, each weighted by its listings."""
+    kinds = checkpointed(shares.groupBy(*SHARES).count().sortWithinPartitions(*SHARES))
+    few = kinds.select(*SHARES).take(clusters + 1)
     if len(few) <= clusters:
         return sorted(map(list, few)) or [[0.0] * len(SHARES)]
-    points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(grid)
-    model = KMeans(k=clusters, seed=seed, weightCol="listings", maxIter=50, tol=1e-3).fit(points)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(kinds)
+    kmeans = KMeans(k=clusters, seed=seed, weightCol="count", initSteps=4, maxIter=50, tol=1e-5)
+    return sorted(centre.tolist() for centre in kmeans.fit(points).clusterCenters())

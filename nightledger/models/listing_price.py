@@ -2,23 +2,25 @@
 
 The log price is the sum of three parts: the worth of the listing's capacity and room type, which
 all cities share; its city's level, which absorbs the currency; and its neighbourhood's premium.
-Levels and premiums stay in tables, so the model's size on any one machine does not grow with the
-number of cities.
+Room types, levels and premiums stay in tables, so the model's size on any one machine does not grow
+with their number.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.text import strip
-from nightledger.models.linear import LinearModel, fit_least_squares
+from nightledger.models.linear import fit_least_squares
 from nightledger.operators.pricing import typical_prices
 from nightledger.operators.scaling import checkpointed, lookup
 from nightledger.schemas import LISTING, SNAPSHOT
 
-# The commonest room types get a weight of their own; all rarer ones share the baseline.
-_ROOM_TYPES = 12
+_CAPACITY = {
+    "log_capacity": "ln(greatest(accommodates, 1))",
+    "capacity_unknown": "if(accommodates >= 1, 0D, 1D)",
+}
 
-# A neighbourhood's premium is shrunk as if this many more examples lay at the city's level.
+# The effect of a room type or a neighbourhood is shrunk as if this many more examples had none.
 _PRIOR_EXAMPLES = 2
 
 
@@ -30,11 +32,14 @@ def predict_latest_prices(listings: DataFrame, calendar: DataFrame) -> DataFrame
     examples = checkpointed(typical_prices(calendar).join(listing_traits(listings), LISTING))
     latest = examples.groupBy("city").agg(F.max("snapshot").alias("latest"))
     examples = lookup(examples, latest, ["city"]).withColumn("log_price", F.log("price"))
-    features = _features(examples.where("snapshot < latest"))
-    examples = examples.withColumns(features)
+    examples = examples.withColumns({name: F.expr(value) for name, value in _CAPACITY.items()})
+    rooms = checkpointed(_room_effects(examples.where("snapshot < latest")))
+    features = [*_CAPACITY, *rooms.drop("room_type").columns]
+    examples = lookup(examples, rooms, ["room_type"], nulls_match=["room_type"])
+    examples = checkpointed(examples.fillna(0.0, features))
     training, held_out = examples.where("snapshot < latest"), examples.where("snapshot = latest")
 
-    worth = _fit_within_cities(training, list(features)).score()
+    worth = fit_least_squares(_within_cities(training, features), features, "log_price").score()
     areas = checkpointed(
         training.groupBy("city", "neighbourhood").agg(
             F.count("*").alias("examples"), F.sum(F.col("log_price") - worth).alias("rest")
@@ -58,24 +63,21 @@ def listing_traits(listings: DataFrame) -> DataFrame:
     )
 
 
-def _features(training: DataFrame) -> dict[str, Column]:
-    counts = training.where(F.col("room_type").isNotNull()).groupBy("room_type").count()
-    common = counts.orderBy(F.desc("count"), "room_type").take(_ROOM_TYPES)
-    return {
-        "log_capacity": F.expr("ln(greatest(accommodates, 1))"),
-        "capacity_unknown": F.expr("if(accommodates >= 1, 0D, 1D)"),
-        **{
-            f"room_type_{place}": F.col("room_type").eqNullSafe(row.room_type).cast("double")
-            for place, row in enumerate(common)
-        },
-    }
+def _room_effects(training: DataFrame) -> DataFrame:
+    """How far each room type's price and capacity lie from those of its cities.
 
+    With both as features, the regression credits a room type only with what capacity leaves over.
+    """
+    effects = (
+        F.expr(f"sum({name}) / (count(*) + {_PRIOR_EXAMPLES}) AS room_{name}")
+        for name in (*_CAPACITY, "log_price")
+    )
+    return _within_cities(training, list(_CAPACITY)).groupBy("room_type").agg(*effects)
 
-def _fit_within_cities(training: DataFrame, features: list[str]) -> LinearModel:
-    """Regress on the differences from each city's means, which takes the city levels out."""
+
+def _within_cities(training: DataFrame, features: list[str]) -> DataFrame:
+    """Features and log price as differences from their city's means, which takes its level out."""
     names = [*features, "log_price"]
     means = training.groupBy("city").agg(*(F.avg(name).alias(f"mean_{name}") for name in names))
-    centred = lookup(training, means, ["city"]).selectExpr(
-        *(f"{name} - mean_{name} AS {name}" for name in names)
-    )
-    return fit_least_squares(centred, features, "log_price")
+    centred = {name: F.expr(f"{name} - mean_{name}") for name in names}
+    return lookup(training, means, ["city"]).withColumns(centred)

@@ -12,6 +12,8 @@ Hosts choose their price changes, so this is an association. A host who cuts pri
 is weak makes the response look smaller than it is.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,65 +23,85 @@ from nightledger.operators.nights import across_snapshots, has_day, listing_mont
 from nightledger.operators.scaling import balanced_join, checkpointed
 from nightledger.schemas import LISTING, STAY_MONTH
 
-# A price that moves by more than this factor is a placeholder or a typo, not a decision.
-LARGEST_REPRICING = 3
+# A city's listings must count for this many equal ones before its estimate is more than a guess.
+LEAST_EVIDENCE = 20
 
 _PEERS = [*STAY_MONTH, "room_type"]
 
 
-def price_response(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+def price_response(
+    listings: DataFrame, calendar: DataFrame, doubtful_repricing: float = 3.0
+) -> DataFrame:
     """Per city, the response of the booking rate to the log price change.
 
     ``own_slope`` rests on the city alone and ``slope`` also on the market. Both are in booking
-    probability per unit of log price. ``elasticity`` relates ``slope`` to the ``booking_rate``: at
-    -1, a price rise of 1% costs 1% of the bookings. An estimate without any evidence is null.
+    probability per unit of log price, and lie within 1.96 times their error in about 95% of cases.
+    ``elasticity`` relates ``slope`` to the ``booking_rate``: at -1, a price rise of 1% costs 1% of
+    the bookings. It is given only where the city ``has_evidence`` of its own.
+
+    Extreme price changes are placeholders or typos more often than decisions. No night is dropped,
+    but its weight falls smoothly, to one half at a change by the factor ``doubtful_repricing``.
     """
-    cities = checkpointed(_regression_sums(listings, calendar))
-    market_slope, market_variance, noise, spread = (
-        F.lit(figure).cast("double") for figure in _market(cities).first()
-    )
-    own_slope, signal = F.try_divide("xy", "xx"), spread * F.col("xx")
-    trust = F.coalesce(F.try_divide(signal, signal + noise), F.lit(0.0))
-    slope = market_slope + trust * F.coalesce(own_slope - market_slope, F.lit(0.0))
+    if doubtful_repricing <= 1:
+        raise ValueError(f"a repricing factor must be above 1, not {doubtful_repricing}")
+    cities = _own_estimates(checkpointed(_regression_sums(listings, calendar, doubtful_repricing)))
+    spread = _spread(cities)
+    precision = 1 / (F.col("variance") + spread)
+    market = cities.agg(F.sum(precision * F.col("own_slope")), F.sum(precision)).first()
+    weighted_slopes, market_precision = (F.lit(total).cast("double") for total in market)
+    market_slope = weighted_slopes / market_precision
+    trust = F.coalesce(spread * precision, F.lit(0.0))
+    slope = market_slope + trust * F.coalesce(F.col("own_slope") - market_slope, F.lit(0.0))
+    has_evidence = F.coalesce(F.col("evidence") >= LEAST_EVIDENCE, F.lit(False))
     return cities.select(
         "city",
         "listings",
         "nights",
         "booking_rate",
-        own_slope.alias("own_slope"),
+        "own_slope",
+        F.sqrt("variance").alias("own_error"),
         slope.alias("slope"),
-        F.sqrt((1 - trust) * spread + (1 - trust) ** 2 * market_variance).alias("standard_error"),
-        F.try_divide(slope, "booking_rate").alias("elasticity"),
+        F.sqrt((1 - trust) * spread + (1 - trust) ** 2 / market_precision).alias("standard_error"),
+        has_evidence.alias("has_evidence"),
+        F.when(has_evidence, F.try_divide(slope, "booking_rate")).alias("elasticity"),
     )
 
 
-def _market(cities: DataFrame) -> DataFrame:
-    """The pooled slope, its variance, the noise per unit of ``xx``, and the cities' spread.
+def _own_estimates(cities: DataFrame) -> DataFrame:
+    """Add each city's ``own_slope``, its ``variance``, and the ``evidence`` in equal listings.
 
-    The noise comes from whole listings' residuals, since one stay books many nights at once.
+    The noise is measured on whole listings, since one stay books many nights at once. A few
+    listings say little about their own noise, so the market's stands in for what they lack, and
+    each of them has also set the mean of its peers, so that only a part of the noise is ``seen``.
     """
-    totals = cities.selectExpr(
-        "try_divide(sum(xy), sum(xx)) AS slope",
-        "count_if(xx > 0) AS cities",
-        "sum(try_divide(xy * xy, xx)) AS explained",
-        "sum(xx * xx) AS concentration",
-        *(f"sum({name}) AS {name}" for name in ("xx", "xy_xy", "xy_xx", "xx_xx")),
-    )
-    # The listings' summed squares of xy - slope * xx, multiplied out.
-    noise = "try_divide(greatest(xy_xy - 2 * slope * xy_xx + slope * slope * xx_xx, 0), xx)"
-    beyond_noise = "explained - slope * slope * xx - (cities - 1) * noise"
-    spread = f"try_divide({beyond_noise}, xx - try_divide(concentration, xx))"
-    return totals.withColumn("noise", F.expr(noise)).selectExpr(
-        "slope", "try_divide(noise, xx)", "noise", f"if(cities > 1, greatest({spread}, 0), 0)"
-    )
-
-
-def _regression_sums(listings: DataFrame, calendar: DataFrame) -> DataFrame:
+    pooled = cities.agg(F.try_divide(F.sum("xy"), F.sum("xx"))).first()[0] or 0.0
+    # The listings' summed squares of xy - pooled * xx, multiplied out.
+    squares = f"greatest(xy_xy - 2 * {pooled!r}D * xy_xx + {pooled**2!r}D * xx_xx, 0)"
+    corrected = f"try_divide({squares} * xx, seen) AS squares"
+    cities = cities.selectExpr("*", "try_divide(xx * xx, xx_xx) AS evidence", corrected)
+    noise = cities.agg(F.try_divide(F.sum("squares"), F.sum("xx"))).first()[0] or 0.0
+    borrowed = 1 / (1 + (F.col("evidence") / LEAST_EVIDENCE) ** 2)
+    blended = borrowed * noise * F.col("xx") + (1 - borrowed) * F.col("squares")
+    variance = F.try_divide(F.nullifzero(blended), F.col("xx") ** 2)
+    return cities.withColumns({"own_slope": F.try_divide("xy", "xx"), "variance": variance})
+
+
+def _spread(cities: DataFrame) -> float:
+    """The variance of the cities' true slopes: how far they differ beyond their noise."""
+    weighted = cities.where("variance > 0").selectExpr("own_slope AS b", "1 / variance AS w")
+    beyond_noise = "sum(w * b * b) - pow(sum(w * b), 2) / sum(w) - (count(*) - 1)"
+    spread = f"if(count(*) > 1, try_divide({beyond_noise}, sum(w) - sum(w * w) / sum(w)), 0)"
+    return max(weighted.agg(F.expr(spread)).first()[0] or 0.0, 0.0)
+
+
+def _regression_sums(listings: DataFrame, calendar: DataFrame, doubtful: float) -> DataFrame:
     """Each city's sums of products of price change ``x`` and booking ``y``, relative to peers."""
-    cells = checkpointed(_repricings(calendar).join(listing_traits(listings), LISTING, "left"))
+    cells = _repricings(calendar, doubtful).join(listing_traits(listings), LISTING, "left")
+    cells = checkpointed(cells)
     peers = cells.groupBy(*_PEERS).agg(
-        F.expr("sum(change * nights) / sum(nights)").alias("peer_change"),
-        F.expr("sum(booked) / sum(nights)").alias("peer_rate"),
+        F.sum("weight").alias("peer_weight"),
+        F.expr("sum(change * weight) / sum(weight)").alias("peer_change"),
+        F.expr("sum(booked_weight) / sum(weight)").alias("peer_rate"),
     )
     per_listing = (
         balanced_join(cells, peers, _PEERS, nulls_match=["room_type"])
@@ -89,21 +111,22 @@ def _regression_sums(listings: DataFrame, calendar: DataFrame) -> DataFrame:
         .agg(
             F.sum("nights").alias("nights"),
             F.sum("booked").alias("booked"),
-            F.expr("sum(nights * surprise * surprise)").alias("xx"),
-            F.expr("sum(surprise * (booked - nights * peer_rate))").alias("xy"),
+            F.expr("sum(weight * surprise * surprise)").alias("xx"),
+            F.expr("sum(weight * surprise * surprise * (1 - weight / peer_weight))").alias("seen"),
+            F.expr("sum(surprise * (booked_weight - weight * peer_rate))").alias("xy"),
         )
     )
     return per_listing.groupBy("city").agg(
         F.count("*").alias("listings"),
         F.expr("sum(booked) / sum(nights)").alias("booking_rate"),
-        *(F.sum(name).alias(name) for name in ("nights", "xx", "xy")),
+        *(F.sum(name).alias(name) for name in ("nights", "xx", "seen", "xy")),
         F.expr("sum(xy * xy)").alias("xy_xy"),
         F.expr("sum(xy * xx)").alias("xy_xx"),
         F.expr("sum(xx * xx)").alias("xx_xx"),
     )
 
 
-def _repricings(calendar: DataFrame) -> DataFrame:
+def _repricings(calendar: DataFrame, doubtful: float) -> DataFrame:
     """Per listing month: the comparable nights, their mean log price change and their bookings."""
     history = across_snapshots()
     seen_before = F.lag("snapshot").over(history) == F.col("previous_snapshot")
@@ -113,11 +136,14 @@ def _repricings(calendar: DataFrame) -> DataFrame:
     return (
         unpack_days(months, "priced_days & (next_open_days | next_booked_days)")
         .withColumn("change", F.expr("ln(prices[day - 1] / previous_prices[day - 1])"))
-        .where(F.abs("change") <= F.log(F.lit(LARGEST_REPRICING)))
+        .where(F.col("change").isNotNull())
+        .withColumn("weight", 1 / (1 + F.pow(F.col("change") / math.log(doubtful), 8)))
         .groupBy(*LISTING, "stay_month")
         .agg(
             F.count("*").alias("nights"),
-            F.avg("change").alias("change"),
             F.count_if(has_day("next_booked_days")).alias("booked"),
+            F.sum("weight").alias("weight"),
+            F.sum(F.col("weight") * has_day("next_booked_days").cast("int")).alias("booked_weight"),
+            F.expr("sum(weight * change) / sum(weight)").alias("change"),
         )
     )

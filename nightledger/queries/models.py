@@ -12,6 +12,7 @@ from nightledger.models.price_response import price_response
 from nightledger.operators import pricing
 from nightledger.plans.market import score_open_nights
 from nightledger.queries.archive import CUTOFF, Archive
+from nightledger.sources.tables import input_table
 from nightledger.storage import scratch_folder
 
 TRAIN_BEFORE = CUTOFF.date()
@@ -60,7 +61,13 @@ def separate_blocks_from_bookings(spark: SparkSession, folder: str) -> DataFrame
     return corrected_bookings(archive.listings, archive.calendar)
 
 
-def price_response_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """Per city, how much a price change between snapshots moves later bookings."""
+def price_response_estimate(
+    spark: SparkSession, folder: str, calendar: str = "calendar_nights"
+) -> DataFrame:
+    """Per city, how much a price change between snapshots moves later bookings.
+
+    ``calendar`` may name another table of calendar rows, such as one of closely followed cities.
+    """
     archive = Archive(spark, folder)
-    return price_response(archive.listings, archive.calendar)
+    nights = input_table(spark, archive.path(calendar), "calendar_nights")
+    return price_response(archive.listings, nights)

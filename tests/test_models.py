@@ -113,6 +113,18 @@ def test_a_fair_price_needs_neither_traits_nor_a_known_city(spark):
     assert rows_of(predicted, "price", "round(predicted_price)") == [(7, 100), (9, 100)]
 
 
+def test_every_room_type_gets_its_own_effect(spark):
+    listings, calendar = [], []
+    for month in ("2024-01", "2024-02"):
+        for listing in range(300):
+            kind, guests = listing % 15, 1 + listing % 4
+            listings.append(("a", day(month), listing, guests, None, None, None, f"type {kind}"))
+            calendar += strip_rows(month, listing, month, ".", 40 * 1.3**kind * guests**0.5)
+    listings = frame(spark, listings, TABLES["listing_snapshots"])
+    predicted = as_pandas(predict_latest_prices(listings, calendar_of(spark, calendar)))
+    assert np.allclose(predicted.predicted_price, predicted.price, rtol=0.02)
+
+
 def test_price_levels_equal_a_dense_least_squares_fit(spark, archive):
     cell_means = """
         SELECT city, listing_id, stay_month, avg(ln(amount)) AS y FROM priced_rows
@@ -159,6 +171,15 @@ def test_fewer_kinds_than_clusters(spark):
     assert rows_of(clustered, "listing_id", "cluster") == [(0, 0), (1, 0), (2, 1)]
 
 
+def test_listings_that_differ_by_single_nights_are_told_apart(spark):
+    strips = ["." * (364 - booked) + "#" * booked for booked in range(6)]
+    rows = [row for n in range(6) for row in strip_rows("2024-01", n, "2024-01", strips[n])]
+    clustered = as_pandas(clusters.availability_clusters(calendar_of(spark, rows)))
+    shares = clustered[clusters.SHARES]
+    within = shares - shares.groupby(clustered.cluster).transform("mean")
+    assert (within**2).sum().sum() < 0.3 * ((shares - shares.mean()) ** 2).sum().sum()
+
+
 def test_each_kind_of_block_is_told_from_bookings(spark):
     march = {
         1: "#" * 10,
@@ -211,3 +232,24 @@ def test_a_planted_price_response_is_recovered(spark):
     assert abs(calm.slope + 0.1) < 3 * calm.standard_error < 0.15
     assert abs(tiny.slope + 0.5) < abs(tiny.own_slope + 0.5)
     assert tiny.standard_error > 5 * keen.standard_error
+    assert keen.has_evidence and keen.elasticity < -2
+    assert not tiny.has_evidence and tiny.elasticity is None
+
+
+def test_intervals_cover_zero_where_prices_have_no_effect(spark):
+    chance, rows = Random(8), []
+    for city in map(str, range(400)):
+        for listing in range(chance.randint(6, 8)):
+            # Stays book many nights at once, and now and then a price is a typo.
+            nights, demand = chance.randint(2, 12), chance.choice([0.05, 0.3, 0.9])
+            factor = 100 if chance.random() < 0.02 else math.exp(chance.gauss(0, 0.15))
+            outcome = "".join("#" if chance.random() < demand else "." for _ in range(nights))
+            rows += strip_rows("2024-01", listing, "2024-05", "." * nights, 100, city)
+            rows += strip_rows("2024-02", listing, "2024-05", "." * nights, 100 * factor, city)
+            rows += strip_rows("2024-03", listing, "2024-05", outcome, 100, city)
+    no_listings = frame(spark, [], TABLES["listing_snapshots"])
+    cities = as_pandas(price_response(no_listings, calendar_of(spark, rows)))
+    assert cities.nights.sum() == len(rows) / 3
+    assert 0.92 < (cities.own_slope.abs() < 1.96 * cities.own_error).mean() < 0.985
+    assert (cities.slope.abs() < 1.96 * cities.standard_error).mean() > 0.92
+    assert not cities.has_evidence.any()
