@@ -4,13 +4,15 @@ A listing's *change dates* are the dates on which it turns from open to booked o
 """
 
 from fractions import Fraction
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.components import connected_components
 from nightledger.operators.nights import listing_months, with_adjacent_days
-from nightledger.operators.scaling import checkpointed, lookup, spread, tiled_join
+from nightledger.operators.scaling import balanced_join, checkpointed, lookup, spread, tiled_join
 from nightledger.schemas import LISTING, SNAPSHOT
 
 # Calendars with fewer change dates than this agree too easily by chance.
@@ -21,8 +23,8 @@ _PATTERN = [*SNAPSHOT, "pattern"]
 # Sets are indexed in size classes, each this many times as large as the one before.
 _CLASS_GROWTH = 1.25
 
-# More slices per part give more signatures, each of which is rarer.
-_SLICES = 4
+# For parts that differ in 0, 1, 2, ... dates: a prime that gives at most 40 masks.
+_MODULI = (2, 13, 5, 3, 2)
 
 
 def change_dates(calendar: DataFrame) -> DataFrame:
@@ -100,6 +102,19 @@ def mirrored_listing_groups(calendar: DataFrame, min_changes: int = MIN_CHANGES)
 
 def _similar_patterns(patterns: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of different patterns that reach the threshold, each pair once."""
+    candidates = _candidates(patterns, threshold)
+    for side in "ab":
+        dates = patterns.selectExpr(*SNAPSHOT, f"pattern AS pattern_{side}", f"changes AS {side}")
+        candidates = balanced_join(candidates, dates, [*SNAPSHOT, f"pattern_{side}"], "inner")
+    shared = F.size(F.array_intersect("a", "b"))
+    either = F.size("a") + F.size("b") - shared
+    return candidates.where(_reaches(shared, either, threshold)).select(
+        *SNAPSHOT, "pattern_a", "pattern_b", (shared / either).alias("similarity")
+    )
+
+
+def _candidates(patterns: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of different patterns that share a signature and are near enough in size."""
     size = F.size("changes")
     largest_partner = F.floor(size.cast("bigint") * threshold.denominator / threshold.numerator)
     larger = _signatures(patterns, size, threshold).toDF(
@@ -108,50 +123,60 @@ def _similar_patterns(patterns: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = _signatures(patterns, largest_partner, threshold).toDF(
         *SNAPSHOT, "signature", "pattern_b", "size_b"
     )
-    candidates = (
+    return (
         tiled_join(checkpointed(larger), smaller, [*SNAPSHOT, "signature"], "pattern_a")
         .where("size_b < size_a OR (size_b = size_a AND pattern_b < pattern_a)")
         .where(_reaches(F.col("size_b"), F.col("size_a"), threshold))
         .select(*SNAPSHOT, "pattern_a", "pattern_b")
         .distinct()
     )
-    for side in "ab":
-        dates = patterns.selectExpr(*SNAPSHOT, f"pattern AS pattern_{side}", f"changes AS {side}")
-        candidates = candidates.join(dates, [*SNAPSHOT, f"pattern_{side}"])
-    shared = F.size(F.array_intersect("a", "b"))
-    either = F.size("a") + F.size("b") - shared
-    return candidates.where(_reaches(shared, either, threshold)).select(
-        *SNAPSHOT, "pattern_a", "pattern_b", (shared / either).alias("similarity")
-    )
 
 
 def _signatures(patterns: DataFrame, up_to_size: Column, threshold: Fraction) -> DataFrame:
     """Each pattern's signatures, for the size classes from its own through that of ``up_to_size``.
 
     Two sets of at most ``n`` dates with similarity ``t`` differ in at most ``2n(1-t)/(1+t)`` of
-    them. If all dates are dealt into more than half as many parts, the sets differ by at most one
-    date in some part, and so agree on all of that part but one slice. A signature is the hash of a
-    part without one slice. Similar sets are certain to share one, while unrelated sets would have
-    to agree on many dates at once. See Arasu et al., "Efficient Exact Set-Similarity Joins" (2006).
+    them. All dates are dealt into so many parts that some part holds at most four of those. A
+    signature is the hash of a part's dates under one of the :func:`_masks`, of which one is certain
+    to hide all differences. So similar sets share a signature, while unrelated sets would have to
+    agree in half of a part, which is some twenty dates between them, or in nearly all of a small
+    set. See Pagh, "Locality-sensitive Hashing without False Negatives" (2016).
     """
-    half_differing = (1 - threshold) / (1 + threshold)
+    differing = 2 * (1 - threshold) / (1 + threshold)
     size = F.size("changes")
     classes = F.sequence(*(F.ceil(F.log(_CLASS_GROWTH, bound)) for bound in (size, up_to_size)))
     class_limit = F.floor(F.pow(F.lit(_CLASS_GROWTH), "size_class"))
-    parts = F.floor(class_limit * half_differing.numerator / half_differing.denominator) + 1
-    in_part = F.expr("filter(changes, date -> pmod(hash(date), parts) = part)")
-    without_slice = F.expr(f"filter(in_part, date -> pmod(date, {_SLICES}) != slice)")
-    signature = F.xxhash64("size_class", "part", "slice", without_slice)
+    differences = F.floor(class_limit * differing.numerator / differing.denominator)
+    masks = F.lit([_masks(hidden) for hidden in range(len(_MODULI))])
+    in_part = "filter(changes, date -> pmod(hash(date), parts) = part)"
+    shown = "transform(in_part, date -> masks[int(pmod(xxhash64(date), size(masks)))])"
+    under_mask = F.expr("filter(in_part, (date, n) -> bit_get(shown[n], mask) = 1)")
     return (
         patterns.withColumn("size_class", F.explode(classes))
-        .withColumn("parts", parts)
+        .withColumns({"differences": differences, "size": size})
+        .withColumn("parts", F.expr(f"differences DIV {len(_MODULI)} + 1"))
+        .withColumn("masks", masks[F.expr("int(differences DIV parts)")])
         .withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-        .withColumns({"in_part": in_part, "size": size})
-        .withColumn("slice", F.explode(F.lit(list(range(_SLICES)))))
-        .select(*SNAPSHOT, signature, "pattern", "size")
+        .withColumn("in_part", F.expr(in_part))
+        .withColumn("shown", F.expr(shown))
+        .withColumn("mask", F.expr("explode(sequence(0, size(masks) - 1))"))
+        .select(*SNAPSHOT, F.xxhash64("size_class", "part", "mask", under_mask), "pattern", "size")
     )
 
 
+def _masks(hidden: int) -> list[int]:
+    """For each kind of date, the masks that show it, as bits. Some mask hides any ``hidden`` kinds.
+
+    Kinds and masks are the directions of a space with one dimension more than that, modulo a prime.
+    A mask hides the kinds that are orthogonal to it.
+    """
+    modulus = _MODULI[hidden]
+    vectors = product(range(modulus), repeat=hidden + 1)
+    directions = np.array([vector for vector in vectors if next(filter(None, vector), 0) == 1])
+    shows = directions @ directions.T % modulus != 0
+    return (shows << np.arange(len(directions))).sum(axis=1).tolist()
+
+
 def _reaches(numerator: Column, denominator: Column, threshold: Fraction) -> Column:
     scaled = numerator.cast("bigint") * threshold.denominator
     return scaled >= denominator.cast("bigint") * threshold.numerator

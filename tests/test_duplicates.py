@@ -1,10 +1,13 @@
 """The search for homes that are listed twice, against comparing every pair."""
 
+from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from nightledger.operators import duplicates
 from nightledger.operators.components import connected_components
 from nightledger.operators.duplicates import mirrored_listing_groups, similar_calendars
 from tests.helpers import calendar_of, frame, rows_of, strip_rows
@@ -34,6 +37,19 @@ def test_exactly_the_similar_pairs_are_found(spark, threshold):
     assert rows_of(found, "listing_a", "listing_b", "similarity") == expected
 
 
+def test_candidates_follow_the_twins_and_not_the_unrelated_pairs(spark):
+    chance, year, dates = Random(7), range(19_700, 20_065), []
+    for listing in range(8000):
+        own = dates[-1][1:] if listing % 10 == 9 else chance.sample(year, chance.randint(6, 60))
+        dates.append(sorted(own))
+    table = pa.table({"pattern": range(8000), "changes": pa.array(dates, pa.list_(pa.int32()))})
+    patterns = spark.createDataFrame(table).selectExpr("'a' city", "date'2024-01-01' snapshot", "*")
+    pairs = rows_of(duplicates._candidates(patterns, Fraction(4, 5)), "pattern_a", "pattern_b")
+    for listings in (2000, 4000, 8000):
+        twins, candidates = listings / 10, sum(max(pair) < listings for pair in pairs)
+        assert twins <= candidates < 1.25 * twins
+
+
 def test_links_from_different_snapshots_chain_into_one_group(spark):
     twins = {"2024-01": (5, 7), "2024-02": (7, 3), "2024-03": (8, 9), "2024-04": (4,)}
     rows = [
