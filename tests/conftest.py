@@ -53,6 +53,8 @@ def setting(spark: SparkSession) -> Iterator:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample archives."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
