@@ -68,9 +68,11 @@ def month_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_month(spark: SparkSession, folder: str) -> DataFrame:
-    """The month for which each city's next calendar is due."""
+    """The month for which each city's next calendar is due, also as year, month and label."""
     latest = Archive(spark, folder).calendar.groupBy("city").agg(F.max("snapshot").alias("latest"))
-    return latest.withColumn("due", dates.next_month("latest"))
+    due = dates.next_month("latest")
+    parts = {"year": F.year(due), "month": F.month(due), "label": dates.month_label(due)}
+    return latest.withColumns({"due": due, **parts})
 
 
 def month_gap(spark: SparkSession, folder: str) -> DataFrame:
