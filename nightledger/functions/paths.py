@@ -4,6 +4,7 @@ Paths are relative to the download folder, where a snapshot's files are called
 ``{city}/{YYYY}-{MM}-{kind}.csv.gz``.
 """
 
+import hashlib
 import re
 
 from pyspark.sql import Column
@@ -29,10 +30,16 @@ _NAME_ESCAPES = (
     ("(?s)^(?!.)", "", "%--"),
 )
 
+# File systems allow a name this many bytes. A longer one is replaced by this mark and its digest.
+_NAME_BYTES = 255
+_DIGEST_MARK = "%--"
+
 
 def snapshot_name(year: ColumnOrName, month: ColumnOrName, kind: ColumnOrName) -> Column:
-    """The stem ``YYYY-MM-kind`` of a snapshot's file."""
-    return F.concat(padded_month(F.make_date(year, month, F.lit(1))), F.lit("-"), kind)
+    """The stem ``YYYY-MM-kind`` of a snapshot's file; null if there is no such month."""
+    real = as_column(year).between(1, 9999) & as_column(month).between(1, 12)
+    first_day = F.when(real, F.make_date(year, month, F.lit(1)))
+    return F.concat(padded_month(first_day), F.lit("-"), kind)
 
 
 def parse_snapshot_name(name: ColumnOrName) -> Column:
@@ -80,6 +87,25 @@ def stored_name(city: str) -> str:
     return city
 
 
+def city_file(city: ColumnOrName, suffix: str) -> Column:
+    """The name of a city's own file, which is a digest if the city's name would be too long."""
+    name = F.concat(city_to_name(city), F.lit(suffix))
+    digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(city, 256), F.lit(suffix))
+    return F.when(F.octet_length(name) <= _NAME_BYTES, name).otherwise(digest)
+
+
+def stored_file(city: str, suffix: str) -> str:
+    """What :func:`city_file` gives for one city."""
+    if len((name := stored_name(city) + suffix).encode()) <= _NAME_BYTES:
+        return name
+    return _DIGEST_MARK + hashlib.sha256(city.encode()).hexdigest() + suffix
+
+
+def is_digest_name(name: ColumnOrName) -> Column:
+    """Whether :func:`city_file` made a name that does not tell its city."""
+    return as_column(name).rlike(f"^{_DIGEST_MARK}[0-9a-f]{{64}}")
+
+
 def name_to_city(name: ColumnOrName) -> Column:
     """The inverse of :func:`city_to_name`."""
     city = as_column(name)

@@ -1,9 +1,9 @@
 """Catalogs, download plans and manifests."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.paths import city_to_name
+from nightledger.functions.paths import city_file
 from nightledger.schemas import MANIFEST_HEADER
 from nightledger.sinks.files import CSV_DIALECT, write_csv_files, write_files
 
@@ -11,13 +11,14 @@ from nightledger.sinks.files import CSV_DIALECT, write_csv_files, write_files
 def write_catalog(entries: DataFrame, root: str) -> None:
     """Write each city's entries, in order, as the JSON array ``{city}.json``."""
     entry = F.concat(F.lit("\n  "), F.to_json(F.struct("url", "date", "city", "file")))
-    parts = entries.select(_city_file(".json").alias("path"), entry.alias("text"), "ordinal")
+    path = city_file("city", ".json")
+    parts = entries.select(path.alias("path"), entry.alias("text"), "ordinal")
     write_files(parts, root, order_by=["ordinal"], header="[", separator=",", footer="\n]\n")
 
 
 def restore_catalogs(catalogs: DataFrame, root: str) -> None:
     """Turn an archive table of ``(city, body)`` rows back into a folder of catalog files."""
-    parts = catalogs.select(_city_file(".json").alias("path"), F.col("body").alias("text"))
+    parts = catalogs.select(city_file("city", ".json").alias("path"), F.col("body").alias("text"))
     write_files(parts.where(F.col("text").isNotNull()), root, footer="\n")
 
 
@@ -25,14 +26,10 @@ def write_city_lists(rows: DataFrame, cities: DataFrame, root: str, order_by: st
     """Write ``{city}.csv`` for each of ``cities``; one that has no rows gets an empty list."""
     columns = [name for name in rows.columns if name != "city"]
     rows = rows.unionByName(cities.select("city").distinct(), allowMissingColumns=True)
-    write_csv_files(rows, root, _city_file(".csv"), columns, order_by)
+    write_csv_files(rows, root, city_file("city", ".csv"), columns, order_by)
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
     """Write a link manifest as CSV with a header. ``path`` must not exist yet."""
     titled = manifest.withColumnsRenamed({title.lower(): title for title in MANIFEST_HEADER})
     titled.write.options(header=True, **CSV_DIALECT).csv(path)
-
-
-def _city_file(suffix: str) -> Column:
-    return F.concat(city_to_name("city"), F.lit(suffix))

@@ -1,10 +1,12 @@
 """Catalog folders and link manifests."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger import storage
-from nightledger.functions.paths import name_to_city, stored_name
+from nightledger.functions.paths import is_digest_name, name_to_city, stored_file
 from nightledger.operators.catalog import catalog_entries
 from nightledger.schemas import MANIFEST_HEADER, require_columns
 from nightledger.sources.folders import read_folder
@@ -13,11 +15,11 @@ from nightledger.sources.folders import read_folder
 def catalog_files(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
     """The ``city`` and ``body`` of each ``{city}.json`` in a folder, or of one city's."""
     reader = spark.read.format("text").option("wholetext", True)
-    only = None if city is None else f"{stored_name(city)}.json"
+    only = None if city is None else stored_file(city, ".json")
     files = read_folder(spark, reader, "body string", root, only, "*.json")
-    return files.where(~F.col("path").contains("/")).select(
-        name_to_city(F.regexp_replace("path", r"\.json\z", "")).alias("city"), "body"
-    )
+    named = name_to_city(F.regexp_replace("path", r"\.json\z", ""))
+    owner = F.when(is_digest_name("path"), F.get_json_object("body", "$[0].city")).otherwise(named)
+    return files.where(~F.col("path").contains("/")).select(owner.alias("city"), "body")
 
 
 def scan_catalog(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
@@ -33,7 +35,7 @@ def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"there is no manifest at {path}")
     # With a null marker that never occurs, only an unquoted empty cell is null and "" stays text.
     manifest = spark.read.options(
-        header=True, enforceSchema=False, multiLine=True, escape='"', nullValue="\0"
+        header=True, enforceSchema=False, multiLine=True, escape='"', nullValue=uuid.uuid4().hex
     ).csv(storage.literal_path(path))
     require_columns(manifest, dict.fromkeys(MANIFEST_HEADER, "string"), "manifest")
     return manifest.withColumnsRenamed({title: title.lower() for title in MANIFEST_HEADER})

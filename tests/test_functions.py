@@ -141,3 +141,10 @@ def test_values_in_a_filter_need_no_quoting(check):
     awkward = ["it's", "a\\", "${spark.master}", "é"]
     cases = dict.fromkeys(awkward, True) | {"a": False, None: None}
     check(lambda _: text.is_among("cell", [*awkward, None], "string"), cases)
+
+
+def test_an_impossible_month_has_no_snapshot_name(check):
+    def name(month):
+        return paths.snapshot_name(F.lit(2024), month.cast("int"), F.lit("calendar"))
+
+    check(name, {"12": "2024-12-calendar", "13": None, "0": None, None: None})
