@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
@@ -14,8 +15,9 @@ from nightledger.storage import shared_folder
 BROADCAST_SETTING = "spark.nightledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# The most keys that are worth turning into a scan filter.
+# The most keys that a scan filter lists one by one. More are hashed into this many bits.
 MAX_FILTER_KEYS = 10_000
+_FILTER_BITS = 2**21
 
 # Up to this estimated size, Spark itself broadcasts a table by default.
 _PLAINLY_SMALL_BYTES = 10 * 2**20
@@ -64,10 +66,18 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if estimated_bytes(table) <= min(limit, _PLAINLY_SMALL_BYTES):
         return F.broadcast(table)
-    table = checkpointed(table)
+    table = table if _is_stored(table) else checkpointed(table)
     return F.broadcast(table) if measured_bytes(table) <= limit else table
 
 
+def _is_stored(df: DataFrame) -> bool:
+    """Whether a frame only picks rows and columns of a checkpoint, and so is cheap to reread."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRDD" and plan.rdd().isCheckpointed()
+
+
 def balanced_join(
     facts: DataFrame,
     table: DataFrame,
@@ -98,14 +108,15 @@ def lookup(
 def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps the rows whose keys occur in ``wanted`` as it is now.
 
-    If the keys are few, their values become filters with which the scan skips whole partitions.
-    A semi-join settles whatever those leave open.
+    The keys become filters with which the scan skips whole partitions and files: their values if
+    they are few, and otherwise a bitmap of their hashes. A semi-join settles what those leave open.
     """
     wanted = wanted.select(*keys).distinct()
     few = wanted.limit(MAX_FILTER_KEYS + 1).toArrow()
     if few.num_rows > MAX_FILTER_KEYS:
         many = checkpointed(wanted)
-        return lambda df: lookup(df, many, keys, "left_semi")
+        may_occur = _hashes_among(many)
+        return lambda df: lookup(df.where(may_occur), many, keys, "left_semi")
     filters = [is_among(key, few[key].unique().to_pylist(), kind) for key, kind in wanted.dtypes]
 
     def keep(df: DataFrame) -> DataFrame:
@@ -117,6 +128,17 @@ def key_filter(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame],
     return keep
 
 
+def _hashes_among(keys: DataFrame) -> Column:
+    """A condition of fixed size that all rows of ``keys`` meet, and few others."""
+    typed = (F.col(name).cast(data_type) for name, data_type in keys.dtypes)
+    slot = F.pmod(F.xxhash64(*typed), _FILTER_BITS).cast("int")
+    bits = np.zeros(_FILTER_BITS, bool)
+    bits[keys.select(slot).distinct().toArrow()[0].to_numpy()] = True
+    bitmap = F.lit(np.packbits(bits, bitorder="little").tobytes())
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(slot, 3) + 1, 1)), 16, 10).cast("int")
+    return F.bit_get(byte, slot % 8) == 1
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input out to all cores, for steps whose cost lies in the work per row.
 

@@ -18,10 +18,11 @@ from nightledger.sources.tables import read_table
 def update_current_calendar(new_rows: DataFrame, table: str) -> DataFrame:
     """Upsert calendar rows into the table of each night's last known state, and return it.
 
-    Rows may come in any order and more than once. Only the stay months they touch are rewritten.
+    Rows may come in any order and more than once. Only the stay months that they touch in their own
+    cities are rewritten.
     """
     states = nights.night_states(new_rows)
-    upsert(states, table, ["stay_month"], nights.merge_night_states)
+    upsert(states, table, ["city", "stay_month"], nights.merge_night_states)
     return nights.latest_night_state(read_table(new_rows.sparkSession, table, states.schema))
 
 
