@@ -1,6 +1,6 @@
 """How one day of the year looked from every snapshot."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.schemas import SNAPSHOT
@@ -18,9 +18,19 @@ def with_file_date(summary: DataFrame) -> DataFrame:
 
 def on_month_day(df: DataFrame, month: int, day: int) -> DataFrame:
     """The rows dated on that month and day of any year. An impossible day matches nothing."""
-    return df.where((F.month("date") == month) & (F.dayofmonth("date") == day))
+    return df.where(_falls_on(month, day))
 
 
 def day_history(summary: DataFrame, month: int, day: int) -> DataFrame:
     """The summary rows of one day of the year, each with the date from which it was seen."""
-    return on_month_day(with_file_date(summary), month, day)
+    # A snapshot has that day once a year, so its other rows shrink to one date before the shuffle.
+    chosen = F.collect_list(F.when(_falls_on(month, day), F.struct(*summary.columns)))
+    return (
+        summary.groupBy(*SNAPSHOT)
+        .agg(chosen.alias("chosen"), F.min("date").alias("calendar_file_date"))
+        .select(F.inline("chosen"), "calendar_file_date")
+    )
+
+
+def _falls_on(month: int, day: int) -> Column:
+    return (F.month("date") == month) & (F.dayofmonth("date") == day)

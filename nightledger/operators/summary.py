@@ -1,17 +1,19 @@
 """Availability and price statistics per stay date.
 
-Figures that rank or trim prices start from a histogram with one row per stay date and distinct
-price. It is built in a single scan with map-side combining, so a date's share of the later steps
-depends on how many different prices it has, not on how many rows.
+The summary reads the calendar twice. The first pass counts each date's nights and finds its mean
+price, and the second describes the offers at or above that mean. Both combine rows before they are
+shuffled, so no task ever holds a date's rows.
 """
 
 import re
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.functions.money import cents_to_double, exact_sum, price_cents, reaches_mean
+from nightledger.functions.money import cents_to_double, exact_sum, price_cents
 from nightledger.functions.numbers import available_ratio, booked_nights
 from nightledger.functions.text import reusable
 from nightledger.operators.calendar import (
@@ -25,7 +27,7 @@ from nightledger.operators.calendar import (
 )
 from nightledger.operators.listings import QUALITY_THRESHOLD, listing_weights
 from nightledger.operators.quantiles import quantile, with_places
-from nightledger.operators.scaling import lookup
+from nightledger.operators.scaling import checkpointed, lookup
 from nightledger.schemas import DAY, SNAPSHOT, SUMMARY
 
 PRICE_STATISTICS = ["min_price", "max_price", "mean_price", "std_price", "total_accommodates"]
@@ -65,18 +67,45 @@ def daily_summary(
     end of the market only: the open rows priced at or above that date's mean. A date with nothing
     on offer has no row unless ``keep_sold_out`` is set.
     """
-    cents, available = F.col("cents"), F.col("available")
-    above_mean = reaches_mean(cents, available, Window.partitionBy(*DAY))
-    histogram = _with_peak(price_histogram(listings, calendar, threshold)).withColumn(
-        "cents", F.when(above_mean, cents)
-    )
-    days = histogram.groupBy(*DAY).agg(
-        F.sum("available").alias("available"),
-        F.sum("total").alias("total"),
-        *_price_statistics(),
-        F.sum(F.when(cents.isNotNull(), F.col("capacity"))).alias("total_accommodates"),
-    )
-    return _finish_counts(only_listed(days, listings), keep_sold_out).select(*SUMMARY)
+    return SummaryPasses(listings, calendar, threshold).summary(keep_sold_out)
+
+
+@dataclass(frozen=True)
+class SummaryPasses:
+    """The steps of :func:`daily_summary`, for jobs that have a use for the first pass too."""
+
+    listings: DataFrame
+    calendar: DataFrame
+    threshold: float = QUALITY_THRESHOLD
+
+    @cached_property
+    def days(self) -> DataFrame:
+        """The counts, least price above the mean and top price of every date, the null one too."""
+        cents, copies = F.col("cents"), F.col("copies")
+        rows = self.calendar.withColumn("cents", asking_cents())
+        days = (
+            with_weights(rows, self._weights.where(copies > 1))
+            .groupBy(*DAY)
+            .agg(*_night_counts(), *_price_totals(), F.max(cents).alias("peak"))
+        )
+        return checkpointed(days.select(*DAY, "available", "total", "peak", _least_above()))
+
+    def summary(self, keep_sold_out: bool = False) -> DataFrame:
+        bounds = self.days.where("date IS NOT NULL AND peak IS NOT NULL").drop("available", "total")
+        priced = offers(self.calendar).select(*DAY, "listing_id", "cents")
+        above_mean = lookup(priced, bounds, DAY, "inner").where("cents >= least_above")
+        statistics = (
+            with_weights(above_mean, self._weights)
+            .withColumnRenamed("copies", "available")
+            .groupBy(*DAY)
+            .agg(*_price_statistics(), F.sum("capacity").alias("total_accommodates"))
+        )
+        days = attach_price_stats(only_listed(dated(self.days), self.listings), statistics)
+        return _finish_counts(days, keep_sold_out).select(*SUMMARY)
+
+    @cached_property
+    def _weights(self) -> DataFrame:
+        return checkpointed(listing_weights(self.listings, self.threshold))
 
 
 def price_stats(
@@ -131,7 +160,8 @@ def custom_price_stats(
 
     ``aggregates`` maps each output column to one of ``count``, ``distinct``, ``sum``, ``min``,
     ``max``, ``mean``, ``std``, ``median``, ``capacity`` or a percentile such as ``p90``. Any Spark
-    aggregate over the columns of :func:`price_histogram` may stand in place of a name.
+    aggregate over the columns of :func:`price_histogram` may stand in place of a name. Only
+    ``std`` and percentiles bring a date's distinct prices together.
     """
     if not aggregates:
         raise ValueError("name at least one aggregate")
@@ -139,7 +169,7 @@ def custom_price_stats(
         (price_aggregate(choice) if isinstance(choice, str) else choice).alias(name)
         for name, choice in aggregates.items()
     ]
-    histogram = _histogram(offers(dated(calendar)), listing_weights(listings, threshold))
+    histogram = price_histogram(listings, calendar, threshold)
     ranked = with_places(_with_peak(histogram), DAY, "cents", "available")
     return only_listed(ranked.groupBy(*DAY).agg(*columns), listings)
 
@@ -152,15 +182,12 @@ def attach_daily_mean(
     totals = (
         with_weights(priced, _repeated_listings(listings, threshold))
         .groupBy(*DAY)
-        .agg(
-            exact_sum(F.col("cents"), F.col("copies")).alias("sum_cents"),
-            F.sum("copies").alias("nights"),
-        )
+        .agg(*_price_totals())
     )
     means = only_listed(totals, listings).select(
         *DAY,
-        (cents_to_double("sum_cents") / F.col("nights")).alias("day_mean"),
-        F.expr("sum_cents div nights + if(sum_cents % nights > 0, 1, 0)").alias("least_above"),
+        cents_to_double(F.col("sum_cents").cast("double") / F.col("nights")).alias("day_mean"),
+        _least_above(),
     )
     return with_qualifying_rows(lookup(priced, means, DAY, "inner"), listings, threshold).select(
         *DAY,
@@ -181,12 +208,12 @@ def above_mean_nights(
 def price_histogram(
     listings: DataFrame, calendar: DataFrame, threshold: float = QUALITY_THRESHOLD
 ) -> DataFrame:
-    """``available`` and ``total`` nights and guest ``capacity`` per date and price in ``cents``.
-
-    Booked and unpriced rows are gathered under null cents.
-    """
-    rows = dated(calendar).withColumn("cents", asking_cents())
-    return _histogram(rows, listing_weights(listings, threshold))
+    """The ``available`` nights and their guest ``capacity`` per date and price in ``cents``."""
+    return (
+        with_weights(offers(dated(calendar)), listing_weights(listings, threshold))
+        .groupBy(*DAY, "cents")
+        .agg(F.sum("copies").alias("available"), F.sum("capacity").alias("capacity"))
+    )
 
 
 @reusable
@@ -208,7 +235,9 @@ def price_aggregate(name: str) -> Column:
         case "sum":
             return F.sum(cents.cast("double") * weight) / 100
         case "mean":
-            return price_aggregate("sum") / F.sum(weight)
+            mean = F.sum(cents.cast("double") * weight) / F.sum(weight)
+            # The sum of absurd prices is rounded, which must not push their mean out of range.
+            return cents_to_double(F.least(F.greatest(mean, F.min(cents)), F.max(cents)))
         case "std":
             # Measured from the date's top price, the squares stay small enough not to cancel out.
             offset = (cents - F.col("peak")).cast("double")
@@ -228,12 +257,15 @@ def only_listed(aggregated: DataFrame, listings: DataFrame) -> DataFrame:
     return lookup(aggregated, listings.select(*SNAPSHOT).distinct(), SNAPSHOT, "inner")
 
 
-def _histogram(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    return (
-        with_weights(rows, weights)
-        .groupBy(*DAY, "cents")
-        .agg(*_night_counts(), F.sum("capacity").alias("capacity"))
-    )
+def _price_totals() -> list[Column]:
+    cents, copies = F.col("cents"), F.col("copies")
+    nights = F.sum(F.when(cents.isNotNull(), copies))
+    return [exact_sum(cents, copies).alias("sum_cents"), nights.alias("nights")]
+
+
+def _least_above() -> Column:
+    """The exact mean price, rounded up to whole cents."""
+    return F.expr("sum_cents div nights + if(sum_cents % nights > 0, 1, 0)").alias("least_above")
 
 
 def _with_peak(histogram: DataFrame) -> DataFrame:
