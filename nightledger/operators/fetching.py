@@ -81,6 +81,33 @@ def reconcile_manifest(
     )
 
 
+def destination_plan(entries: DataFrame, manifest: DataFrame, landed: DataFrame) -> DataFrame:
+    """Each wanted file, the ``source`` that wants it, and whether to ``fetch`` or ``skip`` it."""
+    wanted = union_snapshots(
+        entries.where(is_fetchable()).select("destination", F.lit(True).alias("catalogued")),
+        with_manifest_destination(manifest).select("destination", F.lit(False).alias("catalogued")),
+    )
+    source = F.when(F.bool_and("catalogued"), "catalog").when(F.bool_or("catalogued"), "both")
+    return (
+        wanted.where(F.col("destination").isNotNull())
+        .groupBy("destination")
+        .agg(source.otherwise("manifest").alias("source"))
+        .join(landed.selectExpr("path AS destination", "length"), "destination", "left")
+        .selectExpr("destination", "source", "if(length IS NULL, 'fetch', 'skip') action", "length")
+    )
+
+
+def with_refetch_url(statuses: DataFrame, entries: DataFrame) -> DataFrame:
+    """Give each file whose ``status`` is not ``ok`` the first catalog link that leads to it."""
+    links = (
+        entries.where(is_fetchable())
+        .groupBy(F.col("destination").alias("path"))
+        .agg(F.min(F.struct("ordinal", "url"))["url"].alias("refetch_url"))
+    )
+    only_if_faulty = F.when(F.col("status") != "ok", F.col("refetch_url"))
+    return statuses.join(links, "path", "left").withColumn("refetch_url", only_if_faulty)
+
+
 def merged_fetch_queue(entries: DataFrame, manifest: DataFrame, landed: DataFrame) -> DataFrame:
     """The distinct links of catalogs and manifest for each missing file, the catalog's first."""
     from_catalog = entries.where(is_fetchable()).select("destination", "url", "ordinal")

@@ -4,6 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger import storage
 from nightledger.operators import fetching
 from nightledger.operators.catalog import (
     catalog_entries,
@@ -14,8 +15,10 @@ from nightledger.operators.catalog import (
 )
 from nightledger.operators.scaling import checkpointed
 from nightledger.sinks.acquisition import write_catalog, write_city_lists, write_manifest
+from nightledger.sinks.files import move_files
 from nightledger.sinks.tables import set_aside, write_run
 from nightledger.sources.acquisition import catalog_files, scan_catalog, scan_manifest
+from nightledger.sources.folders import gzip_statuses, landed_files
 
 
 def publish_catalogs(pages: DataFrame, catalogs: str, strict: bool = False) -> DataFrame:
@@ -56,6 +59,35 @@ def plan_fetches(
     return plan
 
 
+def plan_from_folder(entries: DataFrame, manifest: DataFrame, downloads: str) -> DataFrame:
+    """Which of the files that catalogs and manifest want are still missing from a live folder.
+
+    Any file counts as present, even an empty one. An absent folder holds none.
+    """
+    landed = landed_files(entries.sparkSession, downloads)
+    return fetching.destination_plan(entries, manifest, landed)
+
+
+def repair_downloads(entries: DataFrame, downloads: str, quarantine: str) -> DataFrame:
+    """Set aside the downloads that do not unpack, since they would block their own refetch.
+
+    Each run gets a new folder under ``quarantine``. It first lists the faulty files in ``refetch``
+    and only then moves them, whole, to ``files``, so a stop loses neither a file nor an entry.
+    Returns every file with its ``status``.
+    """
+    spark, run = entries.sparkSession, storage.run_folder(quarantine)
+    inside = storage.join(storage.qualified_uri(spark, downloads), "")
+    if storage.qualified_uri(spark, run).startswith(inside):
+        raise ValueError("the quarantine must lie outside the download folder")
+    statuses = gzip_statuses(landed_files(spark, downloads), downloads)
+    report = checkpointed(fetching.with_refetch_url(statuses, entries))
+    faulty = report.where("status != 'ok'").drop("unpacked_bytes")
+    if not faulty.isEmpty():
+        faulty.write.json(storage.join(run, "refetch"))
+        move_files(faulty, downloads, storage.join(run, "files"))
+    return report
+
+
 def crawl_to_work_orders(
     pages: DataFrame, landed: DataFrame, catalogs: str, work_orders: str
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """Jobs that build the stored summaries and answer from them.
 
 ``source`` is a download folder or a pair of loaded tables, and ``results`` is the results folder.
+A quality ``threshold`` that is given to any job is recorded there, and jobs that are given none go
+on with the recorded one.
 """
 
 import datetime
@@ -14,7 +16,7 @@ from nightledger.operators.history import day_history
 from nightledger.operators.listings import QUALITY_THRESHOLD
 from nightledger.operators.scaling import checkpointed, lookup
 from nightledger.operators.snapshots import landed_before, select_snapshot, snapshot_date
-from nightledger.operators.summary import daily_summary
+from nightledger.operators.summary import SummaryPasses
 from nightledger.operators.vintages import (
     HORIZON_MONTHS,
     booking_vintages,
@@ -22,18 +24,15 @@ from nightledger.operators.vintages import (
     matrix_lines,
 )
 from nightledger.schemas import SNAPSHOT, SUMMARY, ddl
-from nightledger.sinks.results import write_summaries, write_vintages
+from nightledger.sinks.results import write_summaries, write_threshold, write_vintages
 from nightledger.sinks.tables import set_aside
-from nightledger.sources.results import scan_summaries
+from nightledger.sources.results import scan_summaries, stored_snapshots, stored_threshold
 from nightledger.sources.snapshots import LoadedSnapshots, SnapshotSource
 from nightledger.sources.tables import empty_frame, read_table
 
 logger = logging.getLogger(__name__)
 
-# How far before the newest processed row a refresh still looks for rows that it has not seen.
-LOOKBACK = datetime.timedelta(days=35)
-
-_PROGRESS = "city string, snapshot date, kind string, landed_at timestamp"
+_PROGRESS = "city string, snapshot date, kind string, landed_at timestamp, rows bigint"
 
 
 class IncompleteSnapshot(LookupError):
@@ -41,18 +40,19 @@ class IncompleteSnapshot(LookupError):
 
 
 def store_summaries(
-    source: SnapshotSource, results: str, threshold: float = QUALITY_THRESHOLD
+    source: SnapshotSource, results: str, threshold: float | None = None
 ) -> DataFrame:
     """Summarize and store every complete snapshot of ``source``, and report the others.
 
     Returns each snapshot with the ``problem`` for which it was skipped, if any.
     """
-    status = checkpointed(source.status())
+    threshold = _settled_threshold(source.spark, results, threshold)
+    passes = SummaryPasses(source.listings, source.calendar, threshold)
+    status = checkpointed(source.status(passes.days))
     set_aside(status.where(F.col("problem").isNotNull()), results, "skipped_snapshots")
     complete = status.where(F.col("problem").isNull())
     if not complete.isEmpty():
-        summary = daily_summary(source.listings, source.calendar, threshold)
-        write_summaries(summary, results, complete)
+        write_summaries(passes.summary(), results, complete)
     return status
 
 
@@ -63,7 +63,7 @@ def summarize_month(
     year: int | str,
     month: int | str,
     strict: bool = False,
-    threshold: float = QUALITY_THRESHOLD,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Store and return the summary of one snapshot.
 
@@ -86,7 +86,7 @@ def summarize_all_months(
     source: SnapshotSource,
     results: str,
     city: str | None = None,
-    threshold: float = QUALITY_THRESHOLD,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Recompute every snapshot of one city or of all, and return their stored summaries."""
     store_summaries(source.select(city), results, threshold)
@@ -94,7 +94,7 @@ def summarize_all_months(
 
 
 def build_missing_summaries(
-    source: SnapshotSource, results: str, city: str | None = None
+    source: SnapshotSource, results: str, city: str | None = None, threshold: float | None = None
 ) -> DataFrame:
     """Summarize the snapshots that have no stored rows yet, and return their status.
 
@@ -102,38 +102,40 @@ def build_missing_summaries(
     """
     source = source.select(city)
     if storage.exists(source.spark, results):
-        stored = _stored_snapshots(source.spark, results, city)
-        source = source.only(source.snapshots().join(stored, SNAPSHOT, "left_anti"))
-    return store_summaries(source, results)
+        stored = stored_snapshots(source.spark, results, city)
+        source = source.only(checkpointed(source.snapshots().join(stored, SNAPSHOT, "left_anti")))
+    return store_summaries(source, results, threshold)
 
 
 def load_or_build_summaries(
-    source: SnapshotSource, results: str, city: str | None = None, refresh: bool = False
+    source: SnapshotSource,
+    results: str,
+    city: str | None = None,
+    refresh: bool = False,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Return the stored summaries after building the missing ones, or all of them on ``refresh``.
 
     ``origin`` says whether a row was ``built`` by this run or ``reused``.
     """
     if refresh:
-        status = store_summaries(source.select(city), results)
+        status = store_summaries(source.select(city), results, threshold)
     else:
-        status = build_missing_summaries(source, results, city)
-    built = status.where("problem IS NULL").select(*SNAPSHOT, F.lit("built").alias("origin"))
-    stored = scan_summaries(source.spark, results, city)
-    return lookup(stored, built, SNAPSHOT).fillna({"origin": "reused"})
+        status = build_missing_summaries(source, results, city, threshold)
+    return _with_origin(scan_summaries(source.spark, results, city), status)
 
 
 def refresh_changed_summaries(
     tables: LoadedSnapshots,
     results: str,
     until: datetime.datetime | None = None,
-    lookback: datetime.timedelta = LOOKBACK,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Recompute the snapshots that have received rows since the last refresh.
 
-    How far each table has been processed is recorded per snapshot, and only after the summaries
-    are stored, so a stopped refresh is simply done again. Rows from ``until`` on wait for the next
-    run. Rows may be loaded out of order, if they landed within ``lookback`` of the newest so far.
+    Each snapshot's number of rows and newest arrival are recorded, so a row counts however old its
+    time stamp is. That happens only after the summaries are stored, so a stopped refresh is simply
+    done again. Rows from ``until`` on wait for the next run.
 
     Returns the stored summaries with the ``action`` taken: ``kept``, ``replaced`` or ``added``.
     """
@@ -141,18 +143,14 @@ def refresh_changed_summaries(
     if until is not None:
         tables = tables.where(landed_before(until))
     processed = read_table(spark, progress, _PROGRESS)
-    newest = processed.agg(F.max(F.unix_micros("landed_at"))).first()[0]
-    recent = tables
-    if newest is not None:
-        recent = tables.where(F.col("landed_at") > F.timestamp_micros(F.lit(newest)) - lookback)
-    news = checkpointed(recent.arrivals().join(processed, processed.columns, "left_anti"))
+    news = checkpointed(tables.arrivals().join(processed, processed.columns, "left_anti"))
     touched = news.select(*SNAPSHOT).distinct()
+    stored = stored_snapshots(spark, results).withColumn("action", F.lit("replaced"))
+    actions = checkpointed(touched.join(stored, SNAPSHOT, "left").fillna({"action": "added"}))
 
-    stored = _stored_snapshots(spark, results).withColumn("action", F.lit("replaced"))
-    store_summaries(tables if newest is None else tables.only(touched), results)
+    is_first_run = not storage.exists(spark, progress)
+    store_summaries(tables if is_first_run else tables.only(touched), results, threshold)
     news.write.parquet(progress, mode="append")
-
-    actions = touched.join(stored, SNAPSHOT, "left").fillna({"action": "added"})
     return lookup(scan_summaries(spark, results), actions, SNAPSHOT).fillna({"action": "kept"})
 
 
@@ -162,19 +160,26 @@ def trace_day(
     month: int,
     day: int,
     city: str | None = None,
-    recompute: bool = True,
+    threshold: float | None = None,
 ) -> DataFrame:
-    """One day of the year as every snapshot saw it.
-
-    All summaries are computed afresh first, or only the missing ones if ``recompute`` is off.
-    """
-    if recompute:
-        store_summaries(source.select(city), results)
-    else:
-        build_missing_summaries(source, results, city)
+    """One day of the year as every snapshot saw it, from summaries that are computed afresh."""
+    store_summaries(source.select(city), results, threshold)
     return trace_stored_day(source.spark, results, month, day, city)
 
 
+def trace_day_reusing(
+    source: SnapshotSource,
+    results: str,
+    month: int,
+    day: int,
+    city: str | None = None,
+    threshold: float | None = None,
+) -> DataFrame:
+    """Like :func:`trace_day`, but only missing summaries are ``built``; the rest are ``reused``."""
+    status = build_missing_summaries(source, results, city, threshold)
+    return _with_origin(trace_stored_day(source.spark, results, month, day, city), status)
+
+
 def trace_stored_day(
     spark: SparkSession, results: str, month: int, day: int, city: str | None = None
 ) -> DataFrame:
@@ -183,19 +188,34 @@ def trace_stored_day(
 
 
 def publish_vintage_reports(
-    source: SnapshotSource, results: str, city: str | None = None, horizon: int = HORIZON_MONTHS
+    source: SnapshotSource,
+    results: str,
+    city: str | None = None,
+    horizon: int = HORIZON_MONTHS,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Write the vintage report of one city or of all, building any missing summaries first.
 
     Returns the cells of the reports.
     """
-    build_missing_summaries(source, results, city)
+    build_missing_summaries(source, results, city, threshold)
     vintages = booking_vintages(scan_summaries(source.spark, results, city), horizon)
     lines = checkpointed(matrix_lines(vintages))
     write_vintages(lines, results)
     return matrix_cells(lines)
 
 
-def _stored_snapshots(spark: SparkSession, results: str, city: str | None = None) -> DataFrame:
-    """The snapshots with stored rows, fixed now so that later writes do not change them."""
-    return checkpointed(scan_summaries(spark, results, city).select(*SNAPSHOT).distinct())
+def _with_origin(stored: DataFrame, status: DataFrame) -> DataFrame:
+    built = status.where("problem IS NULL").select(*SNAPSHOT, F.lit("built").alias("origin"))
+    return lookup(stored, built, SNAPSHOT).fillna({"origin": "reused"})
+
+
+def _settled_threshold(spark: SparkSession, results: str, given: float | None) -> float:
+    recorded = stored_threshold(spark, results)
+    earlier = QUALITY_THRESHOLD if recorded is None else recorded
+    if given is None or given == earlier:
+        return earlier
+    if storage.exists(spark, results):
+        logger.warning("summaries that are not rebuilt now keep their threshold of %s", earlier)
+    write_threshold(spark, results, given)
+    return given

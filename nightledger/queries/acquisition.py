@@ -76,6 +76,12 @@ def fetch_plan(spark: SparkSession, folder: str, city: str | None = None) -> Dat
     return jobs.plan_fetches(archive.catalog, archive.landed, scratch_folder(spark, "plans"), city)
 
 
+def plan_from_download_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file that catalogs or manifest want, and whether the download folder has it already."""
+    archive = Archive(spark, folder)
+    return jobs.plan_from_folder(archive.catalog, archive.manifest, _unpacked_downloads(archive))
+
+
 def crawl_to_fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """From crawled pages through fresh catalogs to one work order per missing file."""
     archive = Archive(spark, folder)
@@ -124,10 +130,9 @@ def landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_download_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The city, name and size of each file in a folder of unpacked downloads."""
-    unpacked = scratch_folder(spark, "unpacked")
-    restore_files(Archive(spark, folder).table("snapshot_files"), unpacked, compress=False)
-    return folders.landed_files(spark, unpacked).select(
+    """The city, name and size of each file that has content in a folder of unpacked downloads."""
+    files = folders.landed_files(spark, _unpacked_downloads(Archive(spark, folder)))
+    return files.where(F.col("length") > 0).select(
         "path", city_folder("path").alias("city"), file_name("path").alias("file_name"), "length"
     )
 
@@ -157,6 +162,12 @@ def download_lag(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.download_lag(archive.catalog, archive.landed)
 
 
+def _unpacked_downloads(archive: Archive) -> str:
+    root = scratch_folder(archive.spark, "unpacked")
+    restore_files(archive.table("snapshot_files"), root, compress=False)
+    return root
+
+
 def _manifest_file(archive: Archive) -> str:
     path = scratch_folder(archive.spark, "manifests")
     sinks.write_manifest(archive.manifest, path)

@@ -12,7 +12,9 @@ from nightledger.plans import summaries as jobs
 from nightledger.queries.archive import CUTOFF, Archive
 from nightledger.schemas import DAY
 from nightledger.sinks import results as result_sinks
+from nightledger.sinks.files import restore_files
 from nightledger.sources import results as result_sources
+from nightledger.sources.downloads import DownloadFolder
 from nightledger.sources.folders import landed_files
 from nightledger.storage import scratch_folder
 
@@ -62,6 +64,24 @@ def day_history_from_store(
     return jobs.trace_stored_day(spark, results, month, day)
 
 
+def day_history_from_files(
+    spark: SparkSession,
+    folder: str,
+    month: int = 6,
+    day: int = 1,
+    city: str | None = None,
+    first_run: datetime.datetime = CUTOFF,
+) -> DataFrame:
+    """One day of the year, reusing the summaries of the early files and building the others."""
+    files = Archive(spark, folder).table("snapshot_files")
+    early = snapshots.landed_before(first_run)
+    downloads, results = scratch_folder(spark, "downloads"), scratch_folder(spark, "results")
+    restore_files(files.where(early), downloads)
+    jobs.store_summaries(DownloadFolder(spark, downloads, city), results)
+    restore_files(files.where(~early), downloads)
+    return jobs.trace_day_reusing(DownloadFolder(spark, downloads), results, month, day, city)
+
+
 def load_or_build_summaries(
     spark: SparkSession, folder: str, first_run: datetime.datetime = CUTOFF
 ) -> DataFrame:

@@ -1,13 +1,15 @@
 """Writing many files under names that come from the data."""
 
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.sources.folders import visit_files
 from nightledger.storage import qualified_uri
 from nightledger.taskio import Folder
 
@@ -37,14 +39,20 @@ def write_files(
     """
     uri = qualified_uri(parts.sparkSession, root)
 
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+        for batch in batches:
+            paths = pc.run_end_encode(batch["path"])
+            bounds = pairwise([0, *paths.run_ends.to_pylist()])
+            for path, (start, end) in zip(paths.values.to_pylist(), bounds):
+                yield path, batch["text"][start:end].drop_null()
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for path, file_parts in groupby(rows, itemgetter(0)):
+        for path, own_runs in groupby(runs(batches), itemgetter(0)):
             with folder.create(path, compress) as file:
                 file.write(header.encode())
-                texts = (text for _, text in file_parts if text is not None)
-                for place, text in enumerate(texts):
+                for place, texts in enumerate(texts for _, texts in own_runs if len(texts)):
+                    text = separator.join(texts.to_numpy(zero_copy_only=False))
                     file.write((separator + text if place else text).encode())
                 file.write(footer.encode())
         yield from ()
@@ -70,3 +78,14 @@ def write_csv_files(
 def restore_files(files: DataFrame, root: str, compress: bool = True) -> None:
     """Turn an archive table of ``(path, body)`` rows back into a folder of files."""
     write_files(files.select("path", F.col("body").alias("text")), root, compress=compress)
+
+
+def move_files(files: DataFrame, root: str, new_root: str) -> None:
+    """Move each ``path`` from one folder to a new one. Nothing is overwritten or lost."""
+    target_uri = qualified_uri(files.sparkSession, new_root)
+
+    def move(folder: Folder, file: dict) -> list[dict]:
+        folder.move(file["path"], Folder(target_uri))
+        return []
+
+    visit_files(files, root, move, "path string").write.format("noop").mode("append").save()

@@ -4,15 +4,20 @@
     One snapshot's daily summary.
 ``{city}/vintage/{city}-vintage-all.csv``
     One city's vintage matrix.
+``_threshold``
+    The quality threshold of the summaries, if one was chosen.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.paths import city_to_name, snapshot_name
 from nightledger.operators.vintages import MATRIX_INDEX
 from nightledger.schemas import SNAPSHOT, SUMMARY_FILE
 from nightledger.sinks.files import write_csv_files, write_files
+from nightledger.sources.results import THRESHOLD_FILE
+from nightledger.storage import qualified_uri
+from nightledger.taskio import Folder
 
 
 def write_summaries(summary: DataFrame, root: str, snapshots: DataFrame | None = None) -> None:
@@ -27,6 +32,12 @@ def write_summaries(summary: DataFrame, root: str, snapshots: DataFrame | None =
     write_csv_files(summary, root, path, list(SUMMARY_FILE), order_by="date")
 
 
+def write_threshold(spark: SparkSession, root: str, threshold: float) -> None:
+    """Record the quality threshold with which later jobs are to go on."""
+    with Folder(qualified_uri(spark, root)).create(THRESHOLD_FILE) as file:
+        file.write(f"{threshold}\n".encode())
+
+
 def write_vintages(lines: DataFrame, root: str) -> None:
     """Store each city's matrix, given as matrix lines, as a CSV report with its own columns."""
     name = city_to_name("city")

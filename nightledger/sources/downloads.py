@@ -1,30 +1,35 @@
 """The download folder: gzipped CSV files called ``{city}/{YYYY}-{MM}-{kind}.csv.gz``.
 
 The files differ in the number and order of their columns, while Spark's CSV reader applies one
-header to all of them. So the headers are read first, from the head of each file. Then a single
-scan reads all files by position, and each row picks its cells by the positions of its own file.
+header to all of them, and one damaged file fails its whole scan. So tasks first test each file and
+read its header. Then a single scan opens exactly the chosen files and reads them by position, and
+each row picks its cells by the positions of its own file.
 """
 
 import datetime
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import islice
 from typing import Self
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightledger import storage
 from nightledger.functions.dates import parse_iso_date
 from nightledger.functions.numbers import parse_whole_number
-from nightledger.functions.paths import MONTH_GLOB
-from nightledger.functions.text import is_among, missing_to_null
+from nightledger.functions.text import missing_to_null
 from nightledger.operators.inventory import pair_halves
-from nightledger.operators.scaling import MAX_FILTER_KEYS, checkpointed, evaluated_once, lookup
+from nightledger.operators.scaling import checkpointed, lookup
 from nightledger.schemas import KIND_TABLES, REQUIRED_FIELDS, SNAPSHOT, TABLES, ddl, file_kind
-from nightledger.session import mute_warnings, parallelism
-from nightledger.sources.folders import landed_files, read_files, read_folder
+from nightledger.session import mute_warnings
+from nightledger.sources.folders import (
+    FILE_LISTING,
+    files_below,
+    landed_files,
+    read_files,
+    visit_files,
+)
 from nightledger.taskio import Folder
 
 # The columns that a record takes from its file and not from its cells.
@@ -41,7 +46,8 @@ _HEADER_CHECK = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
 # The parser allocates its buffer anew for every file, by default with a million characters.
 _BUFFER_CHARS = 2**15
 
-_HEADERS = pa.schema([("columns", pa.list_(pa.string())), ("has_records", pa.bool_())])
+# More names than this in all headers together would make a table too wide to plan.
+_MAX_FIELDS = 5000
 
 
 @dataclass(frozen=True)
@@ -66,7 +72,7 @@ class DownloadFolder:
     def snapshots(self) -> DataFrame:
         return self._names.select(*SNAPSHOT).distinct()
 
-    def status(self) -> DataFrame:
+    def status(self, calendar_keys: DataFrame | None = None) -> DataFrame:
         def problem(kind: str) -> Column:
             own = F.col("kind") == kind
             fault = F.concat(F.lit(f"{kind} file "), F.max(F.when(own, F.col("problem"))))
@@ -92,7 +98,9 @@ class DownloadFolder:
             *(F.lit(item) for kind, own in REQUIRED_FIELDS.items() for item in (kind, sorted(own)))
         )
         problem = (
-            F.when(F.size("columns") == 0, "has no header")
+            F.when(F.col("status") == "damaged", "is damaged")
+            .when(F.col("status") == "not_gzip", "is not gzipped")
+            .when(F.size("columns") == 0, "has no header")
             .when(~is_usable(), F.concat(F.lit("lacks "), F.array_join("missing_fields", ", ")))
             .when(~F.col("has_records"), "has no records")
         )
@@ -120,19 +128,26 @@ class DownloadFolder:
         if fields is None:
             fields = _all_fields(chosen)
         places = F.array(*(F.array_position("columns", field) for field in fields))
-        layouts = chosen.select("uri", *FILE_COLUMNS, places.cast("array<int>").alias("places"))
-        # Files are unique anyway; saying so tells the optimizer that the join adds no rows.
-        rows = lookup(self._scan(kind, chosen), layouts.dropDuplicates(["uri"]), ["uri"], "inner")
-
-        picks = (_cell_at(f"places[{n}]").alias(f"text_{n}") for n in range(len(fields)))
-        texts = rows.select(*FILE_COLUMNS, *picks)
+        layouts = chosen.withColumn("places", places.cast("array<int>"))
+        # Spark's reader cannot tell a CR that ends a quoted cell from one that ends the line.
+        usual, ambiguous = (
+            layouts.where(F.col("has_quoted_cr") == flag).select("path", *FILE_COLUMNS, "places")
+            for flag in (False, True)
+        )
+        texts = self._scan(usual, len(fields))
+        if not ambiguous.isEmpty():
+            texts = texts.union(self._parse(ambiguous, len(fields)))
         types = TABLES[KIND_TABLES[kind]]
         typed = (_typed(f"text_{number}", types.get(field)) for number, field in enumerate(fields))
         return texts.select(*FILE_COLUMNS, *typed).toDF(*_unique([*FILE_COLUMNS, *fields]))
 
     @cached_property
     def _names(self) -> DataFrame:
-        names = pair_halves(landed_files(self.spark, self.root, self.city))
+        if self.wanted is None or self.city is not None:
+            names = pair_halves(landed_files(self.spark, self.root, self.city))
+        else:
+            cities = self.wanted.selectExpr("city AS name").distinct()
+            names = pair_halves(files_below(cities, self.root))
         if self.snapshot is not None:
             names = names.where(F.col("snapshot") == self.snapshot)
         return names if self.wanted is None else names.join(self.wanted, SNAPSHOT, "left_semi")
@@ -141,40 +156,44 @@ class DownloadFolder:
         return self.records(kind, list(REQUIRED_FIELDS[kind]), F.col("paired"))
 
     def _with_headers(self, names: DataFrame) -> DataFrame:
-        uri = storage.qualified_uri(self.spark, self.root)
-
-        def read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder = Folder(uri)
-            for batch in batches:
-                heads = [folder.read_header(path) for path in batch["path"].to_pylist()]
-                for place, field in enumerate(_HEADERS):
-                    values = pa.array([head[place] for head in heads], field.type)
-                    batch = batch.append_column(field, values)
-                yield batch
+        def inspect(folder: Folder, file: dict) -> Iterator[dict]:
+            test = folder.test_gzip(file["path"])
+            head = list(islice(folder.csv_records(file["path"]), 2)) if test.status == "ok" else []
+            header = {"columns": head[0] if head else [], "has_records": len(head) > 1}
+            yield file | test._asdict() | header
+
+        found = "status string, has_quoted_cr boolean, columns array<string>, has_records boolean"
+        returns = f"{names.schema.toNullable().toDDL()}, {found}"
+        return visit_files(names, self.root, inspect, returns)
+
+    def _scan(self, layouts: DataFrame, fields: int) -> DataFrame:
+        """The cells at each file's ``places``, counted from 1, as ``text_0`` and so on."""
+        files = layouts.select("path", "places").toArrow()
+        paths, variants = files["path"].to_pylist(), set(map(tuple, files["places"].to_pylist()))
+        width = max((place for variant in variants for place in variant), default=0)
+        schema = ddl({f"cell_{place}": "string" for place in range(1, max(width, 1) + 1)})
+        mute_warnings(self.spark, _HEADER_CHECK)
+        reader = self.spark.read.format("csv").options(inputBufferSize=_BUFFER_CHARS, **_DIALECT)
+        rows = read_files(self.spark, reader, schema, self.root, paths).drop("path")
+        # Rows know their file by its URI, which is decoded here once per file and not once per row.
+        lister = self.spark.read.format("binaryFile")
+        uris = read_files(self.spark, lister, FILE_LISTING, self.root, paths).select("uri", "path")
+        # Files are unique anyway; saying so tells the optimizer that the join adds no rows.
+        rows = lookup(rows, uris.join(layouts, "path").dropDuplicates(["uri"]), ["uri"], "inner")
+        cells = (_cell(n, {variant[n] for variant in variants} - {0}) for n in range(fields))
+        return rows.select(*FILE_COLUMNS, *cells)
 
-        schema = f"{names.schema.toNullable().toDDL()}, columns array<string>, has_records boolean"
-        return names.repartition(parallelism(self.spark)).mapInArrow(read_headers, schema)
+    def _parse(self, layouts: DataFrame, fields: int) -> DataFrame:
+        """The same as :meth:`_scan` by Python's slower parser."""
 
-    def _scan(self, kind: str, chosen: DataFrame) -> DataFrame:
-        """The records of at least the ``chosen`` files, as their ``uri`` and array of ``cells``.
+        def parse(folder: Folder, file: dict) -> Iterator[dict]:
+            for record in islice(folder.csv_records(file["path"]), 1, None):
+                cells = map(dict(enumerate(record, start=1)).get, file["places"])
+                yield file | {f"text_{number}": cell for number, cell in enumerate(cells)}
 
-        A few files are opened by name. For more, the folder is scanned as a whole.
-        """
-        widths = chosen.select("path", F.size("columns").alias("width"))
-        few = widths.orderBy(F.desc("width")).take(MAX_FILTER_KEYS + 1)
-        cells = [f"cell_{number}" for number in range(few[0].width if few else 1)]
-        schema = ddl(dict.fromkeys(cells, "string"))
-        mute_warnings(self.spark, _HEADER_CHECK)
-        reader = self.spark.read.format("csv").options(inputBufferSize=_BUFFER_CHARS, **_DIALECT)
-        if len(few) <= MAX_FILTER_KEYS:
-            rows = read_files(self.spark, reader, schema, self.root, [file.path for file in few])
-        else:
-            names = f"{MONTH_GLOB}-{kind}.csv.gz"
-            rows = read_folder(self.spark, reader, schema, self.root, self.city, names)
-            # A file that is not gzipped at all would fail the scan, so it is struck from the list.
-            headless = self.files.where("size(columns) = 0").select("uri").take(MAX_FILTER_KEYS)
-            rows = rows.where(~is_among("uri", (file.uri for file in headless), "string"))
-        return rows.select("uri", evaluated_once(F.array(*cells)).alias("cells"))
+        own = layouts.select(*FILE_COLUMNS).schema.toNullable().toDDL()
+        returns = ", ".join([own, *(f"text_{n} string" for n in range(fields))])
+        return visit_files(layouts, self.root, parse, returns)
 
 
 def is_usable() -> Column:
@@ -197,7 +216,9 @@ def _all_fields(files: DataFrame) -> list[str]:
     """The names in any header, leftmost first. Their number is the width of the result."""
     names = files.select(F.posexplode("columns").alias("place", "name"))
     ordered = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
-    return [row.name for row in ordered.collect()]
+    if len(fields := ordered.take(_MAX_FIELDS + 1)) > _MAX_FIELDS:
+        raise ValueError(f"the files have over {_MAX_FIELDS} different columns; name those to read")
+    return [field.name for field in fields]
 
 
 def _unique(names: Sequence[str]) -> list[str]:
@@ -210,11 +231,11 @@ def _unique(names: Sequence[str]) -> list[str]:
     return list(taken.values())
 
 
-def _cell_at(place: str) -> Column:
-    """The cell at a position counted from 1, without the CR of a line end; null at position 0."""
-    cell = f"get(cells, {place} - 1)"
-    ends_line = rf"endswith({cell}, '\r') AND get(cells, {place}) IS NULL"
-    return F.expr(f"if({ends_line}, left({cell}, length({cell}) - 1), {cell})")
+def _cell(field: int, places: set[int]) -> Column:
+    """A field's cell, which lies at one of these places, without the CR of a line end."""
+    choices = "".join(f"WHEN {place} THEN cell_{place} " for place in sorted(places))
+    cell = f"CASE places[{field}] {choices}WHEN 0 THEN string(NULL) END"
+    return F.expr(rf"trim(TRAILING '\r' FROM {cell})").alias(f"text_{field}")
 
 
 def _typed(cell: str, data_type: str | None) -> Column:

@@ -1,17 +1,25 @@
 """Reading the files of a folder together with their paths inside it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from nightledger import storage
 from nightledger.functions.paths import decode_uri
+from nightledger.session import parallelism
 from nightledger.sources.tables import empty_frame
+from nightledger.taskio import Folder
 
 FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
+_ROWS_PER_BATCH = 4096
+
 
 def with_relative_path(files: DataFrame, root: str) -> DataFrame:
     """Give each row its file's ``uri``, and its ``path`` under ``root`` as spelled on disk."""
@@ -49,10 +57,43 @@ def read_folder(
     return read_files(spark, reader.option("pathGlobFilter", names), schema, root, found)
 
 
+def visit_files(
+    rows: DataFrame, root: str, visit: Callable[[Folder, dict], Iterable[dict]], returns: str
+) -> DataFrame:
+    """Share out rows that name files under ``root``, and turn each into any number of records."""
+    uri = storage.qualified_uri(rows.sparkSession, root)
+    schema = to_arrow_schema(StructType.fromDDL(returns))
+
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = Folder(uri)
+        records = (r for batch in batches for row in batch.to_pylist() for r in visit(folder, row))
+        while some := list(islice(records, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return rows.repartition(parallelism(rows.sparkSession)).mapInArrow(visit_all, returns)
+
+
 def landed_files(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
-    """The ``path``, ``length``, ``landed_at`` and ``uri`` of a folder's files, which stay unread.
+    """The ``path``, ``length`` and ``landed_at`` of a folder's files, empty and hidden ones too."""
+    names = [name for name in storage.child_names(spark, root) if city in (None, name)]
+    table = pa.table({"name": pa.array(names, pa.string())})
+    return files_below(spark.createDataFrame(table), root)
 
-    Spark lists neither empty files nor names that start with a dot or an underscore.
-    """
-    files = read_folder(spark, spark.read.format("binaryFile"), FILE_LISTING, root, city)
-    return files.select("path", "length", F.col("modificationTime").alias("landed_at"), "uri")
+
+def files_below(names: DataFrame, root: str) -> DataFrame:
+    """Like :func:`landed_files`, for each ``name`` in the folder. Tasks do the listing."""
+
+    def list_files(folder: Folder, row: dict) -> Iterator[dict]:
+        return (dict(zip(("path", "length", "time"), file)) for file in folder.files(row["name"]))
+
+    files = visit_files(names, root, list_files, "path string, length bigint, time bigint")
+    return files.select("path", "length", F.timestamp_micros("time").alias("landed_at"))
+
+
+def gzip_statuses(files: DataFrame, root: str) -> DataFrame:
+    """Each ``path`` with the ``status`` and ``unpacked_bytes`` that unpacking it shows."""
+
+    def test(folder: Folder, file: dict) -> Iterator[dict]:
+        yield file | folder.test_gzip(file["path"])._asdict()
+
+    return visit_files(files, root, test, "path string, status string, unpacked_bytes bigint")

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightledger import storage
 from nightledger.functions.paths import MONTH_GLOB, decode_uri, name_to_city, stored_name
 from nightledger.schemas import SUMMARY_FILE, ddl
-from nightledger.sources.folders import read_folder
+from nightledger.sources.folders import FILE_LISTING, read_folder
+from nightledger.taskio import Folder
+
+# The file in which a results folder records the quality threshold that it was last built with.
+THRESHOLD_FILE = "_threshold"
+
+_SUMMARY_NAMES = f"{MONTH_GLOB}-processed.csv"
 
 
 def scan_summaries(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
@@ -16,14 +23,31 @@ def scan_summaries(spark: SparkSession, root: str, city: str | None = None) -> D
     # Other tools write a count as "4.0" if its column has gaps, so that one is read as a decimal.
     schema = ddl(SUMMARY_FILE | {"total_accommodates": "decimal(20,1)"})
     reader = spark.read.format("csv").options(header=True, enforceSchema=False, mode="FAILFAST")
-    rows = read_folder(spark, reader, schema, root, _inside(city), f"{MONTH_GLOB}-processed.csv")
+    rows = read_folder(spark, reader, schema, root, _inside(city), _SUMMARY_NAMES)
     return rows.select(
         _city_of_file(),
-        F.expr("date(left(substring_index(uri, '/', -1), 7))").alias("snapshot"),
+        _snapshot_of_file(),
         *(F.col(name).cast(data_type) for name, data_type in SUMMARY_FILE.items()),
     )
 
 
+def stored_snapshots(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
+    """The snapshots that have stored rows right now, known from the files' sizes alone."""
+    reader = spark.read.format("binaryFile")
+    files = read_folder(spark, reader, FILE_LISTING, root, _inside(city), _SUMMARY_NAMES)
+    longest_header = len(f"\N{BOM}{','.join(SUMMARY_FILE)}\r\n".encode())
+    with_rows = files.where(F.col("length") > longest_header)
+    return with_rows.select(_city_of_file(), _snapshot_of_file())
+
+
+def stored_threshold(spark: SparkSession, root: str) -> float | None:
+    """The quality threshold that was last chosen for a results folder, if any was."""
+    if not storage.exists(spark, storage.join(root, THRESHOLD_FILE)):
+        return None
+    with Folder(storage.qualified_uri(spark, root)).open(THRESHOLD_FILE) as file:
+        return float(file.read())
+
+
 def scan_vintage_reports(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
     """The lines of the stored vintage reports. ``line_no`` 0 is a report's header."""
     reader = spark.read.format("text").option("wholetext", True)
@@ -40,3 +64,7 @@ def _city_of_file() -> Column:
     """Every result lies two levels below its city's folder."""
     folder = F.substring_index(F.substring_index("uri", "/", -3), "/", 1)
     return name_to_city(decode_uri(folder)).alias("city")
+
+
+def _snapshot_of_file() -> Column:
+    return F.expr("date(left(substring_index(uri, '/', -1), 7))").alias("snapshot")

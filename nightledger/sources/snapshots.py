@@ -28,10 +28,13 @@ class SnapshotSource(Protocol):
         """The calendar rows."""
 
     def snapshots(self) -> DataFrame:
-        """The key of each snapshot of which anything is present."""
+        """The key of each snapshot that may be complete, found without reading any calendar."""
 
-    def status(self) -> DataFrame:
-        """Each snapshot with the ``problem`` that keeps it from being summarized, if any."""
+    def status(self, calendar_keys: DataFrame | None = None) -> DataFrame:
+        """Each snapshot with the ``problem`` that keeps it from being summarized, if any.
+
+        ``calendar_keys`` is any frame with the calendar's snapshots, and saves reading it again.
+        """
 
     def select(self, city: str | None = None, snapshot: datetime.date | None = None) -> Self:
         """The same source, limited to a city, a month or both."""
@@ -52,10 +55,11 @@ class LoadedSnapshots:
         return self.calendar.sparkSession
 
     def snapshots(self) -> DataFrame:
-        return self.status().select(*SNAPSHOT)
+        return self.listings.select(*SNAPSHOT).distinct()
 
-    def status(self) -> DataFrame:
-        found = snapshot_presence(listings=self.listings, calendar=self.calendar)
+    def status(self, calendar_keys: DataFrame | None = None) -> DataFrame:
+        calendar = self.calendar if calendar_keys is None else calendar_keys
+        found = snapshot_presence(listings=self.listings, calendar=calendar)
         problem = F.when(~F.col("listings"), "no listings").when(~F.col("calendar"), "no calendar")
         return found.select(*SNAPSHOT, problem.alias("problem"))
 
@@ -76,10 +80,10 @@ class LoadedSnapshots:
         return type(self)(self.listings.where(condition), self.calendar.where(condition))
 
     def arrivals(self) -> DataFrame:
-        """When each snapshot's newest row of each ``kind`` landed."""
+        """How many ``rows`` each snapshot has of each ``kind``, and when the newest landed."""
         listings, calendar = (
             rows.select(*SNAPSHOT, F.lit(kind).alias("kind"), "landed_at")
             for kind, rows in (("listings", self.listings), ("calendar", self.calendar))
         )
-        newest = F.max("landed_at").alias("landed_at")
-        return listings.union(calendar).groupBy(*SNAPSHOT, "kind").agg(newest)
+        extent = (F.max("landed_at").alias("landed_at"), F.count("*").alias("rows"))
+        return listings.union(calendar).groupBy(*SNAPSHOT, "kind").agg(*extent)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from nightledger.session import is_local
 
+SHARED_MOUNT_SETTING = "spark.nightledger.sharedMount"
+
 
 def join(root: str, *parts: str) -> str:
     """Append ``parts`` to a path or URI."""
@@ -40,6 +42,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def with_hidden_folders(spark: SparkSession, root: str) -> str:
+    """A glob for a folder and for those subfolders that Spark would skip because of their names."""
+    hidden = [name for name in child_names(spark, root) if name.startswith((".", "_"))]
+    # Braces are expanded first, and that uses up one level of escapes.
+    escaped = (re.sub(r"[\\,{}]", r"\\\g<0>", literal_path(name)) for name in hidden)
+    alternatives = "".join(f",/{name}" for name in escaped)
+    return literal_path(root) + (f"{{{alternatives}}}" if hidden else "")
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The full, percent-encoded URI of a path, which means the same on every machine."""
     file_system, located = hadoop_path(spark, path)
@@ -50,7 +61,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
     It is the session's ``spark.checkpoint.dir``. Only a single-machine session may leave that
-    unset, and then gets a temporary folder.
+    unset, and then gets a temporary folder. A cluster takes a folder of the machine's own file
+    system only if ``spark.nightledger.sharedMount`` says that all machines mount it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -58,6 +70,9 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="nightledger-")
+    elif not is_local(spark) and spark.conf.get(SHARED_MOUNT_SETTING, "false") != "true":
+        if qualified_uri(spark, folder).startswith("file:"):
+            raise RuntimeError(f"spark.checkpoint.dir is {folder}, which only one machine can see")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

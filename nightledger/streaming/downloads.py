@@ -8,7 +8,7 @@ from nightledger.functions.dates import utc_date
 from nightledger.functions.paths import city_folder
 from nightledger.operators.catalog import extract_catalog, first_sightings
 from nightledger.operators.inventory import pair_halves
-from nightledger.operators.scaling import spread
+from nightledger.operators.scaling import checkpointed, spread
 from nightledger.plans.summaries import store_summaries
 from nightledger.schemas import SNAPSHOT
 from nightledger.sinks.tables import replacing, upsert
@@ -28,17 +28,22 @@ _LINKS = "city string, url string, first_seen timestamp"
 
 
 def incremental_refresh(
-    spark: SparkSession, downloads: str, results: str, checkpoint: str
+    spark: SparkSession,
+    downloads: str,
+    results: str,
+    checkpoint: str,
+    threshold: float | None = None,
 ) -> DataFrame:
     """Refresh the summaries of the snapshots for which a file has newly landed.
 
     The stream carries file names only. A touched snapshot is rebuilt from both of its files as
-    they lie in the folder, so its halves may land in any order and any time apart.
-    Returns the stored summaries.
+    they lie in the folder, so its halves may land in any order and any time apart. A snapshot
+    with a damaged file is reported and passed over. Returns the stored summaries.
     """
 
     def refresh(arrivals: DataFrame, _batch_id: int) -> None:
-        store_summaries(DownloadFolder(spark, downloads).only(arrivals), results)
+        touched = DownloadFolder(spark, downloads).only(checkpointed(arrivals))
+        store_summaries(touched, results, threshold)
 
     if storage.exists(spark, downloads):
         files = (
@@ -46,7 +51,7 @@ def incremental_refresh(
             .schema(FILE_LISTING)
             # A file counts as new however old its modification time is.
             .options(recursiveFileLookup=True, pathGlobFilter="*.csv.gz", maxFileAge="36500d")
-            .load(storage.literal_path(downloads))
+            .load(storage.with_hidden_folders(spark, downloads))
         )
         touched = pair_halves(with_relative_path(files, downloads)).select(*SNAPSHOT)
         run_batches(touched, refresh, checkpoint)
@@ -111,5 +116,7 @@ def announce_new_links(spark: SparkSession, landing: str, table: str, checkpoint
         seen = first_sightings(extract_catalog(spread(pages)))
         append_once(seen.join(known, ["city", "url"], "left_anti"), table, batch_id)
 
-    run_batches(table_stream(spark, landing, "index_pages"), append_unknown, checkpoint)
+    # First sightings depend on the order of pages, which batches cut by size would not keep.
+    pages = table_stream(spark, landing, "index_pages", batch_bytes=None)
+    run_batches(pages, append_unknown, checkpoint)
     return read_appended(spark, table, _LINKS)

@@ -1,5 +1,6 @@
-"""The two file operations that Spark lacks: writing a file under a given name, and reading only
-the head of one. They run inside tasks, against any file system that Arrow supports.
+"""The file operations that Spark lacks, such as writing a file under a given name, listing empty
+and hidden files, and testing a gzip file. They run inside tasks, against any file system that Arrow
+supports.
 """
 
 import csv
@@ -13,15 +14,27 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
 # Tasks carry this module with them, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_GZIP_SIGNATURE = b"\x1f\x8b"
+_DRAFT_NAME = r"\.[0-9a-f]{32}\.draft"
+_BLOCK_BYTES = 2**20
+
+
+class GzipTest(NamedTuple):
+    """Whether a file is ``empty``, ``not_gzip``, ``damaged`` or ``ok``, and what it then holds."""
+
+    status: str
+    unpacked_bytes: int | None = None
+    has_quoted_cr: bool = False
+
 
 class Folder:
     """A folder on the shared file system, given by its full URI."""
@@ -49,18 +62,47 @@ class Folder:
             yield stream
         self._file_system.move(draft, target)
 
-    def read_header(self, path: str) -> tuple[list[str], bool]:
-        """The column names of a gzipped CSV file, and whether any record follows them.
+    def open(self, path: str) -> BinaryIO:
+        """Read a file's bytes as they are stored."""
+        return self._file_system.open_input_stream(self._locate(path), compression=None)
 
-        A file that is no gzipped CSV at all, such as a saved error page, has no columns.
-        """
-        with self._file_system.open_input_stream(self._locate(path), compression=None) as raw:
-            lines = io.TextIOWrapper(gzip.open(raw), "utf-8-sig", errors="replace", newline="")
+    def files(self, path: str) -> Iterator[tuple[str, int, int]]:
+        """The path, length and microsecond of change of each finished file at or below ``path``."""
+        found = [top := self._file_system.get_file_info(self._locate(path))]
+        if top.type == FileType.Directory:
+            found = self._file_system.get_file_info(FileSelector(top.path, recursive=True))
+        for file in found:
+            if file.is_file and not re.fullmatch(_DRAFT_NAME, file.base_name):
+                yield path + file.path.removeprefix(top.path), file.size, file.mtime_ns // 1000
+
+    def move(self, path: str, other: "Folder") -> None:
+        """Move a file to the same path in a folder of the same file system, unless it is there."""
+        target = other._locate(path)
+        if self._file_system.get_file_info(target).type == FileType.NotFound:
+            self._file_system.create_dir(posixpath.dirname(target))
+            self._file_system.move(self._locate(path), target)
+
+    def test_gzip(self, path: str) -> GzipTest:
+        """Unpack a file to its end, where its checksum and length are."""
+        with self.open(path) as raw:
+            if (start := raw.read(len(_GZIP_SIGNATURE))) != _GZIP_SIGNATURE:
+                return GzipTest("not_gzip" if start else "empty")
+        size, has_quoted_cr, last_byte = 0, False, b""
+        with self.open(path) as raw, gzip.open(raw) as content:
             try:
-                columns = next(filter(None, csv.reader(lines)), [])
-                return columns, any(line.strip("\r\n") for line in lines)
-            except (gzip.BadGzipFile, zlib.error, EOFError, csv.Error):
-                return [], False
+                while block := content.read(_BLOCK_BYTES):
+                    has_quoted_cr |= b'\r"' in last_byte + block
+                    size, last_byte = size + len(block), block[-1:]
+            except (gzip.BadGzipFile, zlib.error, EOFError):
+                return GzipTest("damaged")
+        return GzipTest("ok", size, has_quoted_cr)
+
+    def csv_records(self, path: str) -> Iterator[list[str]]:
+        """The records of a sound gzipped CSV file, its header first."""
+        csv.field_size_limit(2**31 - 1)
+        with self.open(path) as raw:
+            lines = io.TextIOWrapper(gzip.open(raw), "utf-8-sig", errors="replace", newline="")
+            yield from filter(None, csv.reader(lines))
 
     def _locate(self, path: str) -> str:
         if {"", ".", ".."} & set(path.split("/")):

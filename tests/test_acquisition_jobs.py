@@ -7,8 +7,21 @@ import pytest
 
 from nightledger.plans import acquisition as jobs
 from nightledger.schemas import TABLES
+from nightledger.sinks.acquisition import write_manifest
 from nightledger.sources.acquisition import scan_catalog, scan_manifest
-from tests.helpers import city_table, frame, index_row, moment, pages_of, reported, rows_of
+from tests.helpers import (
+    Stopped,
+    city_table,
+    file_versions,
+    frame,
+    index_row,
+    moment,
+    pages_of,
+    reported,
+    rows_of,
+    stop_after,
+    write_gzip_files,
+)
 
 INDEX = city_table(
     "são",
@@ -110,3 +123,59 @@ def test_delisted_links_become_a_manifest(spark, tmp_path):
     jobs.build_archive_manifest(pages, landed(spark, "são/2020-01-listings.csv.gz"), str(output))
     lines = [line for part in output.glob("*.csv") for line in read_csv(part)]
     assert lines == [{"Link": "early,1", "Region": "são", "Data": "calendar"}]
+
+
+def test_a_city_too_long_for_a_file_name_still_gets_its_catalog(spark, tmp_path):
+    city, catalogs = "é" * 300, str(tmp_path / "catalogs")
+    pages = pages_of(spark, [INDEX + city_table(city, index_row("1 May, 2020", "u", "f"))])
+    orders = jobs.crawl_to_work_orders(pages, landed(spark), catalogs, str(tmp_path / "orders"))
+    assert set(rows_of(orders, "city")) == {("são",), (city,)}
+    assert rows_of(scan_catalog(spark, catalogs, city), "city", "url") == [(city, "u")]
+
+
+def test_any_note_survives_the_manifest_file(spark, tmp_path):
+    lines = [(n, "l", "r", "d", note) for n, note in enumerate([None, "", "\0"])]
+    write_manifest(frame(spark, lines, TABLES["link_manifest"]), str(tmp_path / "m"))
+    assert rows_of(scan_manifest(spark, str(tmp_path / "m")), "note") == [(None,), ("",), ("\0",)]
+
+
+def test_empty_and_hidden_files_of_a_live_folder_count_as_present(spark, tmp_path):
+    entries = jobs.publish_catalogs(pages_of(spark, [INDEX]), str(tmp_path / "catalogs"))
+    lines = [(1, "h/2020-03", "são", "calendar"), (2, "h/2020-03", "_b", "calendar")]
+    manifest, raw = frame(spark, lines, TABLES["link_manifest"]), tmp_path / "raw"
+    assert rows_of(jobs.plan_from_folder(entries, manifest, str(raw)), "action") == [("fetch",)] * 3
+    for city, content in (("são", b""), ("_b", b"abc")):
+        (raw / city).mkdir(parents=True)
+        (raw / city / "2020-03-calendar.csv.gz").write_bytes(content)
+    assert rows_of(jobs.plan_from_folder(entries, manifest, str(raw))) == [
+        ("_b/2020-03-calendar.csv.gz", "manifest", "skip", 3),
+        ("são/2020-01-listings.csv.gz", "catalog", "fetch", None),
+        ("são/2020-03-calendar.csv.gz", "both", "skip", 0),
+    ]
+
+
+def test_a_repair_sets_faulty_files_aside_whole_and_a_stop_loses_nothing(spark, tmp_path):
+    entries = jobs.publish_catalogs(pages_of(spark, [INDEX]), str(tmp_path / "catalogs"))
+    raw, quarantine = tmp_path / "raw", tmp_path / "quarantine"
+    sound, cut = "são/2020-01-listings.csv.gz", "são/2020-03-calendar.csv.gz"
+    write_gzip_files(raw, {sound: "id\n1\n"})
+    faults = {cut: (raw / sound).read_bytes()[:-4], ".empty": b"", "são/page": b"<h1>Gone</h1>"}
+    for path, content in faults.items():
+        (raw / path).write_bytes(content)
+    before = file_versions(raw, "*listings*")
+
+    with pytest.raises(ValueError, match="outside"):
+        jobs.repair_downloads(entries, str(raw), str(raw / "quarantine"))
+    with stop_after(jobs, "move_files"), pytest.raises(Stopped):
+        jobs.repair_downloads(entries, str(raw), str(quarantine))
+    rerun = jobs.repair_downloads(entries, str(raw), str(quarantine))
+
+    assert rows_of(rerun) == [(sound, "ok", 5, None)]
+    assert file_versions(raw, "*listings*") == before
+    (run,) = quarantine.iterdir()
+    assert {path: (run / "files" / path).read_bytes() for path in faults} == faults
+    assert rows_of(spark.read.json(str(run / "refetch")), "path", "status", "refetch_url") == [
+        (".empty", "empty", None),
+        (cut, "damaged", "late"),
+        ("são/page", "not_gzip", None),
+    ]

@@ -32,13 +32,13 @@ CALENDAR_HEADER = "listing_id,date,available,price\n"
 FIELDS = ["name", "a.b", "with `tick`", "x,y", "Name ", "description"]
 
 
-def scrambled_file(chance: Random) -> str:
+def scrambled_file(chance: Random, breaks: list[str]) -> str:
     def cell(text):
         plain = text and not set(text) & set(',"\r\n')
         return text if plain and chance.random() < 0.7 else '"' + text.replace('"', '""') + '"'
 
     def text():
-        pieces = [*"ab é\\\\,,\"\"#'\t", "\n", "\r\n", "N/A", "null"]
+        pieces = [*"ab é\\\\,,\"\"#'\t", *breaks, "N/A", "null"]
         return "".join(chance.choices(pieces, k=chance.choice([0, 1, 1, 2, 5])))
 
     def line(texts):
@@ -61,12 +61,11 @@ def plain_records(body: str, fields: list[str]) -> list[tuple]:
     return [tuple(map(record.get, fields)) for record in named]
 
 
-@pytest.mark.parametrize("files_by_name", [10_000, 3])
-def test_records_equal_those_of_a_csv_parser(spark, tmp_path, monkeypatch, files_by_name):
-    monkeypatch.setattr(downloads, "MAX_FILTER_KEYS", files_by_name)
+@pytest.mark.parametrize("breaks", [["\n", "\r\n"], ["\n", "\r\n", "\r"]])
+def test_records_equal_those_of_a_csv_parser(spark, tmp_path, monkeypatch, breaks):
     monkeypatch.setattr(downloads, "_BUFFER_CHARS", 64)
-    chance = Random(files_by_name)
-    bodies = {f"city [{number}] +%20": scrambled_file(chance) for number in range(80)}
+    chance = Random(len(breaks))
+    bodies = {f"city [{number}] +%20": scrambled_file(chance, breaks) for number in range(80)}
     files = {f"{city}/2024-01-listings.csv.gz": body for city, body in bodies.items()}
     root = write_gzip_files(tmp_path / "a {root} + 5%", files)
     (tmp_path / root / "city [0] +%20/2024-02-listings.csv.gz").write_text("<h1>Not found</h1>")
@@ -100,6 +99,19 @@ def test_loaded_and_waiting_listings_are_stacked_by_name(spark, archive):
     assert bag(reports.union_snapshots(spark, archive).select(*waiting.column_names)) == expected
 
 
+def test_stray_and_unrequested_files_are_never_opened(spark, tmp_path):
+    wanted = [f"{city}/2024-01-calendar.csv.gz" for city in ("a", "_b", ".c")]
+    root = write_gzip_files(tmp_path, dict.fromkeys(wanted, CALENDAR_HEADER + "1,2024-01-01,t,$5"))
+    for other in ("a/old/2024-01-calendar.csv.gz", "a/2024-02-calendar.csv.gz"):
+        (tmp_path / other).parent.mkdir(exist_ok=True)
+        (tmp_path / other).write_text("This would fail any scan.")
+    folder = DownloadFolder(spark, root, snapshot=day("2024-01"))
+    assert rows_of(folder.files, "path") == [(path,) for path in sorted(wanted)]
+    records = folder.records("calendar", ["price"])
+    assert rows_of(records, "city", "price") == [(".c", "$5"), ("_b", "$5"), ("a", "$5")]
+    assert len(records.inputFiles()) == len(wanted)
+
+
 def test_other_kinds_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="listings, calendar"):
         scan_snapshots(spark, str(tmp_path), "reviews")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from nightledger import queries
 from nightledger.operators import scaling, summary
+from nightledger.plans import summaries
 from nightledger.queries.archive import Archive
-from tests.helpers import assert_same_table, rows_of, stated
+from nightledger.sources.snapshots import LoadedSnapshots
+from tests.helpers import assert_same_table, calendar_of, listings_of, rows_of, stated, strip_rows
 
 
 def plan_of(df) -> str:
@@ -36,14 +38,34 @@ def test_results_are_the_same_without_any_broadcast(spark, archive, nothing_is_s
     assert "Broadcast" not in plan_of(result)
 
 
-def test_the_summary_reads_the_calendar_once_and_stays_in_the_jvm(spark, archive, setting):
+def test_the_summary_prunes_its_scan_and_stays_in_the_jvm(spark, archive, setting):
     setting("spark.sql.maxMetadataStringLength", "1000")
     tables = Archive(spark, archive).snapshots.select("alpha")
     plan = plan_of(summary.daily_summary(tables.listings, tables.calendar))
     (scan,) = re.findall(r"FileScan.*calendar_nights.*", plan)
     assert "EqualTo(city,alpha)" in scan
     assert "adjusted_price" not in scan
-    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|SortAggregate", plan)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|SortAgg|Window", plan)
+
+
+@pytest.mark.parametrize("job", [summaries.store_summaries, summaries.build_missing_summaries])
+def test_a_summary_job_reads_the_calendar_twice(spark, archive, tmp_path, job):
+    tables, rows_read = Archive(spark, archive).snapshots, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    calendar = tables.calendar.mapInArrow(counting, tables.calendar.schema)
+    job(LoadedSnapshots(tables.listings, calendar), str(tmp_path))
+    assert rows_read.value == 2 * tables.calendar.count()
+
+
+def test_the_mean_price_never_leaves_its_range(spark):
+    rows = [row for n in range(3) for row in strip_rows("2024-01", n, "2024-01", ".", 92.6)]
+    days = summary.daily_summary(listings_of(spark, [rows[0][:2]]), calendar_of(spark, rows))
+    assert rows_of(days, "min_price", "mean_price", "max_price") == [(92.6, 92.6, 92.6)]
 
 
 def test_a_table_is_broadcast_by_its_measured_size(spark, setting):
@@ -92,3 +114,15 @@ def test_a_key_filter_is_exact_for_few_and_for_many_keys(spark, monkeypatch, mos
     grid = spark.range(9).selectExpr("string(id % 3) AS a", "id div 3 AS b")
     keep = scaling.key_filter(grid.where("a = b"), ["a", "b"])
     assert rows_of(keep(grid)) == [("0", 0), ("1", 1), ("2", 2)]
+
+
+@pytest.mark.parametrize("most_keys", [100, 1])
+def test_a_key_filter_skips_other_partitions_unread(spark, monkeypatch, tmp_path, most_keys):
+    monkeypatch.setattr(scaling, "MAX_FILTER_KEYS", most_keys)
+    spark.range(6).selectExpr("id", "id AS part").write.parquet(f"{tmp_path}/t", partitionBy="part")
+    for file in tmp_path.glob("t/part=5/*.parquet"):
+        file.write_text("Damage that is made up for the test.")
+    keep = scaling.key_filter(spark.range(3).toDF("part"), ["part"])
+    table = spark.read.schema("id long, part long").parquet(f"{tmp_path}/t")
+    assert re.search(r"PartitionFilters: \[[^]]*( IN |bit_get)", plan_of(keep(table)))
+    assert rows_of(keep(table), "id") == [(0,), (1,), (2,)]

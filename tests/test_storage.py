@@ -25,6 +25,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         storage.shared_folder(cluster)
 
 
+def test_a_cluster_takes_a_local_folder_only_if_all_machines_mount_it(spark, setting, monkeypatch):
+    monkeypatch.setattr(storage, "is_local", lambda _: False)
+    with pytest.raises(RuntimeError, match="only one machine"):
+        storage.shared_folder(spark)
+    setting(storage.SHARED_MOUNT_SETTING, "true")
+    assert storage.shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+
+
 def test_a_task_that_is_lost_while_writing_leaves_the_older_file(spark, tmp_path):
     folder = Folder(tmp_path.as_uri())
     with folder.create("a/report.csv") as file:
@@ -38,7 +46,7 @@ def test_a_task_that_is_lost_while_writing_leaves_the_older_file(spark, tmp_path
 
 @pytest.mark.parametrize("spelling", ["{}/é a+%20#", "file:{}/b/", "file://{}/c"])
 def test_names_come_back_as_they_were_written(spark, tmp_path, spelling):
-    paths = sorted(["top", "a b/c+d%20é.txt", "x=1/[y]*{z}?#/deep", "10:30/it's;"])
+    paths = sorted(["top", "a b/c+d%20é.txt", "x=1/[y]*{z}?#/deep", "10:30/it's;", "_a/.b"])
     files = frame(spark, [(path, "é") for path in paths], {"path": "string", "body": "string"})
     root = spelling.format(tmp_path)
     restore_files(files, root, compress=False)

@@ -16,6 +16,7 @@ from tests.helpers import (
     day,
     file_versions,
     frame,
+    listings_of,
     rewritten,
     rows_of,
     stated,
@@ -91,6 +92,42 @@ def test_the_pickup_refreshes_a_snapshot_once_its_pair_is_complete(spark, tmp_pa
     assert file_versions(tmp_path, "*.csv") == before
 
 
+def test_the_pickup_moves_past_a_damaged_file_and_sees_hidden_cities(spark, tmp_path):
+    def pick_up():
+        folders = (str(tmp_path / folder) for folder in ("raw [1]", "results", "state"))
+        stored = downloads.incremental_refresh(spark, *folders)
+        return set(rows_of(stored, "city", "month(snapshot)"))
+
+    write_gzip_files(tmp_path / "raw [1]", example.files())
+    damaged = tmp_path / "raw [1]/alpha/2020-01-listings.csv.gz"
+    damaged.write_bytes(damaged.read_bytes()[:40])
+    assert pick_up() == {("alpha", 3)}
+    hidden = ["_b", ".c, {d}*"]
+    for city in hidden:
+        write_gzip_files(tmp_path / "raw [1]", example.files(city))
+    assert pick_up() == {("alpha", 3), *((city, month) for city in hidden for month in (1, 3))}
+
+
+@pytest.mark.parametrize("job", ["current calendar", "availability", "vintages"])
+def test_one_citys_delivery_leaves_the_files_of_another_alone(spark, tmp_path, job):
+    listings, calendar, table, state = (str(tmp_path / name) for name in ("l", "c", "t", "s"))
+
+    def deliver(city):
+        rows = calendar_of(spark, strip_rows("2024-01", 1, "2024-01-01", ".#", city=city))
+        rows.write.parquet(calendar, mode="append")
+        listings_of(spark, [(city, day("2024-01"), 1)]).write.parquet(listings, mode="append")
+        if job == "availability":
+            return market.track_availability(spark, calendar, table, state)
+        if job == "vintages":
+            return market.track_booking_vintages(spark, listings, calendar, table, state)
+        return update_current_calendar(rows, table)
+
+    deliver("a")
+    before = file_versions(tmp_path / "t", "*.parquet")
+    assert set(rows_of(deliver("b"), "city")) == {("a",), ("b",)}
+    assert before and before.items() < file_versions(tmp_path / "t", "*.parquet").items()
+
+
 def test_a_late_old_snapshot_never_overrides_the_current_calendar(spark, tmp_path):
     def update(snapshot, nights, price):
         rows = calendar_of(spark, strip_rows(snapshot, 1, "2024-05-01", nights, price))

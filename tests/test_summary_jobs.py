@@ -1,6 +1,7 @@
 """What the summary jobs store, reuse and replace."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from nightledger.schemas import CALENDAR, LISTINGS, SUMMARY_FILE
 from nightledger.sources.downloads import DownloadFolder
 from nightledger.sources.results import scan_summaries
 from nightledger.sources.snapshots import LoadedSnapshots
+from nightledger.streaming.downloads import incremental_refresh
 from tests import worked_example as example
 from tests.helpers import (
     Stopped,
@@ -94,6 +96,45 @@ def test_only_absent_snapshots_are_built_unless_a_refresh_is_asked_for(deliver,
     assert origins(refresh=True) == {("alpha", "built"), ("beta", "built")}
 
 
+def test_a_cut_off_file_is_reported_while_the_other_cities_are_summarized(deliver, results):
+    folder = deliver(example.files() | example.files("_beta"))
+    damaged = Path(folder.root, "alpha/2020-01-calendar.csv.gz")
+    damaged.write_bytes(damaged.read_bytes()[:-6])
+    stored = rows_of(jobs.summarize_all_months(folder, str(results)), "city", "month(snapshot)")
+    assert set(stored) == {("_beta", 1), ("_beta", 3), ("alpha", 3)}
+    assert reported(results, "skipped_snapshots") == [
+        {"city": "alpha", "snapshot": "2020-01-01", "problem": "calendar file is damaged"}
+    ]
+
+
+def test_the_day_job_builds_only_what_the_store_lacks(deliver, results):
+    def origins(files):
+        history = jobs.trace_day_reusing(deliver(files), str(results), 3, 1)
+        return rows_of(history, "city", "booked", "origin")
+
+    assert origins(example.files()) == [("alpha", 1, "built"), ("alpha", 2, "built")]
+    unread = dict.fromkeys(example.files(), "no longer usable")
+    assert origins(unread | example.files("beta")) == [
+        ("alpha", 1, "reused"),
+        ("alpha", 2, "reused"),
+        ("beta", 1, "built"),
+        ("beta", 2, "built"),
+    ]
+    assert not (results / "_reports").exists()
+
+
+def test_later_jobs_go_on_with_the_chosen_threshold(spark, deliver, results, tmp_path):
+    def guests(stored):
+        return rows_of(stored.where("date = '2020-01-02'"), "total_accommodates")
+
+    folder, store = deliver(example.files()), str(results)
+    assert guests(jobs.summarize_all_months(folder, store, threshold=0.9)) == [(0,)]
+    assert guests(jobs.trace_day(folder, store, 1, 2)) == [(0,)]
+    assert guests(incremental_refresh(spark, folder.root, store, str(tmp_path / "state"))) == [(0,)]
+    assert guests(jobs.load_or_build_summaries(folder, store, None, True, 0.85)) == [(4,)]
+    assert guests(jobs.trace_day(folder, store, 1, 2)) == [(4,)]
+
+
 def test_summaries_written_by_other_tools_can_be_read(spark, results):
     (results / "50% off/monthly").mkdir(parents=True)
     lines = [",".join(SUMMARY_FILE), "2020-01-02,3,4,0.75,200.0,300.0,250.0,,4.0,1"]
@@ -119,6 +160,15 @@ def test_a_refresh_notices_rows_that_were_loaded_out_of_order(spark, results):
     assert rows_of(stored, "city", "action") == [("a", "added")]
 
 
+def test_a_refresh_counts_rows_however_early_they_are_stamped(spark, results):
+    first = [("a", "2024-06-01")]
+    jobs.refresh_changed_summaries(loaded(spark, first, first), str(results))
+    listings = [*first, ("b", "2021-04-01")]
+    tables = loaded(spark, listings, [*listings, ("a", "2024-05-31")])
+    stored = jobs.refresh_changed_summaries(tables, str(results))
+    assert rows_of(stored, "city", "total", "action") == [("a", 2, "replaced"), ("b", 1, "added")]
+
+
 def test_a_stopped_refresh_is_done_again_and_a_finished_one_is_not(spark, results):
     early, late = "2024-01-02", "2024-05-01"
     arrivals = [("a", early), ("b", early), ("b", late), ("c", late)]
