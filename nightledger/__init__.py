@@ -14,6 +14,8 @@ into daily summaries, booking vintages and market indicators.
     Batch and incremental jobs that read, compute and write.
 ``queries``
     Ready-made reports over a folder of Parquet tables.
+``llm``
+    An optional part that prepares text corpora for training language models.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
