@@ -4,6 +4,9 @@ Every stage takes a session, the documents that the stage before it kept, and th
 ``labels`` and ``benchmark``. All but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +15,9 @@ from nightledger.llm.frames import keeping_columns
 from nightledger.llm.jaccard_join import mark_similar_documents
 from nightledger.llm.mixing import cyclic_weights, plan_mix, repeat_rows
 from nightledger.llm.quality import score_quality, train_quality_model
-from nightledger.llm.sharding import assign_shards
+from nightledger.llm.sharding import assign_shards, write_shards
 from nightledger.llm.tables import read_corpus_table
+from nightledger.session import build_session
 from nightledger.sources.tables import stored_table
 from nightledger.storage import join, scratch_folder
 
@@ -77,3 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(join(folder, name))
         docs = stored_table(spark, join(folder, name))
     return docs
+
+
+def main(words: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of documents, labels and benchmark")
+    parser.add_argument("shards", help="a new folder for the shards")
+    given = parser.parse_args(words)
+    write_shards(run(build_session("corpus"), given.tables), given.shards)
+
+
+if __name__ == "__main__":
+    main()
