@@ -26,6 +26,7 @@ from nightledger.llm.arrays import (
     MULTIPLIERS,
     RangeHasher,
     as_lists,
+    flattened,
     owners_of,
     ranges,
     run_heads,
@@ -45,6 +46,8 @@ Matcher = Callable[[Words, np.ndarray], np.ndarray]
 
 _SHARD_BYTES = 2 * 2**20
 _PIECE = ["anchor", "digest"]
+_PLACE = "struct<row: long, start: int>"
+_CUT = f"n_words long, n_repeated long, n_removed long, removed_spans {SPANS}, kept_text string"
 
 
 @dataclass(frozen=True)
@@ -94,28 +97,18 @@ def cut_repeats(docs: DataFrame, anchoring: Anchoring, matcher: Matcher, crowd:
     An anchor is dealt out by windows if it has over ``crowd`` pieces, many of them different.
     """
     corpus = Corpus(docs)
-    texts = corpus.texts_for(_shared_anchors(corpus.texts(), anchoring, crowd))
-    place = F.struct("row", "start")
-    distinct = (
-        _pieces(texts, anchoring, with_words=True)
-        .groupBy(*_PIECE)
-        .agg(
-            F.count("*").alias("copies"),
-            F.min(place).alias("earliest"),
-            F.min("words").alias("words"),
-        )
-    )
-    matches = _match_in_shards(distinct, anchoring.window, matcher)
-    found = balanced_join(_pieces(texts, anchoring, with_words=False), matches, _PIECE, "inner")
+    shared = materialized(_shared_anchors(corpus.texts(), anchoring, crowd))
+    pieces, place = _pieces(corpus.texts_for(shared), anchoring), F.struct("row", "start")
+    matches = _match_in_shards(_distinct_pieces(pieces, corpus), anchoring.window, matcher)
+    found = balanced_join(pieces, matches, _PIECE, "inner")
     span = F.expr("struct(start + match_start AS start, start + match_end AS end)")
     spans = found.groupBy("row").agg(
         F.collect_list(span).alias("repeated"),
         F.collect_list(F.when(~place.eqNullSafe(F.col("spared")), span)).alias("removed"),
     )
-    returns = f"n_words long, n_repeated long, n_removed long, removed_spans {SPANS}, kept_text string"
 
     def cut(found: Column) -> Column:
-        return per_text(_cut, returns)(whole_text(), found["repeated"], found["removed"])
+        return per_text(_cut, _CUT)(whole_text(), found["repeated"], found["removed"])
 
     marked = corpus.annotated(spans, cut)
     return marked.withColumn("kept_text", F.coalesce("kept_text", whole_text()))
@@ -151,36 +144,47 @@ def _shared_anchors(texts: DataFrame, anchoring: Anchoring, crowd: int) -> DataF
     )
 
 
-def _pieces(texts: DataFrame, anchoring: Anchoring, with_words: bool) -> DataFrame:
-    """Every occurrence of a piece with a shared anchor. A batch spells out each piece only once."""
+def _pieces(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
+    """Where each piece with a shared anchor lies, and the hashes by which it is known."""
 
     def cut_pieces(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"])
         hashes = words.hashes()
         hasher = RangeHasher(hashes)
         starts, ends, owners, anchors, _ = anchoring.pieces(words, hasher)
-        shared, crowded = (np.isin(anchors, batch[name].flatten()) for name in ("shared", "crowded"))
+        shared, crowded = (np.isin(anchors, batch[key].flatten()) for key in ("shared", "crowded"))
         parts = np.where(crowded, ends - starts - anchoring.window + 1, shared)
         piece, starts = owners_of(parts), ranges(starts, parts)
         ends = np.where(crowded[piece], starts + anchoring.window, ends[piece])
-        anchors = np.where(crowded[piece], hasher(starts, ends).view(np.int64), anchors[piece])
-        digests = RangeHasher(hashes, MULTIPLIERS[0])(starts, ends).view(np.int64)
-        spelled = np.full(len(piece), None)
-        if with_words:
-            firsts = np.unique(digests, return_index=True)[1]
-            spelled[firsts] = np.array(words.passages(starts[firsts], ends[firsts]), object)
         return {
             "row": batch["row"].take(owners[piece]),
             "start": starts - words.offsets[owners[piece]],
-            "anchor": anchors,
-            "digest": digests,
-            "words": spelled,
+            "length": ends - starts,
+            "anchor": np.where(crowded[piece], hasher(starts, ends).view(np.int64), anchors[piece]),
+            "digest": RangeHasher(hashes, MULTIPLIERS[0])(starts, ends).view(np.int64),
         }
 
-    returns = "row long, start int, anchor long, digest long" + ", words binary" * with_words
+    returns = "row long, start int, length int, anchor long, digest long"
     return flat_map_texts(texts.drop("doc_id"), cut_pieces, returns)
 
 
+def _distinct_pieces(pieces: DataFrame, corpus: Corpus) -> DataFrame:
+    """Each piece once, with its number of ``copies`` and the ``words`` of the ``earliest``."""
+
+    def spell(batch: pa.RecordBatch) -> Columns:
+        words, (wanted, owners) = Words(batch["text"]), flattened(batch["wanted"])
+        fields = dict(zip(wanted.type.names, wanted.flatten()))
+        starts = words.offsets[owners] + fields["earliest"].field("start").to_numpy()
+        return fields | {"words": words.passages(starts, starts + fields["length"].to_numpy())}
+
+    distinct = pieces.groupBy(*_PIECE, "length").agg(
+        F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("earliest")
+    )
+    by_row = distinct.groupBy("earliest.row").agg(F.collect_list(F.struct("*")).alias("wanted"))
+    returns = f"anchor long, digest long, copies long, earliest {_PLACE}, words binary"
+    return flat_map_texts(corpus.texts_for(by_row).drop("doc_id"), spell, returns)
+
+
 def _match_in_shards(distinct: DataFrame, window: int, matcher: Matcher) -> DataFrame:
     """The repeated ranges of each distinct piece, and the occurrence, if any, that is spared."""
 
@@ -198,11 +202,9 @@ def _match_in_shards(distinct: DataFrame, window: int, matcher: Matcher) -> Data
                 "spared": shard["earliest"].take(pa.array(piece, mask=marks[starts] != SPARED)),
             }
 
-    returns = (
-        "anchor long, digest long, match_start int, match_end int,"
-        " spared struct<row: long, start: int>"
-    )
-    return map_batches(distinct.repartition("anchor").sortWithinPartitions("anchor"), match, returns)
+    returns = f"anchor long, digest long, match_start int, match_end int, spared {_PLACE}"
+    by_anchor = distinct.repartition("anchor").sortWithinPartitions("anchor")
+    return map_batches(by_anchor, match, returns)
 
 
 def _cut(texts: pa.Array, repeated: pa.ListArray, removed: pa.ListArray) -> Columns:
