@@ -64,7 +64,9 @@ def flat_map_texts(
     return map_batches(df, lambda batches: map(function, text_slices(batches)), returns)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of bounded size."""
     return (batch[part] for batch in batches for part in slices(batch[column]))
 

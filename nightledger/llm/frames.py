@@ -1,5 +1,6 @@
 """The DataFrame steps that the corpus operators share. All of them run in the JVM."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from itertools import accumulate
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from nightledger.operators.scaling import balanced_join, checkpointed, evaluated_once
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
+
 _READ_COLUMNS = ("doc_id", "text", "source")
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
@@ -41,13 +44,14 @@ def literal_array(values: Iterable[object], element_type: str) -> Column:
 def materialized(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` in the shared folder and release the shuffle files that led to it."""
     conf = df.sparkSession.conf
-    earlier = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
-        # A frame takes this setting when it is created.
-        df = df.select("*")
-    finally:
-        conf.set(_FREE_SHUFFLES, earlier)
+    with _SETTING_LOCK:
+        earlier = conf.get(_FREE_SHUFFLES)
+        conf.set(_FREE_SHUFFLES, "true")
+        try:
+            # A frame takes this setting when it is created.
+            df = df.select("*")
+        finally:
+            conf.set(_FREE_SHUFFLES, earlier)
     return checkpointed(df)
 
 
@@ -60,7 +64,7 @@ def with_fields(df: DataFrame, fields: Column) -> DataFrame:
 
 
 def keeping_columns(docs: DataFrame, choose_rows: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rows that an operator chooses, with exactly the columns and values that they came with."""
+    """The rows that an operator chooses, with just the columns and values that they came with."""
     names = [name if name in _READ_COLUMNS else private_name("other") for name in docs.columns]
     return choose_rows(docs.toDF(*names)).select(*names).toDF(*docs.columns)
 

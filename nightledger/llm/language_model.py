@@ -190,7 +190,9 @@ def _train(
     return model
 
 
-def _epoch(model: LogBilinear, packed: DataFrame, rates: np.ndarray, seed: list[int]) -> LogBilinear:
+def _epoch(
+    model: LogBilinear, packed: DataFrame, rates: np.ndarray, seed: list[int]
+) -> LogBilinear:
     """Train a copy of the model on each block, and take their mean, weighted by tokens."""
 
     def train_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:

@@ -1,13 +1,13 @@
 """Removing lines that repeat an earlier one but for one character, with DataFrame functions only.
 
 A line's *variants* are the line with one character deleted, and the line as it is. Two lines are at
-most one edit apart exactly if they have the same variant with its gap in the same place (Bocek, Hunt
-and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). All lines of such a variant are
-that close to each other, so each needs comparing with the earliest of them only.
+most one edit apart exactly if they have the same variant with its gap in the same place (Bocek,
+Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). All lines of such a variant
+are that close to each other, so each needs comparing with the earliest of them only.
 
 A corpus has as many variants as characters, and nearly all of them are unique. So variants are
-hashed in bundles first: those whose gap lies in one stretch of the line agree in all that is outside
-it. Only a bundle that another line shares is opened, down to single variants.
+hashed in bundles first: those whose gap lies in one stretch of the line agree in all that is
+outside it. Only a bundle that another line shares is opened, down to single variants.
 """
 
 from collections.abc import Callable
@@ -75,7 +75,8 @@ def _suspects(corpus: Corpus, min_fuzzy_chars: int) -> DataFrame:
         .withColumn("length", F.length("line"))
         .select("row", "number", F.explode(keys).alias("key"))
     )
-    wanted = sharing_a_key(keyed, "key").groupBy("row").agg(F.collect_set("number").alias("numbers"))
+    numbers = F.collect_set("number").alias("numbers")
+    wanted = sharing_a_key(keyed, "key").groupBy("row").agg(numbers)
 
     def picked(lines: Column) -> Column:
         return F.transform("numbers", lambda number: record(number=number, line=lines[number]))

@@ -87,7 +87,7 @@ class LogBilinear:
         errors = sigmoid(log_odds)
         errors[0] -= 1
         errors = errors.ravel() / candidates.shape[1]
-        gradients = {"bias": np.bincount(candidates.ravel(), errors, size), "inputs": 0, "outputs": 0}
+        gradients = dict(bias=np.bincount(candidates.ravel(), errors, size), inputs=0, outputs=0)
         for distance, predicted, cell in zip(_DISTANCES, predictions, cells):
             by_pair = np.zeros((size + 1, size), errors.dtype)
             np.add.at(by_pair.ravel(), cell.ravel(), errors)

@@ -53,7 +53,8 @@ class QualityModel:
         by_vote = np.repeat(errors * stakes / each, each).astype(pooled.dtype)
         by_hidden = np.outer(by_vote, weights["output"]) * (1 - hidden**2)
         by_pooled = by_hidden @ weights["hidden"].T
-        seen = sliding_window_view(chunks, WIDTH, axis=1)[np.arange(len(chunks))[:, None], strongest]
+        lines = np.arange(len(chunks))[:, None]
+        seen = sliding_window_view(chunks, WIDTH, axis=1)[lines, strongest]
         inputs = weights["bytes"][seen].reshape(len(chunks), FILTERS, -1)
         by_input = (by_pooled[:, :, None] * weights["filters"].T).reshape(-1, EMBEDDING)
         return {
@@ -175,5 +176,6 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.array([len(body) for body in bodies])
     counts = 1 + (sizes - CHUNK + STRIDE - 1) // STRIDE
     owners = owners_of(counts)
-    starts = offsets_of(sizes)[owners] + np.minimum(ranges(0, counts) * STRIDE, sizes[owners] - CHUNK)
+    within = np.minimum(ranges(0, counts) * STRIDE, sizes[owners] - CHUNK)
+    starts = offsets_of(sizes)[owners] + within
     return sliding_window_view(np.frombuffer(b"".join(bodies), np.uint8), CHUNK)[starts], counts

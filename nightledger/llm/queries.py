@@ -96,7 +96,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each text lie in 35 that occur twice, and a digest of the other words."""
     cut = remove_repeated_passages(read_corpus_table(spark, folder, "documents"), min_words=35)
     kept_words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,7 +69,8 @@ class Similarity:
             shingles = longer.indices.to_numpy().astype(np.int64)
         sets = Sets(shingles, owners, len(distinct.dictionary))
         left, right = np.split(distinct.indices.to_numpy(), 2)
-        common = np.array([len(np.intersect1d(sets[a], sets[b], True)) for a, b in zip(left, right)])
+        shared = (np.intersect1d(sets[a], sets[b], assume_unique=True) for a, b in zip(left, right))
+        common = np.fromiter(map(len, shared), np.int64)
         return common * self.whole >= (sets.sizes[left] + sets.sizes[right] - common) * self.part
 
 
@@ -77,8 +78,8 @@ class Partitions:
     """Each set parted in its own band, its *home*, and in the lower ones that may hold a partner.
 
     A pair meets in the home of its smaller set. Per partition there are ``owner``, ``band``,
-    ``home`` and ``segments``, and the most differences to a partner that is no larger (``downward``)
-    or of any size (``any_way``). Per segment there is the signature of its subset, in ``subsets``.
+    ``home`` and ``segments``, and the most differences to a partner that is no larger
+    (``downward``) or of any size (``any_way``). ``subsets`` has the signature of each segment.
     """
 
     def __init__(self, sets: Sets, similarity: Similarity):

@@ -1,6 +1,9 @@
 """What some of the reports return, stated a second time as plain DuckDB SQL for the tests."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_PHRASES = "[array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)]"
 
 EXACT_COPIES = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -18,14 +21,10 @@ WITH texts AS (
         least(len(words), 10) AS width
     FROM benchmark
 ), phrases AS (
-    SELECT item_id, width,
-        unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)])
-            AS phrase
+    SELECT item_id, width, unnest({_PHRASES}) AS phrase
     FROM items WHERE width > 0
 ), windows AS (
-    SELECT doc_id, unnest(range(len(words) - width + 1)) AS start,
-        unnest([array_to_string(words[i + 1:i + width], ' ') FOR i IN range(len(words) - width + 1)])
-            AS phrase
+    SELECT doc_id, unnest(range(len(words) - width + 1)) AS start, unnest({_PHRASES}) AS phrase
     FROM texts JOIN (SELECT DISTINCT width FROM phrases) ON width <= len(words)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS item_ids
@@ -42,13 +41,13 @@ SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit,
 FROM texts LEFT JOIN hits USING (doc_id)
 """
 
-REPEATED_PASSAGES = r"""
+REPEATED_PASSAGES = rf"""
 WITH texts AS (
-    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words, 35 AS width
     FROM documents
 ), places AS (
     SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS word,
-        unnest([array_to_string(words[i + 1:i + 35], ' ') FOR i IN range(len(words) - 34)]) AS phrase
+        unnest({_PHRASES}) AS phrase
     FROM texts
 ), starts AS (
     SELECT doc_id, place, word, count(phrase) OVER (PARTITION BY phrase) > 1 AS repeated FROM places

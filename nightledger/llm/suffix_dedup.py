@@ -70,7 +70,8 @@ class _SortedContexts:
         self._order = np.argsort(contexts.view(f"V{4 * len(steps)}").ravel())
         contexts = contexts[self._order]
         agreeing = (contexts[1:] == contexts[:-1]) & (contexts[1:] > 0)
-        self._shared_with_previous = np.append(0, np.minimum.accumulate(agreeing, axis=1).sum(axis=1))
+        matched = np.minimum.accumulate(agreeing, axis=1).sum(axis=1)
+        self._shared_with_previous = np.append(0, matched)
 
     def classes(self, length: int) -> np.ndarray:
         """A number that exactly those positions share whose match extends that many words."""

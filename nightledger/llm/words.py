@@ -36,7 +36,7 @@ class Words:
 
     def __init__(self, texts: pa.Array, pattern: str = SPACED, lower: bool = False):
         bodies = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        # Line feeds part the texts, and those at the end let any word be read eight bytes at a time.
+        # Line feeds part the texts, and the last ones let any word be read eight bytes at a time.
         self._original = b"\n".join([b"", *bodies, b"\n" * 8])
         self._bytes = self._original.lower() if lower else self._original
         self._text_starts = 1 + offsets_of([len(body) + 1 for body in bodies])

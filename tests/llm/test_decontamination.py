@@ -32,10 +32,11 @@ def expected(doc_id: int | None, text: str | None, items: list[tuple]) -> tuple:
 def test_hits_equal_brute_force(spark, sizes):
     rng = random.Random(0)
     long, other, unnamed = (prose(rng, count) for count in (30, 14, 12))
-    items = [(10, long), (9, long), (9, other), (2, "The, KA"), (3, "?!"), (4, None), (None, unnamed)]
-    halves = other.split(" ")
+    items = [(10, long), (9, long), (9, other), (2, "The, KA"), (3, "?!"), (4, None)]
+    items.append((None, unnamed))
+    halves = [" ".join(other.split(" ")[start : start + 7]) for start in (0, 7)]
     rows = with_odd_rows(
-        [long.upper(), long.replace(" ", ",\n"), unnamed, " ".join(halves[:7]), " ".join(halves[7:])]
+        [long.upper(), long.replace(" ", ",\n"), unnamed, *halves]
         + [f"{prose(rng, 20)} {edited(rng, rng.choice([long, other]), n % 3)}" for n in range(30)]
         + ["the ka the ka, the", "ka the"]
     )

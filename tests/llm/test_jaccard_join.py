@@ -37,7 +37,8 @@ def expected(rows: list[tuple], width: int, threshold: float) -> Counter:
 
 
 @pytest.mark.parametrize(
-    "width, threshold, crowd", [(4, 0.85, 10**6), (4, 0.85, 0), (5, 0.8, 4), (1, 0.5, 16), (3, 1, 2)]
+    "width, threshold, crowd",
+    [(4, 0.85, 10**6), (4, 0.85, 0), (5, 0.8, 4), (1, 0.5, 16), (3, 1, 2)],
 )
 def test_components_equal_brute_force(spark, width, threshold, crowd):
     rng, texts = random.Random(width), ["one", "ONE ", "one two", "One\ttwo", "É", "é"]
@@ -55,7 +56,8 @@ def test_the_threshold_itself_links(spark):
     def words(prefix: str, count: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(count))
 
-    docs = documents(spark, enumerate([words("a", 20), words("a", 17), words("b", 20), words("b", 16)]))
+    texts = [words("a", 20), words("a", 17), words("b", 20), words("b", 16)]
+    docs = documents(spark, enumerate(texts))
     marked = mark_similar_documents(docs, shingle_words=1, threshold=0.85)
     assert rows_of(marked, "doc_id", "component_id") == [(0, 0), (1, 0), (2, 2), (3, 3)]
 

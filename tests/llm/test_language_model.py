@@ -32,9 +32,10 @@ def test_counts_equal_brute_force_however_many_tokens_are_shipped(spark):
         )
         for text in tokens
     )
+    docs = documents(spark, rows)
     results = [
         rows_of(
-            score_language(documents(spark, rows), F.expr(EVEN), symbols=16, shipped_tokens=shipped),
+            score_language(docs, F.expr(EVEN), symbols=16, shipped_tokens=shipped),
             *("n_tokens", "n_known", "train_tokens", "base_score", "score"),
         )
         for shipped in (16, 10**5)
@@ -87,8 +88,8 @@ def test_gradients_are_those_of_the_contrastive_loss(model):
     def loss() -> float:
         inputs = weights["inputs"]
         predicted = inputs[first] @ weights["near"] + inputs[second] @ weights["far"]
-        scores = (predicted * weights["outputs"][candidates]).sum(axis=2) + weights["bias"][candidates]
-        odds = scores - math.log(3)
+        scores = (predicted * weights["outputs"][candidates]).sum(axis=2)
+        odds = scores + weights["bias"][candidates] - math.log(3)
         return (np.logaddexp(0, -odds[0]).sum() + np.logaddexp(0, odds[1:]).sum()) / 30
 
     for name, gradient in model.gradients(candidates, [first, second]).items():

@@ -15,13 +15,15 @@ WEIGHTS = {"source": "string", "weight": "int"}
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = documents(spark, [(0, "", source) for source in (None, "é", "a", "B", "a", "z")])
-    assert dict(rows_of(cyclic_weights(docs, (1, 2, 3)))) == {"B": 1, "a": 2, "z": 3, "é": 1, None: 2}
+    weights = dict(rows_of(cyclic_weights(docs, (1, 2, 3))))
+    assert weights == {"B": 1, "a": 2, "z": 3, "é": 1, None: 2}
 
 
 def test_what_a_source_cannot_give_goes_to_the_others(spark):
     sizes = {"tiny": 2, "small": 11, None: 77, "unweighted": 10, "wordless": 0}
     docs = documents(spark, [(None, "w " * size, source) for source, size in sizes.items()])
-    weights = frame(spark, [("tiny", 4), ("small", 2), (None, 1), (None, 1), ("wordless", 2)], WEIGHTS)
+    rows = [("tiny", 4), ("small", 2), (None, 1), (None, 1), ("wordless", 2)]
+    weights = frame(spark, rows, WEIGHTS)
     assert rows_of(plan_mix(docs, weights), "source", "source_size", "target", "copies") == [
         (None, 77, 61.0, 1),
         ("small", 11, 33.0, 3),
@@ -42,8 +44,9 @@ def docs(spark):
 @pytest.mark.parametrize("block_rows", [128, 8192])
 def test_words_and_documents_are_balanced(docs, block_rows):
     plan = as_pandas(plan_mix(docs, cyclic_weights(docs, (1, 1, 1)), block_rows=block_rows))
-    assert plan.groupby("source", dropna=False).target.max().sum() == pytest.approx(plan["size"].sum())
-    for _, source in plan.groupby("source", dropna=False):
+    sources = plan.groupby("source", dropna=False)
+    assert sources.target.max().sum() == pytest.approx(plan["size"].sum())
+    for _, source in sources:
         epochs = source.target.max() / source["size"].sum()
         assert set(source.copies) <= {np.floor(epochs), np.ceil(epochs)} <= {0, 1, 2, 3}
         assert abs((source.copies - epochs) @ source["size"]) <= source["size"].max() / 2

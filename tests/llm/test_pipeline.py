@@ -24,9 +24,10 @@ def folder(tmp_path_factory) -> str:
     texts += [edited(rng, texts[n % 5], n % 2) for n in COPIES]
     texts += [f"{prose(rng, 90)} {item} {prose(rng, 40)}" for _ in LEAKS]
     rows = [(n, text, ("a", "b", None)[n % 3]) for n, text in enumerate(texts)]
+    rows += [rows[9], (None, texts[8]), (-1, None), (-2, "")]
     labels = [(n, int(n not in JUNK)) for n in range(0, len(texts), 2)] + [(-1, 0), (-2, 0)]
     tables = {
-        "documents": arrow_table([*rows, rows[9], (None, texts[8]), (-1, None), (-2, "")], DOCUMENTS),
+        "documents": arrow_table(rows, DOCUMENTS),
         "labels": arrow_table(labels, LABELS),
         "benchmark": arrow_table([(1, item)], ITEMS),
     }
@@ -35,7 +36,7 @@ def folder(tmp_path_factory) -> str:
     return str(root)
 
 
-def test_each_stage_removes_what_it_is_for_and_the_run_does_the_same(spark, folder):
+def test_each_stage_removes_what_it_is_for_and_the_run_does_the_same(spark, folder, tmp_path):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     docs = docs.withColumns({name: F.lit("mine") for name in ("score", "kept", "n_hit", "copies")})
     columns, kept = docs.dtypes, {}
@@ -49,8 +50,9 @@ def test_each_stage_removes_what_it_is_for_and_the_run_does_the_same(spark, fold
     assert kept["sharding"] == kept["mixing"]
     shares = Counter(row.source for row in docs.collect())
     assert shares == {"a": 17, "b": 33, None: 50}
-    placed = ("doc_id", "shard", "slot")
-    assert bag(corpus_pipeline.run(spark, folder).select(*placed)) == bag(docs.select(*placed))
+    corpus_pipeline.main([folder, str(tmp_path / "shards")])
+    written, placed = spark.read.parquet(str(tmp_path / "shards")), ("doc_id", "shard", "slot")
+    assert bag(written.select(*placed)) == bag(docs.select(*placed))
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
@@ -59,7 +61,8 @@ def test_a_stage_takes_an_empty_table(spark, folder, name, stage):
 
 
 @pytest.mark.parametrize(
-    "name, expected", [("quality", 0), ("near_duplicates", 4), ("decontamination", 5), ("mixing", 5)]
+    "name, expected",
+    [("quality", 0), ("near_duplicates", 4), ("decontamination", 5), ("mixing", 5)],
 )
 def test_a_stage_takes_null_empty_repeated_and_long_rows(spark, folder, name, expected):
     long = (999, prose(random.Random(1), 30_000))

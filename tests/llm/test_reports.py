@@ -14,18 +14,18 @@ def sample_sql(folder, statement: str):
         return connection.sql(statement).to_arrow_table()
 
 
-@pytest.mark.parametrize(
-    "report, statement",
-    [
-        pytest.param(queries.exact_copies, statements.EXACT_COPIES, id="copies"),
-        pytest.param(queries.repeated_passages, statements.REPEATED_PASSAGES, id="passages"),
-        pytest.param(queries.similar_documents, statements.SIMILAR_DOCUMENTS, id="similar"),
-        pytest.param(queries.benchmark_contamination, statements.BENCHMARK_CONTAMINATION, id="hits"),
-    ],
-)
-def test_report_matches_its_statement(spark, samples, report, statement):
+STATED = {
+    queries.exact_copies: statements.EXACT_COPIES,
+    queries.repeated_passages: statements.REPEATED_PASSAGES,
+    queries.similar_documents: statements.SIMILAR_DOCUMENTS,
+    queries.benchmark_contamination: statements.BENCHMARK_CONTAMINATION,
+}
+
+
+@pytest.mark.parametrize("report", STATED)
+def test_report_matches_its_statement(spark, samples, report):
     folder = samples / "sf0.001"
-    assert_same_table(report(spark, str(folder)).toArrow(), sample_sql(folder, statement))
+    assert_same_table(report(spark, str(folder)).toArrow(), sample_sql(folder, STATED[report]))
 
 
 def test_the_language_model_beats_token_counts_on_held_out_texts(spark, samples):

@@ -34,7 +34,8 @@ def test_words_are_those_of_the_pattern(batch, rule):
 def test_cutting_leaves_exactly_the_other_words(batch, rng):
     words = Words(pa.array(batch, pa.string()))
     chosen = np.array([rng.random() < 0.5 for _ in range(len(words))], bool)
-    left = [text if cut is None else cut for text, cut in zip(batch, words.without(chosen).tolist())]
+    cuts = words.without(chosen).to_pylist()
+    left = [text if cut is None else cut for text, cut in zip(batch, cuts)]
     kept = [word.decode() for word in words.strings().filter(~chosen).to_pylist()]
     assert [word for text in left for word in words_of(text)] == kept
     assert (words.covered_by(words.spans(chosen)) == chosen).all()
