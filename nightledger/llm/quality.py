@@ -18,7 +18,7 @@ from nightledger.llm.batches import Columns, per_text
 from nightledger.llm.frames import whole_text, with_fields
 from nightledger.llm.training import Adam, Weights, sigmoid
 
-EMBEDDING, WIDTH, FILTERS, HIDDEN = 4, 8, 32, 16
+EMBEDDING, WIDTH, FILTERS, HIDDEN = 4, 8, 64, 16
 STRIDE = 192
 CHUNK = STRIDE + WIDTH - 1
 
@@ -27,6 +27,10 @@ _PADDING = b"\xff"
 
 _CHUNKS_AT_ONCE = 512
 _DOCUMENTS_PER_STEP, _CHUNKS_PER_STEP = 48, 2
+_FIRST_RATE = 0.007
+
+# Short texts are rare among the labelled ones, so this share of the examples is cut short.
+_CUT_SHORT = 0.1
 
 
 @dataclass(frozen=True)
@@ -112,8 +116,11 @@ class QualityModel:
             batch = random.choice(len(labels), _DOCUMENTS_PER_STEP, p=drawn)
             owners = np.repeat(batch, _CHUNKS_PER_STEP)
             picked = chunks[firsts[owners] + random.integers(counts[owners])]
+            cut = random.random(len(batch)) < _CUT_SHORT
+            ends = np.where(cut, CHUNK ** random.random(len(batch)), CHUNK)
+            picked[np.arange(CHUNK) >= np.repeat(ends, _CHUNKS_PER_STEP)[:, None]] = ord(_PADDING)
             gradients = model.gradients(picked, labels[batch], stakes[batch] / len(batch))
-            optimizer.descend(gradients, rate=0.02 * (1 - step / steps))
+            optimizer.descend(gradients, rate=_FIRST_RATE * (1 - step / steps))
         return model
 
 

@@ -62,7 +62,7 @@ def test_a_stage_takes_an_empty_table(spark, folder, name, stage):
 
 @pytest.mark.parametrize(
     "name, expected",
-    [("quality", 0), ("near_duplicates", 4), ("decontamination", 5), ("mixing", 5)],
+    [("quality", 5), ("near_duplicates", 4), ("decontamination", 5), ("mixing", 5)],
 )
 def test_a_stage_takes_null_empty_repeated_and_long_rows(spark, folder, name, expected):
     long = (999, prose(random.Random(1), 30_000))
