@@ -59,6 +59,7 @@ class DownloadFolder:
     city: str | None = None
     snapshot: datetime.date | None = None
     wanted: DataFrame | None = None
+    kind: str | None = None
 
     def select(self, city: str | None = None, snapshot: datetime.date | None = None) -> Self:
         city = self.city if city is None else city
@@ -69,6 +70,10 @@ class DownloadFolder:
             snapshots = snapshots.join(self.wanted, SNAPSHOT, "left_semi")
         return replace(self, wanted=snapshots)
 
+    def of_kind(self, kind: str) -> Self:
+        """The same folder without the other kind of files, which then need not be tested."""
+        return self if self.kind == file_kind(kind) else replace(self, kind=file_kind(kind))
+
     def snapshots(self) -> DataFrame:
         return self._names.select(*SNAPSHOT).distinct()
 
@@ -150,6 +155,8 @@ class DownloadFolder:
             names = pair_halves(files_below(cities, self.root))
         if self.snapshot is not None:
             names = names.where(F.col("snapshot") == self.snapshot)
+        if self.kind is not None:
+            names = names.where(F.col("kind") == self.kind)
         return names if self.wanted is None else names.join(self.wanted, SNAPSHOT, "left_semi")
 
     def _paired(self, kind: str) -> DataFrame:
@@ -209,7 +216,8 @@ def scan_snapshots(
     city: str | None = None,
 ) -> DataFrame:
     """The records of all ``listings`` or all ``calendar`` files, lined up by column name."""
-    return DownloadFolder(spark, root, city).records(kind, fields or None).drop("landed_at")
+    folder = DownloadFolder(spark, root, city).of_kind(kind)
+    return folder.records(kind, fields or None).drop("landed_at")
 
 
 def _all_fields(files: DataFrame) -> list[str]:
