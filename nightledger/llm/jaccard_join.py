@@ -37,6 +37,7 @@ from nightledger.operators.scaling import balanced_join, tiled_join
 _LIST = ["signature", "deleted"]
 _PIVOTS_PER_NODE = 2
 _SKETCH_BLOCKS = 16
+_TILE_NODES = 128
 _LINKS_PER_TASK = 2**20
 
 
@@ -211,19 +212,25 @@ def _bridge_pairs(rest: DataFrame, similarity: Similarity) -> DataFrame:
     """
     rare = materialized(_rare_shingles(rest, similarity))
     leads = rare.groupBy("shingle").agg(F.max(F.struct("weight", "root"))["root"].alias("lead"))
-    rare = balanced_join(rare, leads, ["shingle"]).selectExpr(
-        "shingle", "node", "size", "root", "reach", "sketch", "root = lead AS inside"
-    )
+    columns = ("shingle", "node", "size", "root", "reach", "sketch", "root = lead AS inside")
+    rare = materialized(balanced_join(rare, leads, ["shingle"]).selectExpr(*columns))
     others = rare.toDF("shingle", "other", *(f"other_{name}" for name in rare.columns[2:]))
     kind = ["shingle", "other_size", "other_inside"]
-    classes = others.groupBy(*kind).agg(F.max("other_reach").alias("widest"))
+    classes = others.groupBy(*kind).agg(
+        F.max("other_reach").alias("widest"), F.ceil(F.count("*") / _TILE_NODES).alias("strips")
+    )
     wanted = balanced_join(rare, classes, ["shingle"], "inner").where(
         "other_size <= least(size, reach) AND size <= widest AND NOT (inside AND other_inside)"
     )
-    flipped = " + ".join(f"bit_count(sketch[{n}] ^ other_sketch[{n}])" for n in range(_SKETCH_BLOCKS))
+    # A large class is cut into strips here, and the nodes that want a strip into tiles by the join.
+    wanted = materialized(wanted.withColumn("strip", F.expr("explode(sequence(0, strips - 1))")))
+    others = balanced_join(others, wanted.select(*kind, "strips").distinct(), kind, "inner")
+    others = others.withColumn("strip", F.pmod(F.xxhash64("other"), "strips")).drop("strips")
+    blocks = range(_SKETCH_BLOCKS)
+    flipped = " + ".join(f"bit_count(sketch[{block}] ^ other_sketch[{block}])" for block in blocks)
     part, whole = similarity.part, similarity.whole
     return (
-        tiled_join(materialized(wanted), others, kind, "node")
+        tiled_join(wanted, others, [*kind, "strip"], "node", _TILE_NODES)
         .where(f"root != other_root AND size <= other_reach AND {_sizes_fit(similarity)}")
         .where(f"({flipped}) * {whole + part}L <= (size + other_size) * {whole - part}")
         .select("node", "other")

@@ -34,18 +34,12 @@ def count_shared(signed: DataFrame) -> DataFrame:
             counted, signatures, owners = _settle(
                 signatures.to_numpy(), batch["owner"].to_numpy()[rows]
             )
-            bucket = (scrambled(signatures.view(np.uint64)) % buckets).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            firsts = run_heads(bucket[order])
-            parcel, parcels = np.cumsum(firsts) - 1, firsts.sum()
-            yield {
-                "bucket": bucket[order][firsts],
-                "signatures": as_lists(signatures[order], parcel, parcels),
-                "owners": as_lists(owners[order], parcel, parcels),
-                "counted": as_lists(counted, np.linspace(0, parcels, len(counted), False), parcels),
-            }
-
-    def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+            parcels = _parcels(signatures, buckets, signatures=signatures, owners=owners)
+            # What is counted already needs no particular receiver, and rides along in equal parts.
+            carriers = np.linspace(0, len(parcels["bucket"]), len(counted), endpoint=False)
+            yield {**parcels, "counted": as_lists(counted, carriers, len(parcels["bucket"]))}
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         signatures = owners = np.zeros(0, np.int64)
         for batch in batches:
             counted, signatures, owners = _settle(
@@ -53,12 +47,35 @@ def count_shared(signed: DataFrame) -> DataFrame:
                 np.append(owners, batch["owners"].flatten()),
             )
             counted = np.append(counted, batch["counted"].flatten())
-            yield dict(zip(("owner", "shared"), np.unique(counted, return_counts=True)))
+            owner, shared = np.unique(counted, return_counts=True)
+            yield _parcels(owner, buckets, owner=owner, shared=shared)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        owner = shared = np.zeros(0, np.int64)
+        for batch in batches:
+            owners = np.append(owner, batch["owner"].flatten())
+            owner, place = np.unique(owners, return_inverse=True)
+            shared = np.bincount(place, np.append(shared, batch["shared"].flatten()))
+        yield {"owner": owner, "shared": shared.astype(np.int64)}
 
     parcel = "bucket int, signatures array<long>, owners array<long>, counted array<long>"
-    sent = map_batches(signed.select("owner", "signatures"), send, parcel)
-    counts = map_batches(sent.repartitionById(buckets, "bucket"), receive, "owner long, shared long")
-    return counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    return (
+        map_batches(signed.select("owner", "signatures"), send, parcel)
+        .repartitionById(buckets, "bucket")
+        .transform(map_batches, compare, "bucket int, owner array<long>, shared array<long>")
+        .repartitionById(buckets, "bucket")
+        .transform(map_batches, add_up, "owner long, shared long")
+    )
+
+
+def _parcels(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> Columns:
+    """One row for each bucket that any of the ``keys`` falls into, with its values as lists."""
+    bucket = (scrambled(keys.view(np.uint64)) % buckets).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    firsts = run_heads(bucket[order])
+    parcel, count = np.cumsum(firsts) - 1, firsts.sum()
+    lists = {name: as_lists(values[order], parcel, count) for name, values in columns.items()}
+    return {"bucket": bucket[order][firsts], **lists}
 
 
 def _settle(signatures: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
