@@ -196,9 +196,10 @@ def _pivot_pairs(crowded: DataFrame, families: DataFrame) -> DataFrame:
     usual = F.sum(F.when(~F.col("deleted"), F.log("subsets")).otherwise(0))
     members = families.withColumn("usual", usual.over(Window.partitionBy("node")))
     pivots = members.groupBy(*_LIST).agg(F.max(F.struct("usual", "node")).alias("pivot"))
+    most_usual_first = Window.partitionBy("node").orderBy(F.desc("pivot"))
     return (
         balanced_join(crowded, pivots, _LIST, "inner")
-        .withColumn("rank", F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("pivot"))))
+        .withColumn("rank", F.dense_rank().over(most_usual_first))
         .where(f"rank <= {_PIVOTS_PER_NODE} AND pivot.node != node")
         .selectExpr("node", "pivot.node AS other")
     )
@@ -282,7 +283,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
 
 
 def _closed(links: DataFrame) -> DataFrame:
-    """Connected components. Each task first merges its share of the links, which saves rounds."""
+    """Connected components. Each task first merges its share of the links, which saves passes."""
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         if not (edges := [np.stack([batch["node"], batch["root"]]) for batch in batches]):
