@@ -10,8 +10,8 @@ this order, mark a night as blocked:
 ``long``
     The night is part of a closure longer than a plausible stay. Only nights that closed between
     the same two snapshots count as one closure, so a season that filled stay by stay is not one.
-``short``
-    The closure lies between open nights and is shorter than the listing's minimum stay.
+
+A closure shorter than the minimum stay is no such sign: hosts report most of those as guests.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,14 +24,13 @@ from nightledger.operators.nights import (
     listing_months,
     unpack_days,
     weekday_mask,
-    with_adjacent_days,
     with_earlier_sightings,
 )
 from nightledger.operators.scaling import checkpointed
 from nightledger.operators.snapshots import union_snapshots
 from nightledger.schemas import LISTING, STAY_MONTH
 
-BLOCK_KINDS = ["dormant", "weekly", "long", "short"]
+BLOCK_KINDS = ["dormant", "weekly", "long"]
 LONGEST_STAY = 28
 
 # A weekday is shut if it occurs this often and is open at most this fraction as often as the
@@ -82,9 +81,8 @@ def classify_unavailable_nights(calendar: DataFrame, longest_stay: int = LONGEST
 
 
 def _months_in_context(calendar: DataFrame) -> DataFrame:
-    """Listing months with their history, their neighbours and their listing's habits."""
+    """Listing months with their history and their listing's habits."""
     listing = Window.partitionBy(*LISTING)
-    months = listing_months(calendar, extras=[F.min("minimum_nights").alias("minimum_stay")])
 
     def by_weekday(mask: str) -> Column:
         counts = (count_days(f"({mask}) & {weekday_mask(day)}").over(listing) for day in range(7))
@@ -96,7 +94,7 @@ def _months_in_context(calendar: DataFrame) -> DataFrame:
         for day in range(7)
     )
     return (
-        with_adjacent_days(with_earlier_sightings(months))
+        with_earlier_sightings(listing_months(calendar))
         .withColumns(
             {"opened": by_weekday("open_days"), "seen": by_weekday("open_days | booked_days")}
         )
@@ -111,21 +109,16 @@ def _classify(months: DataFrame, longest_stay: int) -> DataFrame:
         *LISTING,
         "stay_month",
         "date",
-        "minimum_stay",
         F.when(F.col("dormant"), "dormant").when(has_day("shut_days"), "weekly").alias("habit"),
         F.expr(last_open).alias("last_open"),
-        F.expr("bit_get(open_before, day) + bit_get(open_after, day)").alias("open_sides"),
     )
     # Consecutive dates have the same difference between their day number and their rank.
     alike = [*LISTING, "habit", "last_open"]
     rank = F.row_number().over(Window.partitionBy(*alike).orderBy("date"))
-    closure = Window.partitionBy(*alike, "closure")
-    length = F.count("*").over(closure)
-    enclosed = F.sum("open_sides").over(closure) == 2
+    length = F.count("*").over(Window.partitionBy(*alike, "closure"))
     kind = (
         F.when(F.col("habit").isNotNull(), F.col("habit"))
         .when(length > longest_stay, "long")
-        .when(enclosed & (length < F.min("minimum_stay").over(closure)), "short")
         .otherwise("booked")
     )
     return nights.withColumn("closure", F.unix_date("date") - rank).select(

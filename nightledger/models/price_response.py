@@ -2,14 +2,14 @@
 
 A night that is on offer in two consecutive snapshots has a price change, and the third snapshot
 shows whether it was then booked. Listings are compared only with their peers: the same city,
-snapshot, stay month and room type. That removes season, lead time and market-wide demand, and
+snapshot, stay date and room type. That removes lead time and the demand for that very night, and
 using the change of price removes whatever makes a listing dear or cheap for good.
 
 A small city's own estimate is mostly noise, so each city is drawn towards the whole market, the
 more so the less evidence it has. This is the random-effects model of DerSimonian and Laird (1986).
 
 Hosts choose their price changes, so this is an association. A host who cuts prices because demand
-is weak makes the response look smaller than it is.
+for their own listing is weak makes the response look smaller than it is.
 """
 
 import math
@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from nightledger.models.booking_probability import with_next_outcome
 from nightledger.models.listing_price import listing_traits
 from nightledger.operators.nights import across_snapshots, has_day, listing_months, unpack_days
-from nightledger.operators.scaling import balanced_join, checkpointed
-from nightledger.schemas import LISTING, STAY_MONTH
+from nightledger.operators.scaling import checkpointed, lookup
+from nightledger.schemas import DAY, LISTING
 
 # A city's listings must count for this many equal ones before its estimate is more than a guess.
 LEAST_EVIDENCE = 20
 
-_PEERS = [*STAY_MONTH, "room_type"]
+_PEERS = [*DAY, "room_type"]
 
 
 def price_response(
@@ -96,24 +96,23 @@ def _spread(cities: DataFrame) -> float:
 
 def _regression_sums(listings: DataFrame, calendar: DataFrame, doubtful: float) -> DataFrame:
     """Each city's sums of products of price change ``x`` and booking ``y``, relative to peers."""
-    cells = _repricings(calendar, doubtful).join(listing_traits(listings), LISTING, "left")
-    cells = checkpointed(cells)
-    peers = cells.groupBy(*_PEERS).agg(
+    nights = checkpointed(_repricings(listings, calendar, doubtful))
+    peers = nights.groupBy(*_PEERS).agg(
         F.sum("weight").alias("peer_weight"),
-        F.expr("sum(change * weight) / sum(weight)").alias("peer_change"),
-        F.expr("sum(booked_weight) / sum(weight)").alias("peer_rate"),
+        F.expr("sum(weight * change) / sum(weight)").alias("peer_change"),
+        F.expr("sum(weight * booked) / sum(weight)").alias("peer_rate"),
     )
     per_listing = (
-        balanced_join(cells, peers, _PEERS, nulls_match=["room_type"])
+        lookup(nights, peers, _PEERS, nulls_match=["room_type"])
         # Rounded, so that a listing without peers differs from them by exactly nothing.
         .withColumn("surprise", F.expr("round(change - peer_change, 9)"))
         .groupBy("city", "listing_id")
         .agg(
-            F.sum("nights").alias("nights"),
+            F.count("*").alias("nights"),
             F.sum("booked").alias("booked"),
             F.expr("sum(weight * surprise * surprise)").alias("xx"),
             F.expr("sum(weight * surprise * surprise * (1 - weight / peer_weight))").alias("seen"),
-            F.expr("sum(surprise * (booked_weight - weight * peer_rate))").alias("xy"),
+            F.expr("sum(weight * surprise * (booked - peer_rate))").alias("xy"),
         )
     )
     return per_listing.groupBy("city").agg(
@@ -126,24 +125,20 @@ def _regression_sums(listings: DataFrame, calendar: DataFrame, doubtful: float)
     )
 
 
-def _repricings(calendar: DataFrame, doubtful: float) -> DataFrame:
-    """Per listing month: the comparable nights, their mean log price change and their bookings."""
+def _repricings(listings: DataFrame, calendar: DataFrame, doubtful: float) -> DataFrame:
+    """Each comparable night with its log price ``change``, its ``weight``, and 1 if ``booked``."""
     history = across_snapshots()
     seen_before = F.lag("snapshot").over(history) == F.col("previous_snapshot")
-    months = with_next_outcome(listing_months(calendar, with_prices=True)).withColumn(
-        "previous_prices", F.when(seen_before, F.lag("prices").over(history))
+    months = (
+        with_next_outcome(listing_months(calendar, with_prices=True))
+        .withColumn("previous_prices", F.when(seen_before, F.lag("prices").over(history)))
+        .join(listing_traits(listings), LISTING, "left")
     )
     return (
         unpack_days(months, "priced_days & (next_open_days | next_booked_days)")
         .withColumn("change", F.expr("ln(prices[day - 1] / previous_prices[day - 1])"))
         .where(F.col("change").isNotNull())
         .withColumn("weight", 1 / (1 + F.pow(F.col("change") / math.log(doubtful), 8)))
-        .groupBy(*LISTING, "stay_month")
-        .agg(
-            F.count("*").alias("nights"),
-            F.count_if(has_day("next_booked_days")).alias("booked"),
-            F.sum("weight").alias("weight"),
-            F.sum(F.col("weight") * has_day("next_booked_days").cast("int")).alias("booked_weight"),
-            F.expr("sum(weight * change) / sum(weight)").alias("change"),
-        )
+        .withColumn("booked", has_day("next_booked_days").cast("int"))
+        .select(*_PEERS, "listing_id", "change", "weight", "booked")
     )

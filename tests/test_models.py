@@ -16,7 +16,7 @@ from nightledger.plans.market import score_open_nights
 from nightledger.queries import models as reports
 from nightledger.queries.archive import Archive
 from nightledger.queries.models import TRAIN_BEFORE
-from nightledger.schemas import SNAPSHOT, STAY_MONTH, TABLES
+from nightledger.schemas import LISTING, SNAPSHOT, STAY_MONTH, TABLES
 from tests.helpers import (
     as_pandas,
     assert_same_table,
@@ -191,18 +191,26 @@ def test_each_kind_of_block_is_told_from_bookings(spark):
     rows = [row for n in march for row in strip_rows("2024-03", n, "2024-03", march[n])]
     # Half of this season was still open a month earlier, so it filled stay by stay.
     rows += strip_rows("2024-02", 5, "2024-03", "." + "#" * 20 + "." * 21)
-    calendar = frame(spark, [(*row, None, 2) for row in rows], TABLES["calendar_nights"])
+    calendar = calendar_of(spark, rows)
     nights = blocks.classify_unavailable_nights(calendar).where("snapshot = '2024-03-01'")
     assert rows_of(nights.groupBy("listing_id", "kind").count()) == [
         (1, "dormant", 10),
         (2, "weekly", 20),
         (3, "booked", 3),
         (3, "long", 40),
-        (4, "short", 1),
+        (4, "booked", 1),
         (5, "booked", 40),
     ]
 
 
+def test_blocks_agree_with_what_hosts_report(spark, market):
+    kinds = blocks.classify_unavailable_nights(Archive(spark, market).calendar)
+    survey = spark.read.parquet(f"{market}/night_reasons.parquet")
+    answers = as_pandas(kinds.join(survey.where("reason IN ('guest', 'host')"), [*LISTING, "date"]))
+    agreement = (answers.kind == "booked") == (answers.reason == "guest")
+    assert (agreement.groupby(answers.kind).mean() > 0.9).all()
+
+
 def test_blocks_and_bookings_add_up_to_the_unavailable_nights(spark, archive):
     parts = " + ".join(["booked", *(f"blocked_{kind}" for kind in blocks.BLOCK_KINDS)])
     split = reports.separate_blocks_from_bookings(spark, archive)
@@ -236,6 +244,20 @@ def test_a_planted_price_response_is_recovered(spark):
     assert not tiny.has_evidence and tiny.elasticity is None
 
 
+def test_hosts_who_follow_demand_do_not_hide_the_response(spark):
+    chance, rows = Random(9), []
+    for listing in range(2000):
+        for date, demand in (("2024-05-03", 0.15), ("2024-05-06", -0.15)):
+            own = chance.uniform(-0.2, 0.2)
+            outcome = "#" if chance.random() < 0.5 + 2 * demand - 0.8 * own else "."
+            rows += strip_rows("2024-01", listing, date, ".")
+            rows += strip_rows("2024-02", listing, date, ".", 100 * math.exp(demand + own))
+            rows += strip_rows("2024-03", listing, date, outcome)
+    no_listings = frame(spark, [], TABLES["listing_snapshots"])
+    city = price_response(no_listings, calendar_of(spark, rows)).first()
+    assert abs(city.slope + 0.8) < 3 * city.standard_error < 0.2
+
+
 def test_intervals_cover_zero_where_prices_have_no_effect(spark):
     chance, rows = Random(8), []
     for city in map(str, range(400)):
