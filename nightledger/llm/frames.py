@@ -69,12 +69,6 @@ def keeping_columns(docs: DataFrame, choose_rows: Callable[[DataFrame], DataFram
     return choose_rows(docs.toDF(*names)).select(*names).toDF(*docs.columns)
 
 
-def sharing_a_key(df: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` also occurs in another row. No task sees all rows of a key."""
-    shared = df.groupBy(key).count().where("count > 1").select(key)
-    return balanced_join(df, shared, [key], "left_semi")
-
-
 def numbered(df: DataFrame, name: str, *order: Column) -> DataFrame:
     """Number all rows from 0 in the given order, without bringing them into one task."""
     rows = materialized(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))

@@ -1,82 +1,90 @@
-"""Removing lines that repeat an earlier one but for one character, with DataFrame functions only.
+"""Removing lines that repeat an earlier one but for a few edits, with DataFrame functions only.
 
-A line's *variants* are the line with one character deleted, and the line as it is. Two lines are at
-most one edit apart exactly if they have the same variant with its gap in the same place (Bocek,
-Hunt and Stiller, "Fast Similarity Search in Large Dictionaries", 2007). All lines of such a variant
-are that close to each other, so each needs comparing with the earliest of them only.
+A line's *variants* have as many *gaps* as edits are allowed, and each gap stands for one deleted
+character or for none. Two lines are within the bound exactly if they have the same variant with its
+gaps in the same places (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries",
+2007). All lines of a variant are that close to each other, so each needs comparing with the
+earliest of them only.
 
-A corpus has as many variants as characters, and nearly all of them are unique. So variants are
-hashed in bundles first: those whose gap lies in one stretch of the line agree in all that is
-outside it. Only a bundle that another line shares is opened, down to single variants.
+A corpus has more variants than characters, and nearly all of them are unique. So variants are
+hashed in *bundles* first: those whose gaps lie in the same stretches of the line agree in all that
+is outside them. Only a bundle that another line shares is opened, down to single variants.
 """
 
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.frames import Corpus, materialized, record, sharing_a_key, whole_text
+from nightledger.llm.frames import Corpus, materialized, record, whole_text
 from nightledger.operators.scaling import balanced_join
 
+# A bundle is opened into about this many narrower ones at a time.
 _FAN_OUT = 16
 
 # Whether a line holds anything but white space.
 _FILLED = r"[^\x20\x09-\x0D]"
 
 
-def remove_repeated_lines(docs: DataFrame, min_fuzzy_chars: int = 20) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 20
+) -> DataFrame:
     """Remove each line that is within the edit bound of any earlier line of the corpus.
 
-    The bound is one inserted, deleted or replaced character if both lines have ``min_fuzzy_chars``
-    characters. Shorter lines would be near each other by chance, and must be equal. Lines end at
-    line feeds and are judged on the input, so the earlier line may itself be removed. Added are
-    ``n_lines``, ``n_removed``, the ``removed_lines`` by their number from 0, and ``kept_text``.
+    The bound is ``max_edits`` inserted, deleted or replaced characters if both lines have
+    ``min_fuzzy_chars`` characters. Shorter lines would be near each other by chance, and must be
+    equal. Lines end at line feeds and are judged on the input, so the earlier line may itself be
+    removed. Added are ``n_lines``, ``n_removed``, the ``removed_lines`` by their number from 0, and
+    ``kept_text``. Each edit beyond the first multiplies the work on near lines by their length.
 
     Blank lines are layout and always stay. A null or empty text is one blank line. Of repeated
     rows, exactly one is the earliest. Lines may have any length.
     """
-    if min_fuzzy_chars < 3:
-        raise ValueError("min_fuzzy_chars must be at least 3")
+    if not 0 <= 2 * max_edits < min_fuzzy_chars:
+        raise ValueError("max_edits must be at least 0 and less than half of min_fuzzy_chars")
     corpus = Corpus(docs)
-    suspects = materialized(_suspects(corpus, min_fuzzy_chars))
+    suspects = materialized(_suspects(corpus, max_edits, min_fuzzy_chars))
     distinct = materialized(suspects.groupBy("line").agg(F.min("place").alias("place")))
-    near = _near_an_earlier_line(distinct.where(F.length("line") >= min_fuzzy_chars))
     repeats = suspects.select("place").join(distinct, "place", "left_anti")
-    removed = (
-        repeats.union(near)
-        .groupBy("place.row")
-        .agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
-    )
-    return corpus.annotated(removed, _without_lines)
+    if max_edits:
+        long_enough = distinct.where(F.length("line") >= min_fuzzy_chars)
+        repeats = repeats.union(_near_an_earlier_line(long_enough, max_edits))
+    numbers = F.sort_array(F.collect_set("place.number")).alias("numbers")
+    return corpus.annotated(repeats.groupBy("place.row").agg(numbers), _without_lines)
 
 
-def _suspects(corpus: Corpus, min_fuzzy_chars: int) -> DataFrame:
-    """The ``place`` and text of each line that shares a long start or end with any other.
+def _suspects(corpus: Corpus, edits: int, min_fuzzy_chars: int) -> DataFrame:
+    """The ``place`` and text of each line that shares a long part with any other.
 
-    One edit leaves either the start or the end alone. Their length is rounded down to a power of
-    two, so that lines of neighbouring lengths mostly need no keys of their own.
+    Of one more part than there are edits, one is left alone, though earlier edits may shift it. The
+    parts' length is rounded down to a power of two, which lines of similar length mostly agree on.
     """
 
-    def ends(length: Column) -> Column:
-        chars = F.pow(2, F.length(F.bin(length)) - 2).cast("int")
-        start, end = F.left("line", chars), F.right("line", chars)
-        return F.array(F.xxhash64(F.lit(0), start), F.xxhash64(F.lit(1), end))
+    def part_length(length: Column) -> Column:
+        return F.pow(2, F.length(F.bin(F.floor(length / (edits + 1)))) - 1).cast("int")
+
+    def keys_of(chars: Column) -> Column:
+        shifted = [(part, shift) for part in range(edits) for shift in range(-part, part + 1)]
+        parts = [(n, F.substring("line", n * chars + shift + 1, chars)) for n, shift in shifted]
+        parts.append((edits, F.right("line", chars)))
+        return F.array(*(F.xxhash64(F.lit(number), part) for number, part in parts))
 
-    length = F.col("length")
+    length, own, shortest = map(F.col, ("length", "own", "shortest"))
     keys = (
         F.when(length < min_fuzzy_chars, F.array(F.xxhash64("line")))
-        .when(F.bit_count(length) == 1, F.concat(ends(length), ends(length - 1)))
-        .otherwise(ends(length))
+        .when(own == shortest, keys_of(own))
+        .otherwise(F.concat(keys_of(own), keys_of(shortest)))
     )
     keyed = (
         corpus.texts()
         .select("row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .where(F.col("line").rlike(_FILLED))
         .withColumn("length", F.length("line"))
-        .select("row", "number", F.explode(keys).alias("key"))
+        .withColumns({"own": part_length(length), "shortest": part_length(length - edits)})
+        .select(F.struct("row", "number").alias("place"), F.explode(keys).alias("key"))
     )
-    numbers = F.collect_set("number").alias("numbers")
-    wanted = sharing_a_key(keyed, "key").groupBy("row").agg(numbers)
+    wanted = _shared(keyed).groupBy("place.row").agg(F.collect_set("place.number").alias("numbers"))
 
     def picked(lines: Column) -> Column:
         return F.transform("numbers", lambda number: record(number=number, line=lines[number]))
@@ -85,59 +93,79 @@ def _suspects(corpus: Corpus, min_fuzzy_chars: int) -> DataFrame:
     return lines.select(F.struct("row", "number").alias("place"), "line")
 
 
-def _near_an_earlier_line(lines: DataFrame) -> DataFrame:
-    """The ``place`` of each of these distinct lines that is one edit from an earlier one."""
-    lengths = F.array(F.length("line") - 1, F.length("line"))
-    everything = F.transform(lengths, lambda n: record(length=n, first=F.lit(0), last=n))
-    lines, parts = lines.withColumn("bundles", everything), 2
-    while _widest(lines) > _FAN_OUT:
-        shared = sharing_a_key(_opened(lines, parts), "key")
-        shared = shared.groupBy("place").agg(F.collect_list("bundle").alias("bundles"))
-        lines, parts = materialized(lines.drop("bundles").join(shared, "place")), _FAN_OUT
+def _shared(keyed: DataFrame) -> DataFrame:
+    """The rows whose ``key`` also occurs at another place. No task sees all rows of a key."""
+    several = "min(place.row) < max(place.row) OR min(place.number) < max(place.number)"
+    keys = keyed.groupBy("key").agg(F.expr(several).alias("shared")).where("shared")
+    return balanced_join(keyed, keys.select("key"), ["key"], "left_semi")
+
+
+def _near_an_earlier_line(lines: DataFrame, edits: int) -> DataFrame:
+    """The ``place`` of each of these distinct lines that is within ``edits`` of an earlier one."""
+
+    def anywhere(deleted: tuple[int, ...]) -> Column:
+        last = F.length("line") - sum(deleted)
+        return F.array(*(record(first=F.lit(0), last=last, deleted=F.lit(n)) for n in deleted))
 
-    variants = _opened(lines, _FAN_OUT)
-    earliest = variants.groupBy("key").agg(F.min("place").alias("earlier"))
+    lines = lines.withColumn("bundles", F.array(*map(anywhere, product((0, 1), repeat=edits))))
+    parts, later_parts = edits + 1, max(2, round(_FAN_OUT ** (1 / edits)))
+    while _widest(lines) > later_parts:
+        shared = _shared(_opened(lines, edits, parts))
+        shared = shared.groupBy("place").agg(F.collect_list("gaps").alias("bundles"))
+        lines, parts = materialized(lines.drop("bundles").join(shared, "place")), later_parts
+
+    variants = _opened(lines, edits, later_parts)
+    earliest = variants.groupBy("key").agg(F.min(F.struct("place", "gaps")).alias("first"))
     pairs = (
         balanced_join(variants, earliest, ["key"], "inner")
-        .where("place > earlier")
-        .groupBy("place", "earlier")
-        .agg(F.min("bundle").alias("bundle"))
+        .where("place > first.place")
+        .groupBy("place", F.col("first.place").alias("earlier"))
+        .agg(F.min(record(gaps=F.col("gaps"), other_gaps=F.col("first.gaps"))).alias("variant"))
         .join(lines.select("place", "line"), "place")
     )
     others = lines.selectExpr("place AS earlier", "line AS other")
-    (start, middle, end), (other_start, other_middle, other_end) = map(_parts, ("line", "other"))
-    # Equal starts and ends add nothing to the distance, which is slow to compute over long lines.
-    close = (start == other_start) & (end == other_end) & (F.levenshtein(middle, other_middle) <= 1)
+    outside, inside = _parts("line", F.col("variant.gaps"), edits)
+    other_outside, other_inside = _parts("other", F.col("variant.other_gaps"), edits)
+    # Equal stretches add nothing to the distance, which is slow to compute over whole long lines.
+    distance = sum(map(F.levenshtein, inside, other_inside))
+    close = (F.array(*outside) == F.array(*other_outside)) & (distance <= edits)
     return balanced_join(pairs, others, ["earlier"], "inner").where(close).select("place")
 
 
 def _widest(lines: DataFrame) -> int:
-    """The most variants that any bundle holds."""
-    return lines.select(F.inline("bundles")).agg(F.expr("max(last - first + 1)")).first()[0] or 0
+    """The most places that any gap of any bundle can have."""
+    gaps = lines.select(F.inline(F.flatten("bundles")))
+    return gaps.agg(F.expr("max(last - first + 1)")).first()[0] or 0
 
 
-def _opened(lines: DataFrame, parts: int) -> DataFrame:
-    """Cut each bundle into ``parts`` narrower ones, and give each its hashed ``key``.
+def _opened(lines: DataFrame, edits: int, parts: int) -> DataFrame:
+    """Cut each stretch of each bundle into ``parts``, and give each new bundle its hashed ``key``.
 
-    A bundle holds the variants of one ``length`` whose gap lies from ``first`` to ``last``.
+    A bundle is its ``gaps`` in order, each lying from ``first`` to ``last`` in the variant.
     """
-    step = F.expr(f"int((last - first) DIV {parts}) + 1")
-    firsts = F.explode(F.sequence("first", "last", step)).alias("from")
-    last = F.least(F.col("from") + step - 1, "last")
-    start, _, end = _parts("line")
-    return (
-        lines.select("place", "line", F.inline("bundles"))
-        .select("*", firsts)
-        .withColumn("bundle", record(length=F.col("length"), first=F.col("from"), last=last))
-        .select("place", "bundle", F.xxhash64("bundle", start, end).alias("key"))
-    )
-
-
-def _parts(line: str) -> tuple[Column, Column, Column]:
-    """What lies before, in and after the bundle's stretch of a line."""
-    length, first, last = (F.col("bundle")[name] for name in ("length", "first", "last"))
-    middle = F.substring(line, first + 1, F.length(line) - length + last - first)
-    return F.left(line, first), middle, F.right(line, length - last)
+    bundles, narrower = lines.select("place", "line", F.explode("bundles").alias("wide")), []
+    for number in range(edits):
+        gap, first = F.col("wide")[number], f"first_{number}"
+        step = F.floor((gap["last"] - gap["first"]) / parts).cast("int") + 1
+        bundles = bundles.withColumn(first, F.explode(F.sequence(gap["first"], gap["last"], step)))
+        last = F.least(F.col(first) + step - 1, gap["last"])
+        if number:
+            bundles = bundles.where(F.col(f"first_{number - 1}") <= last)
+        narrower.append(record(first=F.col(first), last=last, deleted=gap["deleted"]))
+    outside, _ = _parts("line", F.col("gaps"), edits)
+    key = F.xxhash64("gaps.first", "gaps.last", *outside).alias("key")
+    return bundles.withColumn("gaps", F.array(*narrower)).select("place", "gaps", key)
+
+
+def _parts(line: str, gaps: Column, edits: int) -> tuple[list[Column], list[Column]]:
+    """What lies outside the stretches of a line's gaps, and what lies inside."""
+    outside, inside, done, deleted = [], [], F.lit(0), F.lit(0)
+    for gap in (gaps[number] for number in range(edits)):
+        start, deleted = gap["first"] + deleted, deleted + gap["deleted"]
+        outside.append(F.substring(line, done + 1, start - done))
+        done = gap["last"] + deleted
+        inside.append(F.substring(line, start + 1, done - start))
+    return [*outside, F.substr(line, done + 1)], inside
 
 
 def _without_lines(found: Column) -> Column:

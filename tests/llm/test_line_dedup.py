@@ -4,23 +4,27 @@ import random
 from collections import Counter
 from os.path import commonprefix
 
+import pytest
+
 from nightledger.llm.line_dedup import remove_repeated_lines
 from tests.helpers import bag, rows_of
 from tests.llm.corpora import documents, in_corpus_order, with_odd_rows
 
 
-def within_one_edit(a: str, b: str) -> bool:
+def within(edits: int, a: str, b: str) -> bool:
+    if a == b or not edits:
+        return a == b
     at = len(commonprefix([a, b]))
-    return a[at + 1 :] == b[at + 1 :] or a[at + 1 :] == b[at:] or a[at:] == b[at + 1 :]
+    return any(within(edits - 1, a[at + i :], b[at + j :]) for i, j in ((1, 1), (1, 0), (0, 1)))
 
 
-def expected(rows: list[tuple], least: int) -> Counter:
+def expected(rows: list[tuple], edits: int, least: int) -> Counter:
     earlier, results = [], Counter()
     for doc_id, text in in_corpus_order(rows):
         lines, kept = (text or "").split("\n"), []
         for line in lines:
             fuzzy = (other for other in earlier if min(len(line), len(other)) >= least)
-            repeats = line in earlier or any(within_one_edit(line, other) for other in fuzzy)
+            repeats = line in earlier or any(within(edits, line, other) for other in fuzzy)
             if not line.encode().strip():
                 kept.append(line)
                 continue
@@ -30,20 +34,22 @@ def expected(rows: list[tuple], least: int) -> Counter:
     return results
 
 
-def test_removal_equals_brute_force(spark):
+@pytest.mark.parametrize("edits, long_lines", [(0, ()), (1, (1024, 5000)), (2, (12, 24, 49))])
+def test_removal_equals_brute_force(spark, edits, long_lines):
     rng, lines = random.Random(1), ["", " ", "", "ab", "ab", "ac"]
-    for length in (4, 5, 6, 7, 8, 9, 15, 16, 17, 31, 32, 33, 64, 200, 1024, 5000):
+    for length in (4, 5, 6, 7, 8, 9, 15, 16, 17, 31, 32, 33, 64, 200, *long_lines):
         base = "".join(rng.choices("abé\U0001f600", k=length))
         for _ in range(14):
             line = base
-            for _ in range(rng.randint(0, 2)):
+            for _ in range(rng.randint(0, edits + 1)):
                 at = rng.choice([0, len(line) // 2, len(line) - 1, rng.randrange(len(line) + 1)])
                 line = line[:at] + rng.choice(["", "a", "ß"]) + line[at + rng.randint(0, 1) :]
             lines.append(line)
     rng.shuffle(lines)
     rows = with_odd_rows(["\n".join(lines[at::40]) for at in range(40)])
-    result = remove_repeated_lines(documents(spark, rows), min_fuzzy_chars=5)
-    assert bag(result.select("doc_id", "n_lines", "n_removed", "kept_text")) == expected(rows, 5)
+    result = remove_repeated_lines(documents(spark, rows), edits, min_fuzzy_chars=5)
+    found = bag(result.select("doc_id", "n_lines", "n_removed", "kept_text"))
+    assert found == expected(rows, edits, 5)
 
 
 def test_a_swap_is_two_edits_and_a_removed_line_still_counts(spark):
