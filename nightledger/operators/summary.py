@@ -91,17 +91,24 @@ class SummaryPasses:
         return checkpointed(days.select(*DAY, "available", "total", "peak", _least_above()))
 
     def summary(self, keep_sold_out: bool = False) -> DataFrame:
-        bounds = self.days.where("date IS NOT NULL AND peak IS NOT NULL").drop("available", "total")
+        """The second pass. The days' counts join its aggregation as rows without a price."""
+        days = self.days.where("date IS NOT NULL")
+        bounds = days.where("peak IS NOT NULL").drop("available", "total")
         priced = offers(self.calendar).select(*DAY, "listing_id", "cents")
         above_mean = lookup(priced, bounds, DAY, "inner").where("cents >= least_above")
-        statistics = (
-            with_weights(above_mean, self._weights)
-            .withColumnRenamed("copies", "available")
+        weighted = with_weights(above_mean, self._weights).withColumnRenamed("copies", "available")
+        counts = days.selectExpr(*DAY, "available AS open", "total")
+        described = (
+            weighted.unionByName(counts, allowMissingColumns=True)
             .groupBy(*DAY)
-            .agg(*_price_statistics(), F.sum("capacity").alias("total_accommodates"))
+            .agg(
+                F.expr("sum(open) AS available"),
+                F.expr("sum(total) AS total"),
+                F.expr("sum(capacity) AS total_accommodates"),
+                *_price_statistics(),
+            )
         )
-        days = attach_price_stats(only_listed(dated(self.days), self.listings), statistics)
-        return _finish_counts(days, keep_sold_out).select(*SUMMARY)
+        return _finish_counts(only_listed(described, self.listings), keep_sold_out).select(*SUMMARY)
 
     @cached_property
     def _weights(self) -> DataFrame:
@@ -257,6 +264,7 @@ def only_listed(aggregated: DataFrame, listings: DataFrame) -> DataFrame:
     return lookup(aggregated, listings.select(*SNAPSHOT).distinct(), SNAPSHOT, "inner")
 
 
+@reusable
 def _price_totals() -> list[Column]:
     cents, copies = F.col("cents"), F.col("copies")
     nights = F.sum(F.when(cents.isNotNull(), copies))
@@ -277,6 +285,7 @@ def _repeated_listings(listings: DataFrame, threshold: float) -> DataFrame:
     return listing_weights(listings, threshold).where(F.col("copies") > 1)
 
 
+@reusable
 def _night_counts() -> list[Column]:
     return [
         F.sum(F.when(is_open(), F.col("copies")).otherwise(0)).alias("available"),
