@@ -205,8 +205,8 @@ def test_each_kind_of_block_is_told_from_bookings(spark):
 
 def test_blocks_agree_with_what_hosts_report(spark, market):
     kinds = blocks.classify_unavailable_nights(Archive(spark, market).calendar)
-    survey = spark.read.parquet(f"{market}/night_reasons.parquet")
-    answers = as_pandas(kinds.join(survey.where("reason IN ('guest', 'host')"), [*LISTING, "date"]))
+    hosts = spark.read.parquet(f"{market}/night_reasons.parquet")
+    answers = as_pandas(kinds.join(hosts.where("reason IN ('guest', 'host')"), [*LISTING, "date"]))
     agreement = (answers.kind == "booked") == (answers.reason == "guest")
     assert (agreement.groupby(answers.kind).mean() > 0.9).all()
 
