@@ -2,8 +2,8 @@
 
 The method is that of Deville and Tillé, "Efficient Balanced Sampling: The Cube Method" (2004). A
 document's chance of being taken does a random walk towards 0 or 1, but only in directions that
-change neither the expected words nor the expected documents of its source. So every document keeps
-its chance, and the totals are met but for the two documents left over at the end.
+change neither the expected words nor the expected documents of its source. So documents keep their
+chances until a few are left. Of all ways to round those, the one nearest to the totals is taken.
 """
 
 import math
@@ -27,8 +27,8 @@ from nightledger.llm.frames import (
 from nightledger.llm.words import SPACED
 from nightledger.operators.scaling import balanced_join
 
-# Words and documents are balanced, so a walk can go on until this many documents are undecided.
-_TOTALS = 2
+# A source's walk ends with this many undecided documents, few enough to try all their roundings.
+_LANDING = 8
 
 # A block hands on this many undecided documents, which gives later walks room to settle long ones.
 _HANDED_ON = 32
@@ -158,9 +158,9 @@ def _fly_in_triples(chance: np.ndarray, size: np.ndarray, random: np.random.Gene
 
 def _fly_longest_first(chance: np.ndarray, size: np.ndarray, random: np.random.Generator) -> None:
     """Of all balanced directions, take the one that moves the longest undecided document most."""
-    while len(undecided := _undecided(chance)) > _TOTALS:
+    while len(undecided := _undecided(chance)) > _LANDING:
         constraints = np.stack([size[undecided], np.ones(len(undecided))])
-        null_space = np.linalg.svd(constraints).Vh[_TOTALS:]
+        null_space = np.linalg.svd(constraints).Vh[len(constraints) :]
         direction = null_space[:, 0] @ null_space
         if np.abs(direction).max() < 1e-9:
             direction = null_space[0]
@@ -181,11 +181,9 @@ def _step(chances: np.ndarray, directions: np.ndarray, random: np.random.Generat
 
 
 def _land(chance: np.ndarray, size: np.ndarray) -> None:
-    """Round the last documents in the way that misses the words, and then the count, least."""
+    """Of the roundings that miss the count by less than two, take the one nearest in words."""
     last = _undecided(chance)
-
-    def misses(rounded: tuple[int, ...]) -> tuple[float, float]:
-        change = np.array(rounded) - chance[last]
-        return abs(change @ size[last]), abs(change.sum())
-
-    chance[last] = min(product((0, 1), repeat=len(last)), key=misses)
+    roundings = np.array(list(product((0, 1), repeat=len(last))))
+    changes = roundings - chance[last]
+    misses = np.where(np.abs(changes.sum(axis=1)) < 2 - 1e-9, np.abs(changes @ size[last]), np.inf)
+    chance[last] = roundings[misses.argmin()]
