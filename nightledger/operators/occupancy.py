@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.calendar import asking_cents, dated, is_open
 from nightledger.operators.nights import count_days, listing_months
-from nightledger.operators.quantiles import quantile, with_places
+from nightledger.operators.quantiles import quantile, with_places_by_block
 from nightledger.operators.scaling import lookup
 from nightledger.schemas import DAY, LISTING, SNAPSHOT, STAY_MONTH
 
@@ -115,7 +115,7 @@ def weekday_profile(calendar: DataFrame) -> DataFrame:
         .agg(*booking_counts())
     )
     return (
-        with_places(histogram, keys, "cents", "total")
+        with_places_by_block(histogram, keys, "cents", "total")
         .groupBy(*keys)
         .agg(*_pooled_counts(), (quantile("cents", 0.5) / 100).alias("median_price"))
         .drop("booked")

@@ -2,7 +2,7 @@
 
 Spark's own ``percentile`` gathers each group's values in one in-memory map. Counting equal values
 first shrinks a group to its distinct values before the shuffle, and the window over them can
-spill to disk.
+spill to disk. Where even those may be many, they are ordered in blocks that tasks share.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightledger.operators.scaling import checkpointed, lookup
+
+# Whole numbers that differ only in this many low bits form a block, which bounds its rows.
+_BLOCK_BITS = 16
+
 
 def with_places(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
     """Prepare a histogram for the aggregates of this module, which ignore null values.
@@ -23,6 +28,32 @@ def with_places(histogram: DataFrame, keys: Sequence[str], value: str, weight: s
     return histogram.withColumns({"_through": counted.over(so_far), "_size": counted.over(whole)})
 
 
+def with_places_by_block(
+    histogram: DataFrame, keys: Sequence[str], value: str, weight: str
+) -> DataFrame:
+    """Like :func:`with_places`, for whole numbers under keys that are never null.
+
+    No task sees a whole group: values are ordered within their block, and the sizes of the lower
+    blocks are added. Each row also learns its group's greatest value, as ``peak``.
+    """
+    block = [*keys, "_block"]
+    number = F.coalesce(F.shiftright(value, _BLOCK_BITS), F.lit(0))
+    rows = checkpointed(histogram.withColumn("_block", number))
+    sizes = (
+        rows.where(F.isnotnull(value))
+        .groupBy(*block)
+        .agg(F.sum(weight).alias("_weight"), F.max(value).alias("peak"))
+    )
+    blocks = with_places(sizes, keys, "_block", "_weight").select(
+        *block,
+        F.expr("_through - _weight AS _below"),
+        "_size",
+        F.max("peak").over(Window.partitionBy(*keys)).alias("peak"),
+    )
+    placed = lookup(with_places(rows, block, value, weight).drop("_size"), blocks, block)
+    return placed.withColumn("_through", F.expr("_below + _through")).drop("_block", "_below")
+
+
 def quantile_bounds(value: str, q: float) -> tuple[Column, Column]:
     """Aggregates for the two neighbouring values between which quantile ``q`` lies."""
     if not 0 <= q <= 1:

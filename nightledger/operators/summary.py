@@ -26,12 +26,15 @@ from nightledger.operators.calendar import (
     with_weights,
 )
 from nightledger.operators.listings import QUALITY_THRESHOLD, listing_weights
-from nightledger.operators.quantiles import quantile, with_places
+from nightledger.operators.quantiles import quantile, with_places_by_block
 from nightledger.operators.scaling import checkpointed, lookup
 from nightledger.schemas import DAY, SNAPSHOT, SUMMARY
 
 PRICE_STATISTICS = ["min_price", "max_price", "mean_price", "std_price", "total_accommodates"]
 
+# The aggregates for which a price need not know its place among its date's other prices.
+_UNORDERED = {"count", "distinct", "capacity", "min", "max", "sum", "mean"}
+
 
 def total_by_date(calendar: DataFrame) -> DataFrame:
     """The number of rows per stay date, as ``total``."""
@@ -132,9 +135,10 @@ def price_stats(
             F.var_pop("cents").alias("variance"),
             F.sum("capacity").alias("capacity"),
         )
+        .withColumn("peak", F.max("cents").over(Window.partitionBy(*DAY)))
     )
     within = F.try_divide(F.expr("sum(variance * available)"), F.sum("available") - 1)
-    days = _with_peak(parts).groupBy(*DAY).agg(
+    days = parts.groupBy(*DAY).agg(
         cents_to_double(F.min("least")).alias("min_price"),
         cents_to_double(F.max("greatest")).alias("max_price"),
         price_aggregate("mean").alias("mean_price"),
@@ -167,8 +171,8 @@ def custom_price_stats(
 
     ``aggregates`` maps each output column to one of ``count``, ``distinct``, ``sum``, ``min``,
     ``max``, ``mean``, ``std``, ``median``, ``capacity`` or a percentile such as ``p90``. Any Spark
-    aggregate over the columns of :func:`price_histogram` may stand in place of a name. Only
-    ``std`` and percentiles bring a date's distinct prices together.
+    aggregate over the columns of :func:`price_histogram` may stand in place of a name. Percentiles
+    are exact, yet no task holds all of a date's distinct prices.
     """
     if not aggregates:
         raise ValueError("name at least one aggregate")
@@ -177,8 +181,9 @@ def custom_price_stats(
         for name, choice in aggregates.items()
     ]
     histogram = price_histogram(listings, calendar, threshold)
-    ranked = with_places(_with_peak(histogram), DAY, "cents", "available")
-    return only_listed(ranked.groupBy(*DAY).agg(*columns), listings)
+    if not all(isinstance(choice, str) and choice in _UNORDERED for choice in aggregates.values()):
+        histogram = with_places_by_block(histogram, DAY, "cents", "available")
+    return only_listed(histogram.groupBy(*DAY).agg(*columns), listings)
 
 
 def attach_daily_mean(
@@ -276,10 +281,6 @@ def _least_above() -> Column:
     return F.expr("sum_cents div nights + if(sum_cents % nights > 0, 1, 0)").alias("least_above")
 
 
-def _with_peak(histogram: DataFrame) -> DataFrame:
-    return histogram.withColumn("peak", F.max("cents").over(Window.partitionBy(*DAY)))
-
-
 def _repeated_listings(listings: DataFrame, threshold: float) -> DataFrame:
     """The only listings that change a count. They are few, so the calendar need not shuffle."""
     return listing_weights(listings, threshold).where(F.col("copies") > 1)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger import queries
-from nightledger.operators import scaling, summary
+from nightledger.operators import quantiles, scaling, summary
 from nightledger.plans import summaries
 from nightledger.queries.archive import Archive
 from nightledger.sources.snapshots import LoadedSnapshots
@@ -99,6 +99,23 @@ def test_rows_are_numbered_across_blocks(spark):
     assert rows_of(numbered, "id", "place", "group_size") == expected
 
 
+def test_quantiles_are_exact_although_tasks_share_a_hot_group(spark, setting, nothing_is_small):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, 0, id % 7) AS key",
+        "if(id % 11 = 0 OR key = 5, NULL, xxhash64(id % 900) % 2000000) AS value",
+    )
+    histogram = rows.groupBy("key", "value").count()
+    placed = quantiles.with_places_by_block(histogram, ["key"], "value", "count")
+    levels = (0, 0.25, 0.5, 1)
+    wanted = (quantiles.quantile("value", q) for q in levels)
+    found = placed.groupBy("key").agg(F.min("peak"), *wanted)
+    exact = rows.groupBy("key").agg(F.max("value"), *(F.percentile("value", q) for q in levels))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, exact.collect()))
+    tasks = {task for key, task in rows_of(placed, "key", "spark_partition_id()") if key == 0}
+    assert len(tasks) > 1
+
+
 def test_a_tiled_join_shares_out_a_hot_key_and_gives_each_pair_once(spark):
     left = rows_with_a_hot_key(spark, 300)
     right = left.withColumnRenamed("id", "other")
