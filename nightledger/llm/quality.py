@@ -3,6 +3,9 @@
 A text is cut into chunks that overlap by one filter width, so that every run of bytes lies whole in
 some chunk. Learned filters slide over a chunk's embedded bytes and are max-pooled, a hidden layer
 turns the pooled values into the chunk's vote, and the mean vote gives the document's probability.
+
+A filter cannot tell that bytes repeat, only which they are, and so would have to learn each word
+that a text may get stuck on. Bytes that merely echo the ones before them therefore share a symbol.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.llm.arrays import offsets_of, owners_of, ranges, run_sums
+from nightledger.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, run_sums
 from nightledger.llm.batches import Columns, per_text
 from nightledger.llm.frames import whole_text, with_fields
 from nightledger.llm.training import Adam, Weights, sigmoid
@@ -25,6 +28,9 @@ CHUNK = STRIDE + WIDTH - 1
 # Fills up a text that is shorter than a chunk. UTF-8 never uses this byte.
 _PADDING = b"\xff"
 
+# Another unused byte stands for the last of eight bytes that also lie at most this far back.
+_ECHO, _ECHO_REACH = 0xFE, 24
+
 _CHUNKS_AT_ONCE = 512
 _DOCUMENTS_PER_STEP, _CHUNKS_PER_STEP = 48, 2
 _FIRST_RATE = 0.007
@@ -32,6 +38,10 @@ _FIRST_RATE = 0.007
 # Short texts are rare among the labelled ones, so this share of the examples is cut short.
 _CUT_SHORT = 0.1
 
+# A few good words do not redeem a bad text, so the other examples get up to this many good bytes
+# as their opening. The network then has to find what is wrong, and cannot go by what is missing.
+_GOOD_OPENING = CHUNK // 3
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -42,8 +52,7 @@ class QualityModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each whole text, the probability that its label is 1."""
         chunks, counts = _chunks(texts)
-        parts = np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))
-        votes = np.concatenate([self._votes(self._pooled(part))[0] for part in parts])
+        votes = np.concatenate([self._votes(self._pooled(part))[0] for part in _in_parts(chunks)])
         return sigmoid(run_sums(votes.astype(float), offsets_of(counts)) / counts)
 
     def gradients(self, chunks: np.ndarray, labels: np.ndarray, stakes: np.ndarray) -> Weights:
@@ -112,13 +121,11 @@ class QualityModel:
         # Both classes are drawn equally often, and the stakes restore their true shares.
         drawn, stakes = 0.5 / classes[labels], 2 * classes[labels] / len(labels)
         optimizer, firsts = Adam(model.weights), offsets_of(counts)
+        good = chunks[np.repeat(labels == 1, counts)]
         for step in range(steps):
             batch = random.choice(len(labels), _DOCUMENTS_PER_STEP, p=drawn)
             owners = np.repeat(batch, _CHUNKS_PER_STEP)
-            picked = chunks[firsts[owners] + random.integers(counts[owners])]
-            cut = random.random(len(batch)) < _CUT_SHORT
-            ends = np.where(cut, CHUNK ** random.random(len(batch)), CHUNK)
-            picked[np.arange(CHUNK) >= np.repeat(ends, _CHUNKS_PER_STEP)[:, None]] = ord(_PADDING)
+            picked = _varied(chunks[firsts[owners] + random.integers(counts[owners])], good, random)
             gradients = model.gradients(picked, labels[batch], stakes[batch] / len(batch))
             optimizer.descend(gradients, rate=_FIRST_RATE * (1 - step / steps))
         return model
@@ -176,6 +183,18 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return with_fields(docs, score(whole_text()))
 
 
+def _varied(chunks: np.ndarray, good: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """A step's chunks, with some documents cut short and the others opened by ``good`` bytes."""
+    places, lines = np.arange(CHUNK), len(chunks)
+    cut = random.random(_DOCUMENTS_PER_STEP) < _CUT_SHORT
+    ends = np.where(cut, CHUNK ** random.random(len(cut)), CHUNK).repeat(_CHUNKS_PER_STEP)
+    lengths = np.where(ends < CHUNK, 0, random.integers(_GOOD_OPENING, size=lines))
+    openings = good[random.integers(len(good), size=lines)]
+    full = (chunks[:, -1] != ord(_PADDING)) & (openings[:, -1] != ord(_PADDING))
+    opened = np.where(places < (lengths * full)[:, None], openings, chunks)
+    return np.where(places < ends[:, None], opened, ord(_PADDING))
+
+
 def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The chunks of all texts, and how many each has. A text's last chunk ends where it ends."""
     bodies = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -185,4 +204,23 @@ def _chunks(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owners = owners_of(counts)
     within = np.minimum(ranges(0, counts) * STRIDE, sizes[owners] - CHUNK)
     starts = offsets_of(sizes)[owners] + within
-    return sliding_window_view(np.frombuffer(b"".join(bodies), np.uint8), CHUNK)[starts], counts
+    chunks = sliding_window_view(np.frombuffer(b"".join(bodies), np.uint8), CHUNK)[starts]
+    for part in _in_parts(chunks):
+        _mark_echoes(part)
+    return chunks, counts
+
+
+def _mark_echoes(chunks: np.ndarray) -> None:
+    """Replace the echoes in each chunk, which depend only on that chunk's earlier bytes."""
+    runs = sliding_window_view(chunks, 8, axis=1).view("<u8")[:, :, 0]
+    runs = (runs * GOLDEN >> 32).T.astype(np.uint32, order="C")
+    echoes = np.zeros(runs.shape, bool)
+    for distance in range(1, _ECHO_REACH + 1):
+        echoes[distance:] |= runs[distance:] == runs[:-distance]
+    last_bytes = chunks[:, -len(runs) :]
+    last_bytes[echoes.T & (last_bytes != ord(_PADDING))] = _ECHO
+
+
+def _in_parts(chunks: np.ndarray) -> list[np.ndarray]:
+    """Views of so few chunks that the work on them stays in the processor's cache."""
+    return np.split(chunks, range(_CHUNKS_AT_ONCE, len(chunks), _CHUNKS_AT_ONCE))

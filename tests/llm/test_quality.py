@@ -46,6 +46,17 @@ def test_every_part_of_a_long_text_counts(model):
     assert mostly_bad < 0.5 < clean
 
 
+def test_a_few_stuck_texts_teach_it_to_know_any_repeated_word(spark):
+    rng = random.Random(2)
+    # Deliberately corrupted texts, made up for the test.
+    stuck = [f"{word} " * 80 for word in invented_words(rng, 106)]
+    texts = [*stuck[:6], *(prose(rng, 80) for _ in range(40))]
+    labels = frame(spark, [(n, int(n >= 6)) for n in range(len(texts))], LABELS)
+    model = train_quality_model(documents(spark, enumerate(texts)), labels, steps=200)
+    assert model.probabilities(pa.array(stuck[6:])).max() < 0.5
+    assert model.probabilities(pa.array([prose(rng, 80) for _ in range(100)])).min() > 0.7
+
+
 def test_a_score_does_not_depend_on_its_batch(model):
     texts = [None, "", "a", "é" * CHUNK, "ka lo " * 500]
     alone = [model.probabilities(pa.array([text], pa.string()))[0] for text in texts]
