@@ -1,7 +1,9 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder that holds
-``labels`` and ``benchmark``. All but the last return the columns that they were given.
+``labels`` and ``benchmark``. All but the last return the columns that they were given, whatever
+their names. Texts of any length are read whole, a null text counts as an empty one, ids may be null
+or repeated, and a stage that is given no rows returns none.
 """
 
 from argparse import ArgumentParser
@@ -61,8 +63,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeated or not, its ``size``, ``shard`` and ``slot``."""
-    return assign_shards(docs, SHARDS)
+    """Give every row its ``size``, ``shard`` and ``slot``, scattering the copies that the mix made.
+
+    A null text has size 1, and repeated rows get a slot each.
+    """
+    return assign_shards(docs, SHARDS, scatter_copies=True)
 
 
 STAGES = [

@@ -18,6 +18,7 @@ from nightledger.llm.frames import literal_array, materialized, private_name, wh
 
 _PROBES_PER_SPLITTER = 16
 _LEAST_PROBES = 2048
+_HASH_DIGITS = 16
 
 
 class _Splitter(NamedTuple):
@@ -29,7 +30,11 @@ class _Splitter(NamedTuple):
 
 
 def assign_shards(
-    docs: DataFrame, shards: int = 16, tolerance: float = 0.005, seed: int = 0
+    docs: DataFrame,
+    shards: int = 16,
+    tolerance: float = 0.005,
+    seed: int = 0,
+    scatter_copies: bool = False,
 ) -> DataFrame:
     """Add ``size`` (UTF-8 bytes plus 1), ``shard``, and ``slot``, the place in the shard from 0.
 
@@ -38,6 +43,9 @@ def assign_shards(
     ``tolerance`` times a shard's size of its ideal place, or at the nearer end of a document that
     is too long for that. Each shard is cut further into ranges, so no task sorts a whole shard.
 
+    Equal texts get neighbouring slots, and would meet in one training batch. ``scatter_copies``
+    spreads them over their range instead, for a second sort in each task but no further exchange.
+
     A null text has size 1. Repeated rows get a slot each, and are parted like other copies. With
     fewer documents than shards, some shards stay empty.
     """
@@ -45,10 +53,10 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_shard = math.ceil(tasks / shards)
-    key, serial, part = map(private_name, ("key", "serial", "range"))
+    key, serial, copy, part = map(private_name, ("key", "serial", "copy", "range"))
 
     def digits(value: Column | str) -> Column:
-        return F.lpad(F.hex(F.xxhash64(F.lit(seed), value)), 16, "0")
+        return F.lpad(F.hex(F.xxhash64(F.lit(seed), value)), _HASH_DIGITS, "0")
 
     def splitters_of(rows: DataFrame) -> list[_Splitter]:
         sizes = materialized(rows.select(F.col(key).alias("key"), "size"))
@@ -65,13 +73,19 @@ def assign_shards(
 
     starts = [0, *(splitter.rows for splitter in splitters)]
     first_slots = (start - starts[n - n % per_shard] for n, start in enumerate(starts))
-    place = F.row_number().over(Window.partitionBy(part).orderBy(key)) - 1
+    docs = docs.withColumn(part, _count_below(F.col(key), [splitter.key for splitter in splitters]))
+    docs, order = docs.repartitionById(shards * per_shard, part), [key]
+    if scatter_copies:
+        # A serial number depends on how the input is partitioned, so it must not enter the hash.
+        text_and_id = F.substring(key, 1, 2 * _HASH_DIGITS)
+        repeats = Window.partitionBy(part, text_and_id).orderBy(key)
+        docs = docs.withColumn(copy, F.row_number().over(repeats))
+        order = [F.xxhash64(text_and_id, copy), key, copy]
+    place = F.row_number().over(Window.partitionBy(part).orderBy(*order)) - 1
     return (
-        docs.withColumn(part, _count_below(F.col(key), [splitter.key for splitter in splitters]))
-        .repartitionById(shards * per_shard, part)
-        .withColumn("shard", F.floor(F.col(part) / per_shard).cast("int"))
+        docs.withColumn("shard", F.floor(F.col(part) / per_shard).cast("int"))
         .withColumn("slot", literal_array(first_slots, "bigint")[F.col(part)] + place)
-        .drop(key, serial, part)
+        .drop(key, serial, copy, part)
     )
 
 

@@ -38,6 +38,17 @@ def test_documents_move_once_and_land_alike_from_any_layout(spark):
     assert bag(assign_shards(docs.repartition(7), shards=4)) == bag(sharded)
 
 
+def test_scattered_copies_are_seldom_neighbours_and_still_move_once(spark):
+    docs = documents(spark, corpus("none") * 3)
+    sharded = assign_shards(docs, shards=4, scatter_copies=True)
+    assert plan_of(sharded).count("Exchange") == 1
+    assert bag(sharded.drop("slot")) == bag(assign_shards(docs, shards=4).drop("slot"))
+    assert bag(assign_shards(docs.repartition(7), shards=4, scatter_copies=True)) == bag(sharded)
+    for _, shard in as_pandas(sharded).sort_values("slot").groupby("shard"):
+        assert list(shard.slot) == list(range(len(shard)))
+        assert (shard.text == shard.text.shift()).mean() < 0.02
+
+
 def test_few_documents_round_trip_through_files(spark, tmp_path):
     sharded = assign_shards(documents(spark, [(1, "é"), (2, None), (3, "x" * 1000)]), shards=16)
     write_shards(sharded, str(tmp_path / "shards"))
