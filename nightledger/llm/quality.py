@@ -86,10 +86,13 @@ class QualityModel:
         return windows.transpose(1, 0, 2)
 
     def _pooled(self, chunks: np.ndarray) -> np.ndarray:
-        pooled = np.full((len(chunks), FILTERS), -np.inf, self.weights["filters"].dtype)
-        for window in self._windows(chunks):
-            np.maximum(pooled, window @ self.weights["filters"], out=pooled)
-        return pooled
+        """Each filter's top response. With a column per chunk, each window is one solid block."""
+        filters = self.weights["filters"].T.copy()
+        embedded = self.weights["bytes"].take(chunks, axis=0).reshape(len(chunks), -1).T.copy()
+        pooled = np.full((FILTERS, len(chunks)), -np.inf, filters.dtype)
+        for start in range(0, STRIDE * EMBEDDING, EMBEDDING):
+            np.maximum(pooled, filters @ embedded[start : start + WIDTH * EMBEDDING], out=pooled)
+        return pooled.T.copy()
 
     def _votes(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each chunk's log-odds, and the hidden layer behind them."""
