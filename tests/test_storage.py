@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from nightledger import storage
+from nightledger.operators.scaling import checkpointed
 from nightledger.sinks.files import restore_files
 from nightledger.sources.folders import landed_files
 from nightledger.taskio import Folder
@@ -27,12 +28,37 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_a_cluster_takes_a_local_folder_only_if_all_machines_mount_it(spark, setting, monkeypatch):
     monkeypatch.setattr(storage, "is_local", lambda _: False)
+    assert storage.shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
+    setting(storage.SHARED_MOUNT_SETTING, "false")
     with pytest.raises(RuntimeError, match="only one machine"):
         storage.shared_folder(spark)
     setting(storage.SHARED_MOUNT_SETTING, "true")
     assert storage.shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_cluster_keeps_checkpoints_and_results_in_a_mounted_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    checkpointed(spark.range(3)).write.parquet(results := storage.scratch_folder(spark, "results"))
+    assert rows_of(spark.read.parquet(results), "id") == [(0,), (1,), (2,)]
+
+
+def test_a_folder_is_refused_if_one_tasks_file_stays_on_its_machine(spark, monkeypatch):
+    listed = storage.child_names
+    monkeypatch.setattr(storage, "is_local", lambda _: False)
+    monkeypatch.setattr(storage, "_PROVEN_MOUNTS", set())
+    monkeypatch.setattr(storage, "child_names", lambda *place: listed(*place)[:-1])
+    with pytest.raises(RuntimeError, match="only one machine"):
+        storage.shared_folder(spark)
+
+
+def test_a_mounted_folder_is_tried_only_once(spark, monkeypatch):
+    monkeypatch.setattr(storage, "is_local", lambda _: False)
+    monkeypatch.setattr(storage, "_PROVEN_MOUNTS", set())
+    monkeypatch.setattr(storage, "child_names", listed := Mock(wraps=storage.child_names))
+    assert storage.scratch_folder(spark, "results") != storage.scratch_folder(spark, "results")
+    assert listed.call_count == 1
+
+
 def test_a_task_that_is_lost_while_writing_leaves_the_older_file(spark, tmp_path):
     folder = Folder(tmp_path.as_uri())
     with folder.create("a/report.csv") as file:
