@@ -13,6 +13,7 @@ Similarity Joins" (2015), on the partitions of :mod:`nightledger.llm.shingles`:
 
 In a large family of near copies even the shortest lists are long, and pairing them would be
 quadratic. Such nodes are first compared with a few central members, which joins the family's core.
+One link is enough to join two components, so the likeliest pair between them is verified next.
 Of the pairs that would still connect something, all are verified that exact bounds on their overlap
 (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) do not rule out.
 """
@@ -32,10 +33,12 @@ from nightledger.llm.frames import Corpus, materialized
 from nightledger.llm.packed_counts import count_shared
 from nightledger.llm.shingles import Partitions, Similarity
 from nightledger.operators.components import connected_components
-from nightledger.operators.scaling import balanced_join, tiled_join
+from nightledger.operators.scaling import balanced_join, evaluated_once, tiled_join
 
 _LIST = ["signature", "deleted"]
+_CLASS = ["shingle", "other_size", "other_inside"]
 _PIVOTS_PER_NODE = 2
+_SKETCHES = 2
 _SKETCH_BLOCKS = 16
 _TILE_NODES = 128
 _LINKS_PER_TASK = 2**20
@@ -114,9 +117,14 @@ def _components(nodes: DataFrame, similarity: Similarity, crowd: int) -> DataFra
     families = materialized(balanced_join(index, probed, _LIST, "left_semi"))
     roots = _closed(_verified(pairs.union(_pivot_pairs(crowded, families)), nodes, similarity))
     involved = crowded.select("node").union(families.select("node")).distinct()
-    rest = nodes.join(involved, "node").join(roots, "node", "left")
-    bridges = _bridge_pairs(rest.withColumn("root", F.coalesce("root", "node")), similarity)
-    return _closed(roots.union(_verified(bridges, nodes, similarity)))
+    rare = materialized(_rare_shingles(nodes.join(involved, "node"), similarity))
+    for choose_pairs in (_nearest_pairs, _bridge_pairs):
+        wanted, others = _wanted_classes(rare, roots)
+        if wanted.isEmpty():
+            break
+        links = _verified(choose_pairs(wanted, others, similarity), nodes, similarity)
+        roots = _closed(roots.union(links))
+    return roots
 
 
 def _shared_entries(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -205,67 +213,113 @@ def _pivot_pairs(crowded: DataFrame, families: DataFrame) -> DataFrame:
     )
 
 
-def _bridge_pairs(rest: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs with different roots that neither their reach nor their sketches rule out.
+def _wanted_classes(rare: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The classes in which each node may have a partner, and their members, cut into strips.
 
-    Nodes meet classes of equal size first, and never those of a shingle's largest component if
-    they belong to it themselves.
+    A class holds a rare shingle's nodes of one size, either inside or outside of the shingle's
+    largest component. A node that is inside wants no class that is inside as well.
     """
-    rare = materialized(_rare_shingles(rest, similarity))
-    leads = rare.groupBy("shingle").agg(F.max(F.struct("weight", "root"))["root"].alias("lead"))
+    rooted = rare.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    weights = roots.groupBy("root").agg(F.count("*").alias("weight"))
+    held = materialized(balanced_join(rooted, weights, ["root"])).selectExpr("*", "inline(rarest)")
+    leads = held.groupBy("shingle").agg(F.max(F.struct("weight", "root"))["root"].alias("lead"))
     columns = ("shingle", "node", "size", "root", "reach", "sketch", "root = lead AS inside")
-    rare = materialized(balanced_join(rare, leads, ["shingle"]).selectExpr(*columns))
-    others = rare.toDF("shingle", "other", *(f"other_{name}" for name in rare.columns[2:]))
-    kind = ["shingle", "other_size", "other_inside"]
-    classes = others.groupBy(*kind).agg(
+    held = materialized(balanced_join(held, leads, ["shingle"]).selectExpr(*columns))
+    others = held.toDF("shingle", "other", *(f"other_{name}" for name in held.columns[2:]))
+    classes = others.groupBy(*_CLASS).agg(
         F.max("other_reach").alias("widest"), F.ceil(F.count("*") / _TILE_NODES).alias("strips")
     )
-    wanted = balanced_join(rare, classes, ["shingle"], "inner").where(
+    wanted = balanced_join(held, classes, ["shingle"], "inner").where(
         "other_size <= least(size, reach) AND size <= widest AND NOT (inside AND other_inside)"
     )
-    # A large class is cut into strips here, and the nodes that want a strip into tiles by the join.
-    wanted = materialized(wanted.withColumn("strip", F.expr("explode(sequence(0, strips - 1))")))
-    others = balanced_join(others, wanted.select(*kind, "strips").distinct(), kind, "inner")
-    others = others.withColumn("strip", F.pmod(F.xxhash64("other"), "strips")).drop("strips")
-    blocks = range(_SKETCH_BLOCKS)
-    flipped = " + ".join(f"bit_count(sketch[{block}] ^ other_sketch[{block}])" for block in blocks)
-    part, whole = similarity.part, similarity.whole
+    wanted = materialized(wanted)
+    others = balanced_join(others, wanted.select(*_CLASS, "strips").distinct(), _CLASS, "inner")
+    strip = F.pmod(F.xxhash64("other", "shingle"), "strips")
+    return wanted, others.withColumn("strip", strip).drop("strips")
+
+
+def _nearest_pairs(wanted: DataFrame, others: DataFrame, similarity: Similarity) -> DataFrame:
+    """From one component to another, the pair with the nearest sketches in a class's first strip.
+
+    A node meets one strip however large the class is, so the work follows the number of nodes.
+    """
+    member = F.struct("other", "other_root", "other_reach", "other_sketch")
+    strips = others.where("strip = 0").groupBy(*_CLASS).agg(F.collect_list(member).alias("members"))
+    excesses = _excesses(similarity, "member.other_sketch")
+    nearest = f"""array_min(transform(
+        filter(members, member -> member.other_root != root AND size <= member.other_reach
+            AND {_none_positive(excesses)}),
+        member -> struct(greatest({", ".join(excesses)}) AS excess, node,
+            member.other AS other, member.other_root AS other_root)
+    ))"""
+    return (
+        balanced_join(wanted, strips, _CLASS, "inner")
+        .select("root", evaluated_once(F.expr(nearest)).alias("pair"))
+        .where("pair IS NOT NULL")
+        .groupBy("root", "pair.other_root")
+        .agg(F.min("pair").alias("pair"))
+        .select("pair.node", "pair.other")
+    )
+
+
+def _bridge_pairs(wanted: DataFrame, others: DataFrame, similarity: Similarity) -> DataFrame:
+    """All pairs with different roots that neither their reach nor their sketches rule out."""
+    # A large class comes in strips, and the join cuts the nodes that want a strip into tiles.
+    wanted = wanted.withColumn("strip", F.expr("explode(sequence(0, strips - 1))"))
     return (
-        tiled_join(wanted, others, [*kind, "strip"], "node", _TILE_NODES)
+        tiled_join(wanted, others, [*_CLASS, "strip"], "node", _TILE_NODES)
         .where(f"root != other_root AND size <= other_reach AND {_sizes_fit(similarity)}")
-        .where(f"({flipped}) * {whole + part}L <= (size + other_size) * {whole - part}")
+        .where(_none_positive(_excesses(similarity, "other_sketch")))
         .select("node", "other")
     )
 
 
+def _excesses(similarity: Similarity, other: str) -> list[str]:
+    """For each sketch, a number that is positive if it differs from ``other`` too much to link."""
+    part, whole = similarity.part, similarity.whole
+    flips = [f"bit_count(sketch[{n}] ^ {other}[{n}])" for n in range(_SKETCHES * _SKETCH_BLOCKS)]
+    allowed = f"(size + other_size) * {whole - part}"
+    return [
+        f"({' + '.join(flips[start : start + _SKETCH_BLOCKS])}) * {whole + part}L - {allowed}"
+        for start in range(0, len(flips), _SKETCH_BLOCKS)
+    ]
+
+
+def _none_positive(numbers: Iterable[str]) -> str:
+    return " AND ".join(f"{number} <= 0" for number in numbers)
+
+
 def _rare_shingles(rest: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node's shingles that can be the rarest one that it shares with a partner.
+    """Each node's ``sketch``, and the shingles that can be the ``rarest`` shared with a partner.
 
     The two then share only that shingle and commoner ones. This bounds their overlap, and with it
-    the size that the partner can have, the ``reach``. ``weight`` is the size of the component.
+    the size that the partner can have, the ``reach``.
     """
 
     def list_shingles(batch: pa.RecordBatch) -> Columns:
         sets = similarity.hashed_sets(batch["text"])
+        # Two differences that cancel out in one sketch seldom do so in another.
+        sketches = [sets.sketches(_SKETCH_BLOCKS, seed) for seed in range(_SKETCHES)]
         return {
-            **{name: batch[name] for name in ("node", "size", "root")},
+            **{name: batch[name] for name in ("node", "size")},
             "shingles": as_lists(sets.values.view(np.int64), owners_of(sets.sizes), len(batch)),
-            "sketch": list(sets.sketches(_SKETCH_BLOCKS)),
+            "sketch": list(np.hstack(sketches)),
         }
 
-    returns = "node long, size long, root long, shingles array<long>, sketch array<long>"
+    returns = "node long, size long, shingles array<long>, sketch array<long>"
     sets = materialized(flat_map_texts(rest, list_shingles, returns))
     held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     frequency = held.groupBy("shingle").count().where("count > 1")
     commoner = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    weights = sets.groupBy("root").agg(F.count("*").alias("weight"))
     part, whole = similarity.part, similarity.whole
     return (
         balanced_join(held, frequency, ["shingle"], "inner")
         .withColumn("overlap", F.row_number().over(commoner))
         .withColumn("reach", F.expr(f"overlap * {part + whole}L DIV {part} - size"))
         .where(f"reach * {whole} >= size * {part}")
-        .join(balanced_join(sets.select("node", "root", "sketch"), weights, ["root"]), "node")
+        .groupBy("node")
+        .agg(F.collect_list(F.struct("shingle", "reach")).alias("rarest"))
+        .join(sets.select("node", "size", "sketch"), "node")
     )
 
 

@@ -36,11 +36,12 @@ class Sets:
     def __getitem__(self, owner: int) -> np.ndarray:
         return self.values[self.offsets[owner] : self.offsets[owner + 1]]
 
-    def sketches(self, blocks: int) -> np.ndarray:
+    def sketches(self, blocks: int, seed: int = 0) -> np.ndarray:
         """Each hash flips one of its set's bits, so two sketches differ no more than their sets."""
         sketches = np.zeros((len(self.sizes), blocks), np.uint64)
-        block = ((self.values >> 6) % blocks).view(np.int64)
-        np.bitwise_xor.at(sketches, (owners_of(self.sizes), block), 1 << (self.values & 63))
+        hashes = scrambled(self.values + np.uint64(seed))
+        block = ((hashes >> 6) % blocks).view(np.int64)
+        np.bitwise_xor.at(sketches, (owners_of(self.sizes), block), 1 << (hashes & 63))
         return sketches.view(np.int64)
 
 

@@ -75,3 +75,19 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
     marked = mark_similar_documents(documents(spark, rows), 4, 0.85)
     assert bag(marked.select(*COLUMNS)) == expected(rows, 4, 0.85)
     assert sum(compared) < 20 * 900
+
+
+def test_a_family_that_its_pivots_miss_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, verified = [], jaccard_join._verified
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "_PIVOTS_PER_NODE", 0)
+    base = prose(random.Random(0), 100)
+    rows = [(n, f"{base} ending{n}") for n in range(300)]
+    marked = mark_similar_documents(documents(spark, rows), 5, 0.8)
+    assert bag(marked.select(*COLUMNS)) == expected(rows, 5, 0.8)
+    assert sum(compared) < 20 * len(rows)
