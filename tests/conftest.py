@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from nightledger.session import build_session
+from nightledger.session import apply_defaults, build_session
 from tests.odd_archive import write_archive
 
 
@@ -33,6 +33,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def cluster(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> SparkSession:
+    """A session that has none of the defaults for a single machine."""
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    return apply_defaults(spark.newSession())
+
+
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator:
     """A function that changes a session setting until the end of the test."""

@@ -4,20 +4,14 @@ import uuid
 
 import pytest
 
+from nightledger import queries
 from nightledger.session import apply_defaults
 from nightledger.sources.downloads import scan_snapshots
-from tests.helpers import rows_of, write_gzip_files
+from tests.helpers import assert_same_table, rows_of, stated, write_gzip_files
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-@pytest.fixture
-def cluster(spark, monkeypatch):
-    """A session that has none of the defaults for a single machine."""
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    return apply_defaults(spark.newSession())
-
-
 @pytest.fixture
 def stage_sizes(spark):
     """A function that gives the number of tasks in each stage that the test has run."""
@@ -51,3 +45,13 @@ def test_a_large_cluster_lists_files_on_all_its_cores(cluster, monkeypatch):
 def test_a_chosen_number_of_listing_tasks_is_kept(cluster):
     cluster.conf.set(LISTING_TASKS, "7")
     assert apply_defaults(cluster).conf.get(LISTING_TASKS) == "7"
+
+
+STATED = [
+    "above_mean_nights",
+]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_a_report_matches_its_statement_on_a_cluster(cluster, archive, name):
+    assert_same_table(queries.reports()[name](cluster, archive).toArrow(), stated(archive, name))
