@@ -55,3 +55,17 @@ STATED = [
 @pytest.mark.parametrize("name", STATED)
 def test_a_report_matches_its_statement_on_a_cluster(cluster, archive, name):
     assert_same_table(queries.reports()[name](cluster, archive).toArrow(), stated(archive, name))
+
+
+UNSTATED = [
+    "approx_active_listings",
+]
+
+
+@pytest.mark.parametrize("name", UNSTATED)
+def test_a_cluster_gives_the_rows_of_a_single_machine(spark, cluster, monkeypatch, archive, name):
+    report = queries.reports()[name]
+    on_cluster = report(cluster, archive).toArrow()
+    monkeypatch.undo()
+    assert on_cluster.num_rows > 0
+    assert_same_table(on_cluster, report(spark, archive).toArrow())
