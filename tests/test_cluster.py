@@ -50,6 +50,7 @@ def test_a_chosen_number_of_listing_tasks_is_kept(cluster):
 STATED = [
     "above_mean_nights",
     "above_mean_price_stats",
+    "all_summaries",
 ]
 
 
