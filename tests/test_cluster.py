@@ -62,6 +62,7 @@ def test_a_report_matches_its_statement_on_a_cluster(cluster, archive, name):
 UNSTATED = [
     "align_vintages",
     "approx_active_listings",
+    "availability_clusters",
 ]
 
 
