@@ -63,6 +63,7 @@ UNSTATED = [
     "align_vintages",
     "approx_active_listings",
     "availability_clusters",
+    "booking_probability_model",
 ]
 
 
