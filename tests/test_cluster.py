@@ -51,6 +51,7 @@ STATED = [
     "above_mean_nights",
     "above_mean_price_stats",
     "all_summaries",
+    "attach_daily_mean",
 ]
 
 
