@@ -52,6 +52,7 @@ STATED = [
     "above_mean_price_stats",
     "all_summaries",
     "attach_daily_mean",
+    "build_archive_manifest",
 ]
 
 
