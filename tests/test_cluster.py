@@ -53,6 +53,7 @@ STATED = [
     "all_summaries",
     "attach_daily_mean",
     "build_archive_manifest",
+    "catalog_changes",
 ]
 
 
