@@ -54,6 +54,7 @@ STATED = [
     "attach_daily_mean",
     "build_archive_manifest",
     "catalog_changes",
+    "clean_calendar",
     "crawl_to_fetch_plan",
 ]
 
