@@ -56,6 +56,7 @@ STATED = [
     "catalog_changes",
     "clean_calendar",
     "crawl_to_fetch_plan",
+    "custom_price_stats",
     "daily_summary",
 ]
 
