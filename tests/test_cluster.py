@@ -58,6 +58,7 @@ STATED = [
     "crawl_to_fetch_plan",
     "custom_price_stats",
     "daily_summary",
+    "day_history",
 ]
 
 
