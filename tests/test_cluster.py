@@ -59,6 +59,7 @@ STATED = [
     "custom_price_stats",
     "daily_summary",
     "day_history",
+    "day_history_from_files",
 ]
 
 
