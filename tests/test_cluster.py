@@ -60,6 +60,7 @@ STATED = [
     "daily_summary",
     "day_history",
     "day_history_from_files",
+    "day_history_from_store",
 ]
 
 
