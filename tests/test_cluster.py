@@ -61,6 +61,7 @@ STATED = [
     "day_history",
     "day_history_from_files",
     "day_history_from_store",
+    "fetch_plan",
 ]
 
 
