@@ -62,6 +62,7 @@ STATED = [
     "day_history_from_files",
     "day_history_from_store",
     "fetch_plan",
+    "frequent_price_points",
 ]
 
 
