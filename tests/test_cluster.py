@@ -63,6 +63,7 @@ STATED = [
     "day_history_from_store",
     "fetch_plan",
     "frequent_price_points",
+    "ingest_calendar_files",
 ]
 
 
