@@ -64,6 +64,7 @@ STATED = [
     "fetch_plan",
     "frequent_price_points",
     "ingest_calendar_files",
+    "ingest_listing_files",
 ]
 
 
