@@ -65,6 +65,7 @@ STATED = [
     "frequent_price_points",
     "ingest_calendar_files",
     "ingest_listing_files",
+    "landed_files",
 ]
 
 
