@@ -11,6 +11,7 @@ from tests.llm.corpora import DOCUMENTS, edited, prose
 
 REPORTS = [
     "language_model_scores",
+    "later_passages",
     "source_mix",
 ]
 
