@@ -12,6 +12,7 @@ from tests.llm.corpora import DOCUMENTS, edited, prose
 REPORTS = [
     "language_model_scores",
     "later_passages",
+    "repeated_lines",
     "source_mix",
 ]
 
