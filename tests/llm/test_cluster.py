@@ -10,6 +10,7 @@ from tests.helpers import arrow_table, rows_of
 from tests.llm.corpora import DOCUMENTS, edited, prose
 
 REPORTS = [
+    "byte_balanced_shards",
     "language_model_scores",
     "later_passages",
     "repeated_lines",
