@@ -14,6 +14,7 @@ REPORTS = [
     "language_model_scores",
     "later_passages",
     "repeated_lines",
+    "repeated_passages",
     "source_mix",
 ]
 
