@@ -63,6 +63,7 @@ STATED = [
     "day_history_from_store",
     "fetch_plan",
     "frequent_price_points",
+    "incremental_refresh",
     "ingest_calendar_files",
     "ingest_listing_files",
     "landed_files",
