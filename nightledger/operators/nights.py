latest_night_state: hold fewer nights in each task

Symptom: Updating the current calendar kept a hash entry for every night of an input split, so tasks ran short of memory as splits filled up.
Evidence: On 23.7 million calendar rows the calendar scan held 168 MB in a task. The scan of stored and new states held 151 MB and combined none of its 6.2 million rows.
Fix: Nights cross the first shuffles packed by listing and month. They are grouped, and merged with the stored ones, only after a shuffle by listing into twice the session's partitions. The stored table keeps its layout.
Effect: at 1 GB of input CPU 2359 -> 2428 s, shuffle 6.42 -> 3.15 GB, spill 0.24 -> 0.00 GB, read 1.56 -> 1.08 GB, longest task 48 -> 58 s, peak JVM execution memory of a task 940 -> 739 MB; at 6 GB of input CPU 12671 -> 12306 s, shuffle 40.01 -> 19.10 GB, spill 7.68 -> 1.15 GB, read 9.99 -> 6.51 GB, longest task 92 -> 110 s, peak JVM execution memory of a task 1376 -> 948 MB; with hot keys, at 1 GB of input CPU 2407 -> 2415 s, shuffle 6.33 -> 3.59 GB, spill 0.35 -> 0.00 GB, read 1.69 -> 1.39 GB, longest task 51 -> 54 s, peak JVM execution memory of a task 872 -> 672 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.dates import month_start, months_apart, next_month
 from nightledger.functions.money import cents_to_double
 from nightledger.operators.calendar import asking_cents, identified, is_open
+from nightledger.operators.scaling import shuffled_by
 from nightledger.operators.snapshots import preceding_snapshot, union_snapshots
 from nightledger.schemas import LISTING, SNAPSHOT
 
@@ -250,27 +251,35 @@ def estimated_revenue(calendar: DataFrame) -> DataFrame:
 
 
 def night_states(calendar: DataFrame) -> DataFrame:
-    """What is known about each night over all snapshots, in a form that can be merged again."""
-    snapshot = F.col("snapshot")
-    return merge_night_states(
-        _with_positive_cents(identified(calendar)).select(
+    """What is known about each night over all snapshots, in a form that can be merged again.
+
+    Nights stay packed into months until all sightings of their listing have met in one task.
+    """
+    months = shuffled_by(listing_months(calendar, with_prices=True), "city", "listing_id")
+    snapshot, cents = F.col("snapshot"), F.expr("prices[day - 1]")
+    return _combine_states(
+        unpack_days(months, "open_days | booked_days").select(
             *NIGHT,
             snapshot.alias("first_snapshot"),
             snapshot.alias("last_snapshot"),
-            F.when(is_open(), snapshot).alias("last_open_snapshot"),
-            F.when(F.col("cents").isNotNull(), snapshot).alias("last_priced_snapshot"),
-            F.col("cents").alias("last_cents"),
+            F.when(has_day("open_days"), snapshot).alias("last_open_snapshot"),
+            F.when(cents.isNotNull(), snapshot).alias("last_priced_snapshot"),
+            cents.alias("last_cents"),
         )
     )
 
 
 def merge_night_states(*states: DataFrame) -> DataFrame:
     """Combine states of the same night. Neither their order nor repeats affect the outcome."""
+    # A table of states has each night once, so nothing would combine before the shuffle.
+    return _combine_states(shuffled_by(union_snapshots(*states), "city", "listing_id"))
+
+
+def _combine_states(states: DataFrame) -> DataFrame:
     # The latest offer wins, then the cheapest. Ranking by a struct would force a sort of all rows.
     preference = F.expr("unix_date(last_priced_snapshot) * 1e18BD - last_cents")
     return (
-        union_snapshots(*states)
-        .groupBy(*NIGHT)
+        states.groupBy(*NIGHT)
         .agg(
             F.min("first_snapshot").alias("first_snapshot"),
             F.max("last_snapshot").alias("last_snapshot"),

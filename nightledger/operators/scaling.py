@@ -150,6 +150,15 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys)
 
 
+def shuffled_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows ahead of a grouping, so that no task has to group a whole input split.
+
+    Both steps of Spark's aggregation then run in one task, so there are twice as many tasks as the
+    session gives a shuffle. Adaptive execution does not merge them, however well the rows compress.
+    """
+    return df.repartition(2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_row_number(
     df: DataFrame, name: str, keys: Sequence[str], block: Column, order: Sequence[str]
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger import queries
-from nightledger.operators import quantiles, scaling, summary
+from nightledger.operators import nights, quantiles, scaling, summary
 from nightledger.plans import summaries
 from nightledger.queries.archive import Archive
 from nightledger.sources.snapshots import LoadedSnapshots
@@ -62,6 +62,18 @@ def test_a_summary_job_reads_the_calendar_twice(spark, archive, tmp_path, job):
     assert rows_read.value == 2 * tables.calendar.count()
 
 
+@pytest.mark.parametrize("partitions", [3, 40])
+def test_nights_are_grouped_only_after_their_last_shuffle(spark, archive, setting, partitions):
+    setting("spark.sql.shuffle.partitions", str(partitions))
+    states = nights.night_states(Archive(spark, archive).calendar)
+    stored = scaling.checkpointed(states)
+    for grouped in (states, nights.merge_night_states(stored, stored)):
+        after, shuffle, before = re.split("(Exchange .*)", plan_of(grouped), maxsplit=1)
+        assert "partial_max_by" in after
+        assert "partial_max_by" not in before
+        assert f", {2 * partitions})" in shuffle
+
+
 def test_the_mean_price_never_leaves_its_range(spark):
     rows = [row for n in range(3) for row in strip_rows("2024-01", n, "2024-01", ".", 92.6)]
     days = summary.daily_summary(listings_of(spark, [rows[0][:2]]), calendar_of(spark, rows))

@@ -140,6 +140,38 @@ def test_a_late_old_snapshot_never_overrides_the_current_calendar(spark, tmp_pat
         assert update("2024-01", ".", 100) == [(day("2024-01"), day("2024-03"), False, 200)]
 
 
+def test_the_current_calendar_settles_odd_and_repeated_rows(spark, tmp_path):
+    def update(rows):
+        return rows_of(update_current_calendar(calendar_of(spark, rows), str(tmp_path / "current")))
+
+    january, february, leap_day, eve = map(day, ("2024-01", "2024-02", "2024-02-29", "1969-12-31"))
+    # The faulty flags and prices are made up for the test.
+    early = [
+        *[("a", january, 1, leap_day, "t", "$30.00")] * 2,
+        ("a", january, 1, leap_day, "f", "$1.00"),
+        ("a", january, 1, leap_day, "t", "$-5.00"),
+        ("a", january, 1, eve, "t", "$70.00"),
+        ("a", january, 2, eve, None, None),
+        ("a", None, 3, eve, "t", "$9.00"),
+        ("a", january, None, eve, "t", "$9.00"),
+        ("a", january, 1, None, "t", "$9.00"),
+    ]
+    late = [
+        ("a", january, 1, leap_day, "t", "$20.00"),
+        ("a", february, 1, leap_day, "t", "n/a"),
+        ("a", february, 1, eve, "T", "$60.00"),
+    ]
+    assert update([]) == []
+    update(early)
+    for rows in (late, late, []):
+        assert update(rows) == [
+            ("a", 1, eve, january, february, False, 70),
+            ("a", 1, leap_day, january, february, True, 20),
+            ("a", 2, eve, january, january, False, None),
+            ("a", 3, eve, None, None, True, None),
+        ]
+
+
 def test_an_upsert_that_stopped_in_mid_swap_loses_no_rows(spark, tmp_path):
     table, layout = tmp_path / "table", {"key": "int", "value": "string", "part": "int"}
 
