@@ -1,5 +1,7 @@
 """The incremental jobs give the same tables however their input is split and whenever they stop."""
 
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,7 +9,7 @@ from nightledger.plans.market import update_current_calendar
 from nightledger.session import CLUSTER_DEFAULTS
 from nightledger.sinks import tables
 from nightledger.sources.tables import read_table
-from nightledger.streaming import downloads, market
+from nightledger.streaming import downloads, market, runner
 from tests import worked_example as example
 from tests.helpers import (
     Stopped,
@@ -128,6 +130,67 @@ def test_one_citys_delivery_leaves_the_files_of_another_alone(spark, tmp_path, j
     assert before and before.items() < file_versions(tmp_path / "t", "*.parquet").items()
 
 
+@pytest.fixture
+def land(spark, tmp_path):
+    """A function that lands a calendar file and a listings file, and gives the vintages."""
+    folders = [str(tmp_path / name) for name in ("listings", "calendar", "table", "state")]
+
+    def deliver(nights, listings=()):
+        arrivals = listings_of(spark, listings), calendar_of(spark, nights)
+        for rows, folder in zip(arrivals, folders):
+            rows.coalesce(1).write.parquet(folder, mode="append")
+        return rows_of(market.track_booking_vintages(spark, *folders), "city", "booked")
+
+    return deliver
+
+
+def first_nights(city, nights, listing=1):
+    """One calendar row per character, all for the first night of January's snapshot."""
+    return [strip_rows("2024-01", listing, "2024-01", night, city=city)[0] for night in nights]
+
+
+def test_vintages_test_rows_only_in_files_that_mix_snapshots(land, monkeypatch):
+    def rows_were_tested():
+        _, calendar = counts.call_args.args
+        return "LeftSemi" in calendar._jdf.queryExecution().optimizedPlan().toString()
+
+    counts = Mock(wraps=market.availability_counts)
+    monkeypatch.setattr(market, "availability_counts", counts)
+    listings = [(city, day("2024-01"), 1) for city in "ab"]
+    assert land(first_nights("a", ".#") + first_nights("b", ".#"), listings) == [("a", 1), ("b", 1)]
+    assert not rows_were_tested()
+    assert land(first_nights("a", "#")) == [("a", 2), ("b", 1)]
+    assert rows_were_tested()
+
+
+def test_vintages_leave_the_files_of_other_snapshots_unread(land, tmp_path):
+    land(first_nights("a", ".#"), [("a", day("2024-01"), 1)])
+    for file in tmp_path.glob("calendar/*.parquet"):
+        file.write_text("Damage that is made up for the test.")
+    assert land(first_nights("b", ".##"), [("b", day("2024-01"), 1)]) == [("a", 1), ("b", 2)]
+
+
+def test_vintages_number_their_files_and_still_accept_noted_paths(spark, land, tmp_path):
+    land(first_nights("a", ".#"), [("a", day("2024-01"), 1)])
+    index = str(tmp_path / "state" / "files")
+    assert ("file_id", "bigint") in spark.read.parquet(index).dtypes
+    landed = spark.read.parquet(str(tmp_path / "listings"), str(tmp_path / "calendar"))
+    paths = landed.selectExpr("city", "snapshot", "_metadata.file_path AS uri").distinct()
+    runner.append_once(paths, index, 0)
+    assert land(first_nights("a", "#")) == [("a", 2)]
+
+
+def test_vintages_count_odd_and_repeated_rows(land):
+    # The rows without a city, id, date or flag are made up for the test.
+    january = day("2024-01")
+    odd = [("a", january, 1, None, "f"), ("a", january, 1, january, None)]
+    listings = [(city, january, None, 2, "100%", "95") for city in ("a", None)]
+    assert land([]) == []
+    nights = first_nights("a", ".##", listing=None) + first_nights(None, ".#") + odd
+    assert land(nights, listings) == [("a", 3)]
+    assert land([], listings) == [("a", 5)]
+
+
 def test_a_late_old_snapshot_never_overrides_the_current_calendar(spark, tmp_path):
     def update(snapshot, nights, price):
         rows = calendar_of(spark, strip_rows(snapshot, 1, "2024-05-01", nights, price))
